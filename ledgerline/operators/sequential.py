@@ -110,3 +110,29 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """Mark the first row of each key under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(flag, F.row_number().over(w) == 1)
+
+
+def previous_value(df: DataFrame, key: str, order: Sequence[str], col: str, name: str
+                   ) -> DataFrame:
+    """Add ``name`` = ``col`` of the previous row of the same key under
+    ``order`` (NULL on a key's first row), without a window over whole keys.
+
+    As in :func:`running_total`, rows are range-sorted and checkpointed; the
+    lag is taken within each (partition, key), and a key's first row in a
+    partition takes the last value of that key in the nearest earlier
+    partition, from a table with one row per (partition, key).
+    """
+    work_root(df.sparkSession)
+    tagged = (df.orderBy(key, *order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = tagged.withColumn(
+        "_lag", F.lag(col).over(Window.partitionBy("_pid", key).orderBy(*order)))
+    local = local.withColumn(
+        "_first", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)) == 1)
+    tails = tagged.groupBy("_pid", key).agg(
+        F.max_by(F.col(col), F.struct(*order)).alias("_tail"))
+    carry = tails.select(
+        "_pid", key, F.lag("_tail").over(Window.partitionBy(key).orderBy("_pid")).alias("_carry"))
+    return (local.join(carry, ["_pid", key])
+            .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+            .drop("_pid", "_lag", "_first", "_carry"))
