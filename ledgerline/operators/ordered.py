@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,9 +63,13 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    .rowsBetween(Window.unboundedPreceding, -1))
         carry = summary.select(*part, *[F.last(f"_last_{c}", ignorenulls=True).over(carry_w)
                                         .alias(f"_carry_{c}") for c in cols])
-        filled = (local.join(carry, part, "left")
-                  .select(*[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols
-                            else F.col(c) for c in df.columns]))
+        carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in part],
+                             *[f"_carry_{c}" for c in cols])
+        on = reduce(lambda a, b: a & b,
+                    [local[k].eqNullSafe(carry[f"_c_{k}"]) for k in part])
+        filled = (local.join(carry, on, "left")
+                  .select(*[F.coalesce(local[c], F.col(f"_carry_{c}")).alias(c) if c in cols
+                            else local[c] for c in df.columns]))
     if drop_leading:
         filled = filled.where(F.greatest(*[F.col(c).isNotNull() for c in cols])
                               if len(cols) > 1 else F.col(cols[0]).isNotNull())
