@@ -146,6 +146,12 @@ def customer_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
 
 
+def scd2_customer_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full type 2 customer dimension from all loads in one pass: the same
+    rows and surrogate keys as applying the loads one by one."""
+    return customer_versions(spark, base_dir)
+
+
 def customer_dimension_as_of(spark: SparkSession, base_dir: str,
                              as_of: dt.date = dt.date(1999, 1, 15)) -> DataFrame:
     """The type 2 dimension as it stood on ``as_of``: the version of each key
