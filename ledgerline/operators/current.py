@@ -19,8 +19,8 @@ ORDER_KEY = "sales_order_id"
 LINE_KEY = "sales_order_detail_id"
 
 # Versions that tie on the ordering keys yet differ are rare; to stay
-# deterministic the first row under these further columns (ascending, NULLs
-# first) wins. The long free-text comment is left out so queries that do not
+# deterministic the largest row under these further columns wins (NULL
+# smallest), which is also what a max over the whole version struct picks. The long free-text comment is left out so queries that do not
 # read it keep it pruned from the scan.
 ORDER_TIEBREAK = ["order_date", "due_date", "ship_date", "status", "online_order",
                   "customer_id", "employee_id", "ship_to_city", "ship_to_country_region",
@@ -41,10 +41,10 @@ def current_orders(headers: DataFrame) -> DataFrame:
     """Per order: the row with the highest revision, then the latest load."""
     return latest_per_key(headers, [ORDER_KEY],
                           [F.col("revision_number").desc(), F.col("loaded_at").desc()]
-                          + [F.col(c).asc_nulls_first() for c in ORDER_TIEBREAK])
+                          + [F.col(c).desc_nulls_last() for c in ORDER_TIEBREAK])
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Per order line: the correction with the latest modification time."""
     return latest_per_key(lines, [LINE_KEY], [F.col("modified_at").desc()]
-                          + [F.col(c).asc_nulls_first() for c in LINE_TIEBREAK])
+                          + [F.col(c).desc_nulls_last() for c in LINE_TIEBREAK])

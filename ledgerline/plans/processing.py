@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import orders as ops
 from ledgerline.operators.current import current_lines, current_orders
+from ledgerline.plans.sql_common import CURRENT_LINES_CTE, with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_table, write_snapshot
 
@@ -96,11 +97,7 @@ def apply_order_requests(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_snapshot(outcomes, f"{out_dir}/outcomes")
 
 
-_CURRENT_LINES = """current_lines AS (SELECT * FROM order_lines
-  QUALIFY row_number() OVER (PARTITION BY sales_order_detail_id ORDER BY modified_at DESC,
-    sales_order_id NULLS FIRST, product_id NULLS FIRST, order_qty NULLS FIRST,
-    unit_price NULLS FIRST, unit_price_discount NULLS FIRST,
-    carrier_tracking_number NULLS FIRST) = 1)"""
+_CURRENT_LINES = CURRENT_LINES_CTE
 
 _FOLD = """
 r AS (SELECT q.request_id, q.product_id, q.quantity, q.unit_price, q.discount,
@@ -178,15 +175,10 @@ SELECT o.sales_order_id, count(l.sales_order_id)::BIGINT AS line_count,
 FROM (SELECT DISTINCT sales_order_id FROM order_requests) o
 LEFT JOIN current_lines l USING (sales_order_id) GROUP BY 1"""
 
-CASCADE_DELETE_ORDERS_SQL = """
-WITH doomed AS (SELECT sales_order_id FROM order_headers
-                QUALIFY row_number() OVER (PARTITION BY sales_order_id
-                  ORDER BY revision_number DESC, loaded_at DESC, order_date NULLS FIRST,
-                  due_date NULLS FIRST, ship_date NULLS FIRST, status NULLS FIRST) = 1
-                  AND status = 6)
+CASCADE_DELETE_ORDERS_SQL = with_current("""
 SELECT d.sales_order_id,
        (SELECT count(*) FROM order_headers h WHERE h.sales_order_id = d.sales_order_id)
          AS header_rows,
        (SELECT count(*) FROM order_lines l WHERE l.sales_order_id = d.sales_order_id)
          AS line_rows
-FROM doomed d"""
+FROM current_orders d WHERE d.status = 6""")

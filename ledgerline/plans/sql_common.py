@@ -2,8 +2,8 @@
 
 from ledgerline.operators.current import LINE_TIEBREAK, ORDER_TIEBREAK
 
-_ORDER_TIES = ", ".join(f"{c} NULLS FIRST" for c in ORDER_TIEBREAK)
-_LINE_TIES = ", ".join(f"{c} NULLS FIRST" for c in LINE_TIEBREAK)
+_ORDER_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in ORDER_TIEBREAK)
+_LINE_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in LINE_TIEBREAK)
 
 CURRENT_ORDERS_CTE = f"""current_orders AS (
     SELECT * FROM order_headers

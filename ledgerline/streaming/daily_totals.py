@@ -1,117 +1,69 @@
 """Per-day order counts and sales kept current from a stream of order headers.
 
-Each order's current version (highest revision, then latest load, then the
-same tie rules as the batch reports) lives in the streaming state store,
-keyed by order id. When a better version arrives, the state emits a
-retraction of the old version's day and amount and an addition for the new
-one; each micro-batch folds those deltas into the small daily table. Late
-rows are never dropped (there is no watermark): they simply replace or lose
-against the stored version. State and progress are checkpointed, so a
-restart resumes exactly where the last committed batch ended.
+The stream keeps each order's current version in the state store with a
+plain streaming aggregate: the max of (revision, load time, tie columns,
+day, amount) per order, which is the version the batch reports choose. In
+update mode each micro-batch yields the orders whose version may have
+changed; ``foreachBatch`` looks up what was counted for them before (a log
+of emitted versions, one partition per batch), retracts it, adds the new
+version, and folds the deltas into the small daily table. Late rows are
+never dropped (there is no watermark): they win or lose against the stored
+version. Replays of a batch rewrite only that batch's partitions and read
+only earlier ones, and the checkpoint restores state and progress.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.operators.current import ORDER_TIEBREAK
+from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_stream
 from ledgerline.sources.snapshots import replace_partitions
 from ledgerline.streaming.upserts import BATCH, stream_source
 
-# Money travels through the state as exact ten-thousandths (DECIMAL(19,4)).
-SCALE = 10_000
-DELTA_SCHEMA = "order_day date, orders long, amount long"
-DAILY_SCHEMA = "order_day date, order_count long, total_sales decimal(38,4)"
-
-
-def _sortable(v) -> str:
-    """Text that sorts like the value, NULL first (for the tie columns)."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return "0"
-    if isinstance(v, (bool,)):
-        return "1" + str(int(v))
-    if isinstance(v, (int, float, Decimal)) and not isinstance(v, bool):
-        x = Decimal(str(v))
-        sign = "1" if x >= 0 else "0"
-        mag = f"{abs(x):040.6f}"
-        if x < 0:
-            mag = "".join(str(9 - int(c)) if c.isdigit() else c for c in mag)
-        return "1" + sign + mag
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return "1" + pd.Timestamp(v).isoformat()
-    return "1" + str(v)
-
+COUNTED_SCHEMA = f"sales_order_id long, order_day date, sub_total decimal(19,4), {BATCH} long"
+DAILY_SCHEMA = f"order_day date, order_count long, total_sales decimal(38,4), {BATCH} long"
 
-def _rank(row) -> tuple[int, int, str]:
-    """(revision, load time in ns, tie text): larger revision and load time
-    win; among equals the smaller tie text (the batch tie columns) wins."""
-    ties = "\x00".join(_sortable(getattr(row, c)) for c in ORDER_TIEBREAK)
-    return int(row.revision_number), int(pd.Timestamp(row.loaded_at).value), ties
 
+def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Partitions written by earlier batches only, so a replay sees what it saw."""
+    return spark.read.schema(schema).parquet(path).where(F.col(BATCH) < batch_id)
 
-def _better(new: tuple[int, int, str], old: tuple[int, int, str] | None) -> bool:
-    if old is None:
-        return True
-    if new[:2] != old[:2]:
-        return new[:2] > old[:2]
-    return new[2] < old[2]
 
+def _fold_changes(target: str):
+    counted_path, daily_path = f"{target}/counted", f"{target}/daily"
 
-def _track_current(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per order: keep the best version seen; emit day deltas when it changes."""
-    best_rank = best = None
-    if state.exists:
-        rev, loaded, ties, day, amount = state.get
-        best_rank, best = (rev, loaded, ties), (day, amount)
-    old = best
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            r = _rank(row)
-            if _better(r, best_rank):
-                best_rank = r
-                amount = (None if pd.isna(row.sub_total)
-                          else int(Decimal(str(row.sub_total)) * SCALE))
-                best = (pd.Timestamp(row.order_date).date(), amount)
-    out = []
-    if best != old:
-        if old is not None:
-            out.append((old[0], -1, None if old[1] is None else -old[1]))
-        out.append((best[0], 1, best[1]))
-        state.update((*best_rank, *best))
-    yield pd.DataFrame(out, columns=["order_day", "orders", "amount"])
-
-
-def _fold_daily(target: str):
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        change = deltas.groupBy("order_day").agg(F.sum("orders").alias("_dn"),
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        now = changed.select("sales_order_id", F.col("v.order_day").alias("order_day"),
+                             F.col("v.sub_total").alias("sub_total")).persist()
+        counted = _latest_before(spark, counted_path, COUNTED_SCHEMA, batch_id)
+        before = (counted.join(now.select("sales_order_id"), "sales_order_id", "left_semi")
+                  .groupBy("sales_order_id")
+                  .agg(F.max_by(F.struct("order_day", "sub_total"), F.col(BATCH)).alias("o"))
+                  .select(F.col("o.order_day").alias("order_day"),
+                          F.lit(-1).alias("n"), (-F.col("o.sub_total")).alias("amount")))
+        deltas = now.select("order_day", F.lit(1).alias("n"),
+                            F.col("sub_total").alias("amount")).unionByName(before)
+        change = deltas.groupBy("order_day").agg(F.sum("n").alias("_dn"),
                                                  F.sum("amount").alias("_da"))
-        stored = spark.read.schema(f"{DAILY_SCHEMA}, {BATCH} long").parquet(target)
-        last = stored.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).scalar()
-        previous = stored.where(F.col(BATCH) == last).drop(BATCH)
-        prev_units = previous.select(
-            "order_day", "order_count",
-            (F.col("total_sales") * SCALE).cast("long").alias("_units"))
-        merged = (prev_units.join(change, "order_day", "full")
+        daily = _latest_before(spark, daily_path, DAILY_SCHEMA, batch_id)
+        last = daily.agg(F.max(BATCH)).scalar()
+        previous = daily.where(F.col(BATCH) == last).drop(BATCH)
+        merged = (previous.join(change, "order_day", "full")
                   .select("order_day",
                           (F.coalesce("order_count", F.lit(0)) + F.coalesce("_dn", F.lit(0)))
-                          .alias("order_count"),
-                          (F.coalesce("_units", F.lit(0)) + F.coalesce("_da", F.lit(0)))
-                          .alias("_units"))
-                  .where(F.col("order_count") > 0)
-                  .select("order_day", "order_count",
-                          (F.col("_units").cast("decimal(38,0)") / SCALE)
-                          .cast("decimal(38,4)").alias("total_sales")))
-        replace_partitions(merged.withColumn(BATCH, F.lit(batch_id)), target, [BATCH])
+                          .cast("long").alias("order_count"),
+                          (F.coalesce("total_sales", F.lit(0)) + F.coalesce("_da", F.lit(0)))
+                          .cast("decimal(38,4)").alias("total_sales"))
+                  .where(F.col("order_count") > 0))
+        replace_partitions(now.withColumn(BATCH, F.lit(batch_id)), counted_path, [BATCH])
+        replace_partitions(merged.withColumn(BATCH, F.lit(batch_id)), daily_path, [BATCH])
+        now.unpersist()
+
     return write
 
 
@@ -120,34 +72,25 @@ def stream_daily_order_totals(spark: SparkSession, base_dir: str, target: str |
     """Stream order headers into per-day counts and sales of current orders;
     returns the daily table after all available input."""
     target = target or new_run_dir(spark, "daily_order_totals")
-    cols = ["sales_order_id", "revision_number", "loaded_at", "order_date", "sub_total",
-            *[c for c in ORDER_TIEBREAK if c not in ("order_date", "sub_total")]]
+    # Create both tables empty on the first run only ("ignore" keeps existing ones).
+    for path, schema in ((f"{target}/counted", COUNTED_SCHEMA), (f"{target}/daily", DAILY_SCHEMA)):
+        (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BATCH)
+         .parquet(path))
     headers = read_stream(spark, stream_source(base_dir, "order_headers"), "order_headers",
-                          max_files_per_trigger).select(*cols)
-    # Create the daily table empty on the first run only ("ignore" keeps an existing one).
-    (spark.createDataFrame([], f"{DAILY_SCHEMA}, {BATCH} long")
-     .write.mode("ignore").partitionBy(BATCH).parquet(f"{target}/daily"))
-    deltas = headers.groupBy("sales_order_id").applyInPandasWithState(
-        _track_current, DELTA_SCHEMA,
-        "revision int, loaded long, ties string, order_day date, amount long",
-        "append", GroupStateTimeout.NoTimeout)
-    query = (deltas.writeStream.foreachBatch(_fold_daily(f"{target}/daily"))
+                          max_files_per_trigger)
+    version = F.struct("revision_number", "loaded_at", *ORDER_TIEBREAK,
+                       F.to_date("order_date").alias("order_day"))
+    current = headers.groupBy("sales_order_id").agg(F.max(version).alias("v"))
+    query = (current.writeStream.outputMode("update")
+             .foreachBatch(_fold_changes(target))
              .option("checkpointLocation", f"{target}/checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = spark.read.schema(f"{DAILY_SCHEMA}, {BATCH} long").parquet(f"{target}/daily")
-    last = stored.agg(F.max(BATCH)).scalar()
-    return stored.where(F.col(BATCH) == last).drop(BATCH)
+    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{target}/daily")
+    last = daily.agg(F.max(BATCH)).scalar()
+    return daily.where(F.col(BATCH) == last).drop(BATCH)
 
 
-STREAM_DAILY_ORDER_TOTALS_SQL = """
-WITH c AS (SELECT * FROM order_headers
-           QUALIFY row_number() OVER (PARTITION BY sales_order_id
-             ORDER BY revision_number DESC, loaded_at DESC, order_date NULLS FIRST,
-             due_date NULLS FIRST, ship_date NULLS FIRST, status NULLS FIRST,
-             online_order NULLS FIRST, customer_id NULLS FIRST, employee_id NULLS FIRST,
-             ship_to_city NULLS FIRST, ship_to_country_region NULLS FIRST,
-             ship_to_postal_code NULLS FIRST, sub_total NULLS FIRST, tax_amt NULLS FIRST,
-             freight NULLS FIRST) = 1)
+STREAM_DAILY_ORDER_TOTALS_SQL = with_current("""
 SELECT CAST(order_date AS DATE) AS order_day, count(*) AS order_count,
-       CAST(sum(sub_total) AS DECIMAL(38,4)) AS total_sales FROM c GROUP BY 1"""
+       CAST(sum(sub_total) AS DECIMAL(38,4)) AS total_sales FROM current_orders GROUP BY 1""")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.operators.current import current_lines
+from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_stream, table_path
 from ledgerline.sources.schemas import SCHEMAS
@@ -104,9 +105,5 @@ def stream_order_lines_upsert(spark: SparkSession, base_dir: str, target: str |
     return current_lines(read_log(spark, f"{target}/log", "order_lines"))
 
 
-STREAM_ORDER_LINES_UPSERT_SQL = """
-SELECT * FROM (SELECT DISTINCT * FROM order_lines)
-QUALIFY row_number() OVER (PARTITION BY sales_order_detail_id ORDER BY modified_at DESC,
-    sales_order_id NULLS FIRST, product_id NULLS FIRST, order_qty NULLS FIRST,
-    unit_price NULLS FIRST, unit_price_discount NULLS FIRST,
-    carrier_tracking_number NULLS FIRST) = 1"""
+STREAM_ORDER_LINES_UPSERT_SQL = with_current("SELECT * FROM current_lines", orders=False,
+                                             lines=True)
