@@ -35,7 +35,8 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**DEFAULT_CONF, **quiet, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in DEFAULT_CONF.items():
