@@ -16,6 +16,7 @@ from ledgerline.functions.dates import compact_date, us_date
 from ledgerline.functions.text import equals_ignore_case, norm_key
 from ledgerline.operators.current import current_lines, current_orders
 from ledgerline.operators.ranking import top_n_ranked
+from ledgerline.operators.tables import anti_not_in
 from ledgerline.plans.sql_common import with_current
 from ledgerline.sources import read_table
 
@@ -276,17 +277,9 @@ WHERE customer_id IN (SELECT customer_id FROM order_headers)"""
 
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buyers on no order header, with ``NOT IN`` semantics: one NULL customer
-    id among the headers empties the result.
-
-    Written as a sort-merge anti join plus a one-row NULL probe rather than a
-    NOT IN subquery, which Spark can only run as a nested-loop join unless the
-    subquery side is small enough to broadcast.
-    """
+    id among the headers empties the result (see ``anti_not_in``)."""
     headers = read_table(spark, base_dir, "order_headers").select("customer_id")
-    null_probe = headers.where(F.col("customer_id").isNull()).limit(1)
-    return (read_table(spark, base_dir, "buyers")
-            .join(headers.where(F.col("customer_id").isNotNull()), "customer_id", "left_anti")
-            .where(~null_probe.exists())
+    return (anti_not_in(read_table(spark, base_dir, "buyers"), headers, "customer_id")
             .select("customer_id", "first_name", "last_name"))
 
 
