@@ -212,8 +212,9 @@ GROUP BY 1""")
 
 def orders_since_date(spark: SparkSession, base_dir: str,
                       since: dt.datetime = dt.datetime(1996, 12, 31)) -> DataFrame:
-    """Current orders placed at or after ``since`` (pushed to the scan as a
-    timestamp bound before the current-version window would lose it)."""
+    """Current orders placed at or after ``since``. The bound applies to the
+    current version, so it is filtered after the version choice: a revision
+    may move an order's date in or out of range."""
     return (_orders(spark, base_dir).where(F.col("order_date") >= F.lit(since))
             .select(*ORDER_COLS))
 

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the checking queries (DuckDB dialect)."""
 
 from ledgerline.operators.current import LINE_TIEBREAK, ORDER_TIEBREAK
 
