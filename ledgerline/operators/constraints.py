@@ -20,7 +20,11 @@ def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def primary_key_report(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """One row: row count, rows with a NULL key part, repeated key values and
     rows beyond the first for them. One shuffle, partial counts map-side."""
-    groups = key_groups(df, keys)
+    return summarize_key_groups(key_groups(df, keys), table)
+
+
+def summarize_key_groups(groups: DataFrame, table: str) -> DataFrame:
+    """The one-row key report from per-key row counts (see :func:`key_groups`)."""
     dup = (~F.col("null_key")) & (F.col("rows") > 1)
     return groups.agg(
         F.lit(table).alias("table_name"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sequential import running_total, stock_admission
+from ledgerline.session import work_root
 
 ORDER = ["requested_at", "request_id"]
 PAIR = ["sales_order_id", "product_id"]
@@ -47,6 +48,7 @@ def place_order_lines(requests: DataFrame, products: DataFrame
     quantities below 1 are refused; otherwise the request is refused when the
     product's remaining stock is short, else accepted and the stock drops.
     """
+    work_root(requests.sparkSession)
     inserts = requests.where(F.col("action") == "insert")
     joined = inserts.join(product_terms(products), "product_id", "left")
     known = joined.where(F.col("_known").isNotNull())
@@ -54,7 +56,8 @@ def place_order_lines(requests: DataFrame, products: DataFrame
     valid_qty = F.col("quantity").isNotNull() & (F.col("quantity") >= 1)
     staged = known.withColumn("_q", F.when(valid_qty, F.col("quantity")).otherwise(0))
     decided = stock_admission(staged, "product_id", ORDER, "request_id", "_q", "stock0")
-    done = staged.join(decided, "request_id")
+    # Outcomes, new lines and stock all derive from the fold: run it once.
+    done = staged.join(decided, "request_id").checkpoint(eager=True)
     accepted = F.col("admitted")
     outcomes_known = done.select(
         "request_id", "product_id",
@@ -86,11 +89,13 @@ def place_order_lines(requests: DataFrame, products: DataFrame
 
 def stock_guard(requests: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid insert requests (known product, quantity >= 1) -> (admissions, stock)."""
+    work_root(requests.sparkSession)
     terms = product_terms(products)
     valid = (requests.where((F.col("action") == "insert") & (F.col("quantity") >= 1))
              .join(terms, "product_id"))
     decided = stock_admission(valid, "product_id", ORDER, "request_id", "quantity", "stock0")
-    admissions = valid.select("request_id", "product_id", "quantity").join(decided, "request_id")
+    admissions = (valid.select("request_id", "product_id", "quantity").join(decided, "request_id")
+                  .checkpoint(eager=True))
     used = (admissions.where("admitted").groupBy("product_id")
             .agg(F.sum("quantity").cast("long").alias("_used")))
     stock = (terms.join(used, "product_id", "left")
@@ -112,6 +117,7 @@ def amend_order_lines(requests: DataFrame, lines: DataFrame, products: DataFrame
     total of those changes per product, computed without holding a busy
     product in one task.
     """
+    work_root(requests.sparkSession)
     pairs = line_pairs(lines)
     updates = requests.where(F.col("action") == "update")
     joined = updates.join(pairs.withColumn("_found", F.lit(True)), PAIR, "left")
@@ -132,7 +138,8 @@ def amend_order_lines(requests: DataFrame, lines: DataFrame, products: DataFrame
     totals = running_total(deltas, "product_id", ORDER, "_delta", "_change")
     terms = product_terms(products).select("product_id", "stock0")
     done = totals.join(terms, "product_id", "left").withColumn(
-        "stock_after", (F.coalesce(F.col("stock0"), F.lit(0)) + F.col("_change")).cast("long"))
+        "stock_after", (F.coalesce(F.col("stock0"), F.lit(0)) + F.col("_change")).cast("long")
+    ).checkpoint(eager=True)
     outcomes = done.select("request_id", F.lit("updated").alias("status"), "order_qty",
                            "unit_price", "discount", "stock_after").unionByName(
         missing.select("request_id", F.lit("not_found").alias("status"),
@@ -272,6 +279,7 @@ def apply_order_requests(requests: DataFrame, lines: DataFrame, products: DataFr
     request order; products are independent and spread over tasks. Requests
     without a known product change nothing and are decided set-wise.
     """
+    work_root(requests.sparkSession)
     pairs = line_pairs(lines)
     terms = product_terms(products)
     staged = (requests.join(terms, "product_id", "left")
@@ -290,7 +298,8 @@ def apply_order_requests(requests: DataFrame, lines: DataFrame, products: DataFr
         F.lit(None).cast("long").alias("order_qty"), F.lit(None).cast(MONEY).alias("unit_price"),
         F.lit(None).cast(MONEY).alias("discount"), F.lit(None).cast("long").alias("stock_after"),
         F.lit(0).cast("long").alias("lines_removed"), F.lit(False).alias("pair_exists"))
-    outcomes = folded.unionByName(unknown)
+    # Outcomes, final pairs and stock all derive from the fold: run it once.
+    outcomes = folded.unionByName(unknown).checkpoint(eager=True)
     keyed = outcomes.join(known.select("request_id", *PAIR, *ORDER), "request_id")
     last = keyed.groupBy(*PAIR).agg(F.max_by(
         F.struct("pair_exists", "order_qty", "unit_price", "discount"), F.struct(*ORDER))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import (column_rule_report, foreign_key_report,
-                                              offending_keys, orphans, primary_key_report)
+                                              key_groups, orphans, summarize_key_groups)
 from ledgerline.operators.ingest import latest_unambiguous, split_known
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_table, write_snapshot
@@ -25,11 +25,12 @@ def check_primary_keys(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "check_primary_keys")
     reports = []
     for table, keys in PRIMARY_KEYS.items():
-        df = read_table(spark, base_dir, table).select(*keys)
-        bad = offending_keys(df, keys).select(
+        groups = write_snapshot(key_groups(read_table(spark, base_dir, table).select(*keys), keys),
+                                f"{out_dir}/key_groups/{table}")
+        bad = groups.where(F.col("null_key") | (F.col("rows") > 1)).select(
             F.to_json(F.struct(*keys)).alias("key_value"), "rows", "null_key")
         write_snapshot(bad, f"{out_dir}/offending/{table}")
-        reports.append(primary_key_report(df, keys, table))
+        reports.append(summarize_key_groups(groups, table))
     report = reduce(DataFrame.unionByName, reports)
     return write_snapshot(report.coalesce(1), f"{out_dir}/report")
 
