@@ -13,7 +13,7 @@ from ledgerline.operators.ordered import date_islands, forward_fill, leader_per_
 from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_table
-from ledgerline.sources.snapshots import replace_partitions
+from ledgerline.sources.snapshots import write_snapshot
 
 # Size of the distinct-count sketches (2^14 registers): about 0.8% relative
 # error for large counts, so a 5% bound sits beyond six standard errors, and
@@ -118,25 +118,28 @@ def order_years(headers: DataFrame) -> DataFrame:
     return headers.select(F.year("order_date").alias("year")).distinct()
 
 
-def load_date_dimension(dimension: DataFrame, target: str) -> None:
-    """Replace the years present in ``dimension`` in the table at ``target``;
-    other years stay, and a rerun leaves one row per day."""
-    replace_partitions(dimension, target, ["calendar_year"])
-
-
-def read_date_dimension(spark: SparkSession, target: str) -> DataFrame:
-    schema = date_dimension(spark.range(0).select(F.lit(2000).alias("year"))).schema
-    return spark.read.schema(schema).parquet(target).select(*DATE_DIMENSION_COLUMNS)
+def load_date_dimension(dimension: DataFrame, existing: DataFrame | None, target: str
+                        ) -> DataFrame:
+    """Write a new snapshot of the date dimension at ``target``: the years in
+    ``dimension`` replace those years of ``existing``, other years stay.
+    Loading the same years again leaves one row per day."""
+    years = dimension.select("calendar_year").distinct()
+    kept = (existing.join(years, "calendar_year", "left_anti").select(*DATE_DIMENSION_COLUMNS)
+            if existing is not None else None)
+    rows = dimension if kept is None else kept.unionByName(dimension)
+    return write_snapshot(rows, target, partition_by=["calendar_year"]).select(
+        *DATE_DIMENSION_COLUMNS)
 
 
 def date_dimension_order_span(spark: SparkSession, base_dir: str,
+                              existing: DataFrame | None = None,
                               target: str | None = None) -> DataFrame:
-    """Load the date dimension for every year with an order into ``target``
-    (a new folder under the shared work folder by default) and read it back."""
+    """Load the date dimension for every year with an order: a new snapshot
+    (under the shared work folder by default) replacing those years of
+    ``existing``."""
     target = target or new_run_dir(spark, "date_dimension")
     dims = date_dimension(order_years(read_table(spark, base_dir, "order_headers")))
-    load_date_dimension(dims, target)
-    return read_date_dimension(spark, target)
+    return load_date_dimension(dims, existing, target)
 
 
 DATE_DIMENSION_ORDER_SPAN_SQL = """

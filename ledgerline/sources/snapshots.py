@@ -20,13 +20,10 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite).
+def append_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Add rows under their partition values without removing anything.
 
-    Rerunning with the same rows leaves one copy of each; other partitions
-    stay as they are.
+    Used for logs whose readers take distinct rows: a batch written twice
+    (a replay after a failure) adds identical rows and changes no result.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)

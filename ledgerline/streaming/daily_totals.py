@@ -8,8 +8,9 @@ changed; ``foreachBatch`` looks up what was counted for them before (a log
 of emitted versions, one partition per batch), retracts it, adds the new
 version, and folds the deltas into the small daily table. Late rows are
 never dropped (there is no watermark): they win or lose against the stored
-version. Replays of a batch rewrite only that batch's partitions and read
-only earlier ones, and the checkpoint restores state and progress.
+version. A replayed batch reads only earlier batches' rows and appends the
+same rows again, which distinct reads absorb; the checkpoint restores state
+and progress.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerline.operators.current import ORDER_TIEBREAK
 from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_stream
-from ledgerline.sources.snapshots import replace_partitions
+from ledgerline.sources.snapshots import append_partition
 from ledgerline.streaming.upserts import BATCH, stream_source
 
 COUNTED_SCHEMA = f"sales_order_id long, order_day date, sub_total decimal(19,4), {BATCH} long"
@@ -29,8 +30,9 @@ DAILY_SCHEMA = f"order_day date, order_count long, total_sales decimal(38,4), {B
 
 
 def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Partitions written by earlier batches only, so a replay sees what it saw."""
-    return spark.read.schema(schema).parquet(path).where(F.col(BATCH) < batch_id)
+    """Rows written by earlier batches only, so a replay sees what it saw;
+    distinct, since a replayed batch may have appended its rows twice."""
+    return spark.read.schema(schema).parquet(path).where(F.col(BATCH) < batch_id).distinct()
 
 
 def _fold_changes(target: str):
@@ -60,8 +62,8 @@ def _fold_changes(target: str):
                           (F.coalesce("total_sales", F.lit(0)) + F.coalesce("_da", F.lit(0)))
                           .cast("decimal(38,4)").alias("total_sales"))
                   .where(F.col("order_count") > 0))
-        replace_partitions(now.withColumn(BATCH, F.lit(batch_id)), counted_path, [BATCH])
-        replace_partitions(merged.withColumn(BATCH, F.lit(batch_id)), daily_path, [BATCH])
+        append_partition(now.withColumn(BATCH, F.lit(batch_id)), counted_path, [BATCH])
+        append_partition(merged.withColumn(BATCH, F.lit(batch_id)), daily_path, [BATCH])
         now.unpersist()
 
     return write
@@ -86,7 +88,7 @@ def stream_daily_order_totals(spark: SparkSession, base_dir: str, target: str |
              .option("checkpointLocation", f"{target}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{target}/daily")
+    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{target}/daily").distinct()
     last = daily.agg(F.max(BATCH)).scalar()
     return daily.where(F.col(BATCH) == last).drop(BATCH)
 

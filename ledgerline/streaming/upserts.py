@@ -1,9 +1,9 @@
 """Keep tables current from streams, safe across restarts.
 
-Upserts are log-structured: every micro-batch's distinct rows are written to
-the table's log under their batch id with dynamic partition overwrite, so a
-batch that is replayed after a failure replaces its own partition and is
-never applied twice, and progress is tracked by the stream's checkpoint.
+Upserts are log-structured: every micro-batch's distinct rows are appended
+to the table's log under their batch id, and the log is read as a set of
+distinct rows, so a batch replayed after a failure adds only identical rows
+and is never applied twice; progress is tracked by the stream's checkpoint.
 Reading the table resolves each key to its winning row (merge on read), so a
 late or out-of-order row can never overwrite a newer one, and no batch has
 to rewrite the whole table.
@@ -22,7 +22,7 @@ from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_stream, table_path
 from ledgerline.sources.schemas import SCHEMAS
-from ledgerline.sources.snapshots import replace_partitions
+from ledgerline.sources.snapshots import append_partition, write_snapshot
 
 BATCH = "batch_id"
 
@@ -37,7 +37,7 @@ def append_batches(stream: DataFrame, log_dir: str, checkpoint: str,
     """Run ``stream`` to the end of its input, writing each micro-batch's
     prepared rows to ``log_dir`` under its batch id (replay-safe)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(prepare(batch).withColumn(BATCH, F.lit(batch_id)), log_dir, [BATCH])
+        append_partition(prepare(batch).withColumn(BATCH, F.lit(batch_id)), log_dir, [BATCH])
 
     query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
@@ -82,7 +82,7 @@ def stream_customer_upsert(spark: SparkSession, base_dir: str, target: str | Non
                          max_files_per_trigger)
     append_batches(stream, f"{target}/log", f"{target}/checkpoint")
     table, quarantine = resolve_customers(read_log(spark, f"{target}/log", "customer_loads"))
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    write_snapshot(quarantine, new_run_dir(spark, "customer_stream_quarantine"))
     return table
 
 

@@ -86,7 +86,9 @@ def test_date_dimension_known_days(spark):
 
 
 def test_date_dimension_reload_keeps_one_copy(spark, sf_dir, tmp_path):
-    target = str(tmp_path / "dim")
-    analytics.date_dimension_order_span(spark, sf_dir, target)
-    again = analytics.date_dimension_order_span(spark, sf_dir, target)
+    first = analytics.date_dimension_order_span(spark, sf_dir, target=str(tmp_path / "v1"))
+    older = date_dimension(spark.createDataFrame([(1990,)], "year int"))
+    mixed = analytics.load_date_dimension(older, first, str(tmp_path / "v2"))
+    again = analytics.date_dimension_order_span(spark, sf_dir, mixed, str(tmp_path / "v3"))
     assert again.count() == again.select("date_key").distinct().count()
+    assert again.count() == first.count() + 365
