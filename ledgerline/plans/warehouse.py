@@ -1,10 +1,16 @@
 """Customer dimension maintenance from the monthly customer feed.
 
-The ``scdN_customer_load`` jobs apply the loads one load date at a time in
-ascending order, the way the monthly job runs: each load's conflicting keys
-go to a quarantine folder and each resulting dimension is written as a new
-snapshot, which the next load reads. Snapshots cut lineage, so a lost
-executor recomputes one load, not the whole history.
+Two ways to build each dimension type, with identical results:
+
+* ``scdN_customer_incremental`` applies the loads one load date at a time in
+  ascending order, as the monthly job does: each load's conflicting keys go
+  to quarantine and each resulting dimension is written as a new snapshot
+  that the next load reads (snapshots also cut lineage).
+* ``scdN_customer_load`` builds the same dimension from all loads in one
+  pass (windows per key bounded by the number of loads) and writes it
+  partitioned by the load that produced each row, so the state after any
+  load is read by partition pruning. This is the backfill path: one job
+  instead of one per load.
 """
 
 from __future__ import annotations
@@ -44,6 +50,10 @@ SCD3_SCHEMA = _schema((KEY, LongType()), ("customer_name", StringType()),
 HISTORY_SCHEMA = _schema(("history_id", LongType()), (KEY, LongType()), *_ATTR_FIELDS,
                          ("effective_date", DateType()), ("expiry_date", DateType()))
 SCD6_SCHEMA = StructType(SCD2_SCHEMA.fields + [StructField("current_address", StringType())])
+SCD3_COLUMNS = [KEY, "customer_name", "address", "current_city", "previous_city", "state",
+                "phone_number", "email"]
+SCD6_COLUMNS = ["customer_sk", KEY, "customer_name", "address", "current_address", "city",
+                "state", "phone_number", "email", "start_date", "end_date", "is_current"]
 
 
 def load_dates(loads: DataFrame) -> list[dt.date]:
@@ -76,8 +86,10 @@ def _loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "customer_loads")
 
 
-def scd0_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+# ---------------------------------------------------------------- load by load
+
+def scd0_customer_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "scd0_customer")
     state = apply_loads(spark, _loads(spark, base_dir),
                         lambda s, load, day: {"dim": scd.scd0_apply(s["dim"], load, KEY, ATTRS)},
@@ -85,8 +97,8 @@ def scd0_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     return state["dim"]
 
 
-def scd1_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def scd1_customer_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "scd1_customer")
     state = apply_loads(spark, _loads(spark, base_dir),
                         lambda s, load, day: {"dim": scd.scd1_apply(s["dim"], load, KEY, ATTRS)},
@@ -94,8 +106,8 @@ def scd1_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     return state["dim"]
 
 
-def scd2_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def scd2_customer_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "scd2_customer")
     state = apply_loads(
         spark, _loads(spark, base_dir),
@@ -104,18 +116,17 @@ def scd2_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     return state["dim"]
 
 
-def scd3_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def scd3_customer_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "scd3_customer")
     state = apply_loads(spark, _loads(spark, base_dir),
                         lambda s, load, day: {"dim": scd.scd3_apply(s["dim"], load, KEY, ATTRS)},
                         {"dim": SCD3_SCHEMA}, out_dir)
-    return state["dim"].select(KEY, "customer_name", "address", "current_city", "previous_city",
-                               "state", "phone_number", "email")
+    return state["dim"].select(*SCD3_COLUMNS)
 
 
-def scd4_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def scd4_customer_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
     """Writes the type 1 main table and the history; returns the history."""
     out_dir = out_dir or new_run_dir(spark, "scd4_customer")
 
@@ -128,16 +139,99 @@ def scd4_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     return state["history"]
 
 
-def scd6_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def scd6_customer_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "scd6_customer")
     state = apply_loads(
         spark, _loads(spark, base_dir),
         lambda s, load, day: {"dim": scd.scd6_apply(s["dim"], load, KEY, ATTRS, F.lit(day))},
         {"dim": SCD6_SCHEMA}, out_dir)
-    return state["dim"].select("customer_sk", KEY, "customer_name", "address", "current_address",
-                               "city", "state", "phone_number", "email", "start_date",
-                               "end_date", "is_current")
+    return state["dim"].select(*SCD6_COLUMNS)
+
+
+# ---------------------------------------------------------------- from all loads at once
+
+def _valid_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Valid load rows, with each load's conflicting keys written to quarantine."""
+    loads = _loads(spark, base_dir)
+    write_snapshot(scd.conflict_rows(loads, KEY, LOAD_DATE), f"{out_dir}/quarantine")
+    return scd.valid_load_rows(loads, KEY, LOAD_DATE)
+
+
+def _write_by_load(df: DataFrame, load_col: str, out_dir: str, columns: list[str]) -> DataFrame:
+    """Write rows partitioned by the load that produced them: the table as it
+    stood after any load is the partitions up to that load (partition pruning
+    reads only those), so every load has its snapshot without copying rows."""
+    return write_snapshot(df, f"{out_dir}/dim", partition_by=[load_col]).select(*columns)
+
+
+def scd0_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Type 0: each key keeps the attributes of its first valid load."""
+    out_dir = out_dir or new_run_dir(spark, "scd0_customer")
+    rows = _valid_rows(spark, base_dir, out_dir)
+    first = rows.groupBy(KEY).agg(F.min_by(F.struct(*ATTRS, LOAD_DATE), F.col(LOAD_DATE))
+                                  .alias("_v"))
+    dim = first.select(KEY, *[f"_v.{c}" for c in ATTRS], F.col(f"_v.{LOAD_DATE}").alias("applied_load"))
+    return _write_by_load(dim, "applied_load", out_dir, [KEY, *ATTRS])
+
+
+def scd1_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Type 1: each key holds the attributes of its latest valid load."""
+    out_dir = out_dir or new_run_dir(spark, "scd1_customer")
+    rows = _valid_rows(spark, base_dir, out_dir)
+    last = rows.groupBy(KEY).agg(F.max_by(F.struct(*ATTRS, LOAD_DATE), F.col(LOAD_DATE))
+                                 .alias("_v"))
+    dim = last.select(KEY, *[f"_v.{c}" for c in ATTRS], F.col(f"_v.{LOAD_DATE}").alias("applied_load"))
+    return _write_by_load(dim, "applied_load", out_dir, [KEY, *ATTRS])
+
+
+def scd2_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Type 2: every version with start and end dates, current flag and
+    surrogate keys, equal to applying the loads one by one."""
+    out_dir = out_dir or new_run_dir(spark, "scd2_customer")
+    rows = _valid_rows(spark, base_dir, out_dir)
+    dim = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    return _write_by_load(dim.withColumn("applied_load", F.col("start_date")), "applied_load", out_dir,
+                          list(SCD2_SCHEMA.names))
+
+
+def scd3_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Type 3: current and previous city, other attributes from the latest load."""
+    out_dir = out_dir or new_run_dir(spark, "scd3_customer")
+    rows = _valid_rows(spark, base_dir, out_dir)
+    dim = scd.scd3_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    last = rows.groupBy(KEY).agg(F.max(LOAD_DATE).alias("applied_load"))
+    return _write_by_load(dim.join(last, KEY), "applied_load", out_dir, SCD3_COLUMNS)
+
+
+def scd4_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Type 4: writes the type 1 main table and the history of versions
+    (both from the same valid rows); returns the history."""
+    out_dir = out_dir or new_run_dir(spark, "scd4_customer")
+    rows = _valid_rows(spark, base_dir, out_dir).persist()
+    main = scd.scd1_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    write_snapshot(main, f"{out_dir}/main")
+    history = scd.scd4_history_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    out = _write_by_load(history.withColumn("applied_load", F.col("effective_date")), "applied_load", out_dir,
+                         list(HISTORY_SCHEMA.names))
+    rows.unpersist()
+    return out
+
+
+def scd6_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Type 6: type 2 versions each carrying the key's current address."""
+    out_dir = out_dir or new_run_dir(spark, "scd6_customer")
+    rows = _valid_rows(spark, base_dir, out_dir)
+    versions = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    dim = scd.with_current_value(versions, KEY, "address", "current_address")
+    return _write_by_load(dim.withColumn("applied_load", F.col("start_date")), "applied_load", out_dir,
+                          SCD6_COLUMNS)
 
 
 def customer_versions(spark: SparkSession, base_dir: str) -> DataFrame:

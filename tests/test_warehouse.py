@@ -30,11 +30,12 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     compare(job(spark, odd_dir), duck_for(odd_dir), sql)
 
 
-def test_backfill_equals_load_by_load(spark, odd_dir):
-    rows = scd.valid_load_rows(warehouse._loads(spark, odd_dir), "customer_id", "load_date")
-    batch = scd.scd2_from_loads(rows, "customer_id", "load_date", warehouse.ATTRS)
-    incremental = warehouse.scd2_customer_load(spark, odd_dir)
-    assert sorted(batch.collect()) == sorted(incremental.collect())
+@pytest.mark.parametrize("kind", ["scd0", "scd1", "scd2", "scd3", "scd4", "scd6"])
+def test_one_pass_equals_load_by_load(spark, odd_dir, kind):
+    one_pass = getattr(warehouse, f"{kind}_customer_load")(spark, odd_dir)
+    by_load = getattr(warehouse, f"{kind}_customer_incremental")(spark, odd_dir)
+    assert one_pass.columns == by_load.columns
+    assert sorted(one_pass.collect()) == sorted(by_load.collect())
 
 
 ATTR_ROWS = {
