@@ -59,13 +59,17 @@ def allocate(students: DataFrame, subjects: DataFrame, choices: DataFrame,
               .checkpoint(eager=True))
     cutoffs = capacity.select("subject_id", F.lit(None).cast("long").alias("cutoff"))
     cutoffs = cutoffs.checkpoint(eager=True)
+    proposals = None
     while True:
         eligible = (usable.join(cutoffs, "subject_id")
                     .where(F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff"))))
+        if proposals is not None:
+            proposals.unpersist()
+        # Cached, not checkpointed: it is one join away from checkpointed inputs.
         proposals = (eligible.groupBy("student_id", "prio")
                      .agg(F.min(F.struct("preference", "subject_id")).alias("_c"))
                      .select("student_id", "prio", "_c.subject_id", "_c.preference")
-                     .checkpoint(eager=True))
+                     .persist())
         load = proposals.groupBy("subject_id").agg(F.count("*").alias("_n"))
         over = load.join(capacity, "subject_id").where(F.col("_n") > F.col("cap"))
         if over.isEmpty():

@@ -23,16 +23,19 @@ def check_primary_keys(spark: SparkSession, base_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Per table with a declared key: NULL-key rows, repeated keys, surplus rows."""
     out_dir = out_dir or new_run_dir(spark, "check_primary_keys")
-    reports = []
+    reports, cached = [], []
     for table, keys in PRIMARY_KEYS.items():
-        groups = write_snapshot(key_groups(read_table(spark, base_dir, table).select(*keys), keys),
-                                f"{out_dir}/key_groups/{table}")
+        groups = key_groups(read_table(spark, base_dir, table).select(*keys), keys).persist()
         bad = groups.where(F.col("null_key") | (F.col("rows") > 1)).select(
             F.to_json(F.struct(*keys)).alias("key_value"), "rows", "null_key")
         write_snapshot(bad, f"{out_dir}/offending/{table}")
         reports.append(summarize_key_groups(groups, table))
-    report = reduce(DataFrame.unionByName, reports)
-    return write_snapshot(report.coalesce(1), f"{out_dir}/report")
+        cached.append(groups)
+    report = write_snapshot(reduce(DataFrame.unionByName, reports).coalesce(1),
+                            f"{out_dir}/report")
+    for groups in cached:
+        groups.unpersist()
+    return report
 
 
 CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
