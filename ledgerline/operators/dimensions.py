@@ -35,9 +35,9 @@ def changed(attrs: Sequence[str], left: str = "l", right: str = "r") -> Column:
 
 def split_load(load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(valid, conflicts): exact repeats count once; a key with two different
-    rows in the load is left out and returned as conflicts. Both outputs come
-    from one shuffle on the key."""
-    distinct = load.repartition(key).dropDuplicates()
+    rows in the load is left out and returned as conflicts. Exact repeats are
+    dropped map-side first, so repeated copies never pile up in one task."""
+    distinct = load.dropDuplicates()
     counted = distinct.withColumn("_n", F.count("*").over(Window.partitionBy(key)))
     return (counted.where(F.col("_n") == 1).drop("_n"),
             counted.where(F.col("_n") > 1).drop("_n"))
@@ -46,13 +46,14 @@ def split_load(load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 def valid_load_rows(loads: DataFrame, key: str, date_col: str) -> DataFrame:
     """All loads at once: one row per (key, load date) that has exactly one
     distinct row; conflicting keys of a load are dropped from that load."""
-    distinct = loads.repartition(key).dropDuplicates()
+    distinct = loads.dropDuplicates()
     counted = distinct.withColumn("_n", F.count("*").over(Window.partitionBy(key, date_col)))
     return counted.where(F.col("_n") == 1).drop("_n")
 
 
 def conflict_rows(loads: DataFrame, key: str, date_col: str) -> DataFrame:
-    distinct = loads.repartition(key).dropDuplicates()
+    """Rows of keys that have several different rows in one load."""
+    distinct = loads.dropDuplicates()
     counted = distinct.withColumn("_n", F.count("*").over(Window.partitionBy(key, date_col)))
     return counted.where(F.col("_n") > 1).drop("_n")
 

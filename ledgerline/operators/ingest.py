@@ -18,10 +18,11 @@ def latest_unambiguous(df: DataFrame, key: str, order: Sequence[Column]
     """Split into (kept, ambiguous): per key the single latest distinct row,
     and the rows of keys whose latest distinct rows differ.
 
-    The rows are hash-partitioned on the key once; dropping exact repeats and
-    both windows reuse that partitioning, so the whole step is one shuffle.
+    Exact repeats are dropped first with a partial aggregate, so even a row
+    re-sent millions of times reaches the shuffle at most once per task;
+    the windows then see only the distinct versions of each key.
     """
-    distinct = df.repartition(key).dropDuplicates()
+    distinct = df.dropDuplicates()
     w = Window.partitionBy(key).orderBy(*order)
     top = distinct.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
     top = top.withColumn("_ties", F.count("*").over(Window.partitionBy(key))).drop("_rank")

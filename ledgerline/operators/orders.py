@@ -167,8 +167,14 @@ def delete_order_lines(requests: DataFrame, lines: DataFrame) -> tuple[DataFrame
     an existing pair removes all its lines (code 0); any other gets -1."""
     counts = lines.groupBy(*PAIR).agg(F.count("*").alias("_n"))
     deletes = requests.where(F.col("action") == "delete")
-    joined = deletes.join(counts, PAIR, "left")
-    first = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*ORDER)) == 1
+    # The first request per pair, as a partial aggregate (a pair may be hot).
+    firsts = (deletes.groupBy(*PAIR).agg(F.min(F.struct(*ORDER)).alias("_first"))
+              .select(F.col("sales_order_id").alias("_o"), F.col("product_id").alias("_p"),
+                      "_first"))
+    on = (F.col("sales_order_id").eqNullSafe(F.col("_o"))
+          & F.col("product_id").eqNullSafe(F.col("_p")))
+    joined = deletes.join(counts, PAIR, "left").join(firsts, on, "left")
+    first = F.struct(*ORDER) == F.col("_first")
     hit = F.col("_n").isNotNull() & first
     outcomes = joined.select("request_id", F.when(hit, 0).otherwise(-1).cast("int").alias("code"),
                              F.when(hit, F.col("_n")).otherwise(0).cast("long")
