@@ -98,3 +98,10 @@ def ordered_string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str) -
     return df.groupBy(*keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.col(col))),
                                  lambda v: v.cast("string")), sep).alias(f"{col}_list"))
+
+
+def create_table(spark, path: str, schema: str) -> DataFrame:
+    """Create an empty typed table at ``path`` unless one exists there (an
+    existing table is kept as it is); return the table."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)

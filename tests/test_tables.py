@@ -70,3 +70,12 @@ def test_sql_date_formatters(spark):
     row = spark.sql("SELECT format_us_date(d) AS us, format_compact_date(d) AS c "
                     "FROM stamps").collect()[0]
     assert (row.us, row.c) == ("11/21/2006", "20061121")
+
+
+def test_create_table_keeps_an_existing_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    empty = tables.create_table(spark, path, "k int, v string")
+    assert empty.count() == 0
+    spark.createDataFrame([(1, "a")], "k int, v string").write.mode("append").parquet(path)
+    again = tables.create_table(spark, path, "k int, v string")
+    assert again.count() == 1
