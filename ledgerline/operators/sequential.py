@@ -9,7 +9,8 @@ batch however many rows a key has.
 
 Running totals, which are associative, never need a key in one task:
 :func:`running_total` splits hot keys over range partitions and stitches the
-partial sums back together.
+partial sums back together. Stock admission uses it for every row before a
+key's first refusal, so only the remainder is folded.
 """
 
 from __future__ import annotations
@@ -54,28 +55,33 @@ def stock_admission(requests: DataFrame, key: str, order: Sequence[str], id_col:
 
     ``requests`` carry the key's starting stock in ``start_stock`` (the same
     on every row of a key); a request with quantity 0 is never admitted
-    (callers pass 0 for requests that must be refused). Returns ``id_col``, ``admitted`` and
-    ``stock_after`` (the key's stock after the request). Keys whose total
-    demand fits their stock are admitted in full without entering the fold.
+    (callers pass 0 for requests that must be refused). Returns ``id_col``,
+    ``admitted`` and ``stock_after`` (the key's stock after the request).
+
+    Up to a key's first refusal the stock only ever drops by each quantity,
+    so there the rule equals a running sum: those rows are decided set-wise
+    by :func:`running_total`, which splits hot keys across tasks. Only the
+    rows from the first refusal on go through the sequential fold, starting
+    from the stock the prefix left.
     """
+    order_cols = [f"_o{i}" for i in range(len(order))]
     staged = requests.select(F.col(id_col).alias("_rid"), F.col(key).alias("_key"),
                              F.col(qty).cast("long").alias("_qty"),
                              F.col(start_stock).cast("long").alias("_stock0"),
                              *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    # Fast path: a running sum is exact while the stock is never exceeded.
-    # Demand per key is a partial aggregate, so a hot key costs one row per task.
-    totals = staged.groupBy("_key").agg(F.sum("_qty").alias("_demand"))
-    demand = staged.join(totals, "_key")
-    easy = demand.where(F.col("_demand") <= F.col("_stock0"))
-    hard = demand.where(F.col("_demand") > F.col("_stock0")).drop("_demand")
-    easy_out = running_total(easy.drop("_demand"), "_key",
-                             [f"_o{i}" for i in range(len(order))] + ["_rid"], "_qty", "_used")
-    easy_out = easy_out.select("_rid", (F.col("_qty") > 0).alias("admitted"),
+    summed = running_total(staged, "_key", [*order_cols, "_rid"], "_qty", "_used")
+    prefix = summed.where(F.col("_used") <= F.col("_stock0"))
+    suffix = summed.where(F.col("_used") > F.col("_stock0"))
+    prefix_out = prefix.select("_rid", (F.col("_qty") > 0).alias("admitted"),
                                (F.col("_stock0") - F.col("_used")).alias("stock_after"))
-    sort_cols = ["_key", *[f"_o{i}" for i in range(len(order))], "_rid"]
-    folded = (hard.repartition("_key").sortWithinPartitions(*sort_cols)
+    # The fold starts from the stock left before each key's first refusal.
+    start = suffix.groupBy("_key").agg(F.min(F.col("_used") - F.col("_qty")).alias("_before"))
+    rest = (suffix.join(start, "_key")
+            .withColumn("_stock0", F.col("_stock0") - F.col("_before"))
+            .select("_rid", "_key", "_qty", "_stock0", *order_cols))
+    folded = (rest.repartition("_key").sortWithinPartitions("_key", *order_cols, "_rid")
               .mapInPandas(_admission_batches, ADMISSION_SCHEMA))
-    return easy_out.unionByName(folded).withColumnRenamed("_rid", id_col)
+    return prefix_out.unionByName(folded).withColumnRenamed("_rid", id_col)
 
 
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, name: str
