@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import work_root
+
 
 def latest_unambiguous(df: DataFrame, key: str, order: Sequence[Column]
                        ) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +27,10 @@ def latest_unambiguous(df: DataFrame, key: str, order: Sequence[Column]
     distinct = df.dropDuplicates()
     w = Window.partitionBy(key).orderBy(*order)
     top = distinct.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-    top = top.withColumn("_ties", F.count("*").over(Window.partitionBy(key))).drop("_rank")
+    # Both outputs come from this step: checkpoint it so it runs once.
+    work_root(df.sparkSession)
+    top = (top.withColumn("_ties", F.count("*").over(Window.partitionBy(key))).drop("_rank")
+           .checkpoint(eager=True))
     kept = top.where(F.col("_ties") == 1).drop("_ties")
     ambiguous = top.where(F.col("_ties") > 1).drop("_ties")
     return kept, ambiguous
