@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 OPEN_END = "9999-12-31"
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal (TIMESTAMP_NTZ), independent of the
+    session time zone, for comparing with timestamp-without-zone columns."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def us_date(col: Column | str) -> Column:
     return F.date_format(F.to_date(col), US_DATE_FORMAT)
 

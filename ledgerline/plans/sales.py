@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import compact_date, us_date
+from ledgerline.functions.dates import compact_date, ntz, us_date
 from ledgerline.functions.text import equals_ignore_case, norm_key
 from ledgerline.operators.current import current_lines, current_orders
 from ledgerline.operators.ranking import top_n_ranked
@@ -215,7 +215,7 @@ def orders_since_date(spark: SparkSession, base_dir: str,
     """Current orders placed at or after ``since``. The bound applies to the
     current version, so it is filtered after the version choice: a revision
     may move an order's date in or out of range."""
-    return (_orders(spark, base_dir).where(F.col("order_date") >= F.lit(since))
+    return (_orders(spark, base_dir).where(F.col("order_date") >= ntz(since))
             .select(*ORDER_COLS))
 
 
@@ -476,7 +476,7 @@ def discontinued_products_ordered(spark: SparkSession, base_dir: str,
                                   start: dt.datetime = dt.datetime(1997, 1, 1),
                                   end: dt.datetime = dt.datetime(1998, 1, 1)) -> DataFrame:
     orders = (_orders(spark, base_dir)
-              .where(F.col("order_date").between(F.lit(start), F.lit(end)))
+              .where(F.col("order_date").between(ntz(start), ntz(end)))
               .select("sales_order_id"))
     lines = (read_table(spark, base_dir, "order_lines")
              .join(orders, "sales_order_id", "left_semi").select("product_id"))

@@ -71,3 +71,13 @@ def test_product_filters(spark, sf_dir, duck):
             sales.customers_who_bought_product_sql("Velvet Cardamom"))
     compare(sales.product_ship_postal_codes(spark, sf_dir, "velvet cardamom "), duck,
             sales.product_ship_postal_codes_sql("Velvet Cardamom"))
+
+
+def test_timestamp_bounds_ignore_session_time_zone(spark, sf_dir):
+    before = sales.orders_since_date(spark, sf_dir).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sales.orders_since_date(spark, sf_dir).count() == before
+        assert sales.discontinued_products_ordered(spark, sf_dir).count() > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
