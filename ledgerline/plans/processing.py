@@ -37,6 +37,20 @@ def place_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     return outcomes
 
 
+def stock_reorder_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose stock after the queued insert requests is below their
+    reorder level: stock before and after, and the units admitted."""
+    requests, _, products = _inputs(spark, base_dir)
+    _, _, stock = ops.place_order_lines(requests, products)
+    before = F.coalesce(F.col("p.units_in_stock"), F.lit(0)).cast("long")
+    return (products.alias("p").join(stock.alias("s"), "product_id")
+            .select("product_id", "p.name", before.alias("stock_before"),
+                    (before - F.col("s.units_in_stock")).alias("units_admitted"),
+                    F.col("s.units_in_stock").cast("long").alias("stock_after"),
+                    "p.reorder_level")
+            .where(F.col("stock_after") < F.col("reorder_level")))
+
+
 def stock_guard_admission(spark: SparkSession, base_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stock_guard")
@@ -133,6 +147,15 @@ STOCK_GUARD_ADMISSION_SQL = "WITH RECURSIVE " + _FOLD.format(
 SELECT r.request_id, r.product_id, f.admitted, f.stock AS stock_after
 FROM r JOIN fold f ON f.request_id = r.request_id"""
 
+STOCK_REORDER_REPORT_SQL = "WITH RECURSIVE " + _FOLD.format(extra="").strip() + """
+, final AS (SELECT product_id, arg_max(stock, rn) AS stock_after FROM fold GROUP BY 1),
+s AS (SELECT p.product_id, p.name, coalesce(p.units_in_stock, 0)::BIGINT AS stock_before,
+             coalesce(f.stock_after, coalesce(p.units_in_stock, 0))::BIGINT AS stock_after,
+             p.reorder_level
+      FROM products p LEFT JOIN final f USING (product_id))
+SELECT product_id, name, stock_before, stock_before - stock_after AS units_admitted, stock_after,
+       reorder_level FROM s WHERE stock_after < reorder_level"""
+
 AMEND_ORDER_LINES_SQL = f"""WITH {_CURRENT_LINES},
 pairs AS (SELECT sales_order_id, product_id, CAST(sum(coalesce(order_qty, 0)) AS BIGINT) AS qty0,
                  arg_min(unit_price, sales_order_detail_id) AS price0,

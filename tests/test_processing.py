@@ -21,6 +21,8 @@ CASES = [
     ("get_order_lines", processing.get_order_lines, processing.GET_ORDER_LINES_SQL),
     ("cascade_delete_orders", processing.cascade_delete_orders,
      processing.CASCADE_DELETE_ORDERS_SQL),
+    ("stock_reorder_report", processing.stock_reorder_report,
+     processing.STOCK_REORDER_REPORT_SQL),
 ]
 
 
