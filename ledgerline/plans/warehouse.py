@@ -246,6 +246,15 @@ def scd2_customer_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_versions(spark, base_dir)
 
 
+def customer_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: how many type 2 versions the loads produced, when the
+    key first appeared and when it last changed (a partial aggregate over
+    the one-pass versions)."""
+    return (customer_versions(spark, base_dir).groupBy(KEY)
+            .agg(F.count("*").alias("versions"), F.min("start_date").alias("first_load"),
+                 F.max("start_date").alias("last_change")))
+
+
 def customer_dimension_as_of(spark: SparkSession, base_dir: str,
                              as_of: dt.date = dt.date(1999, 1, 15)) -> DataFrame:
     """The type 2 dimension as it stood on ``as_of``: the version of each key
@@ -322,6 +331,10 @@ SELECT row_number() OVER (ORDER BY v1.start_date, v1.customer_id) AS customer_sk
        v1.phone_number, v1.email, v1.start_date, v1.end_date, v1.is_current
 FROM ver v1 JOIN ver c ON c.customer_id = v1.customer_id AND c.is_current"""
 
+CUSTOMER_CHANGE_COUNTS_SQL = f"""WITH {_VERSIONS}
+SELECT customer_id, count(*) AS versions, min(start_date) AS first_load,
+       max(start_date) AS last_change FROM ver GROUP BY 1"""
+
 CUSTOMER_DIMENSION_AS_OF_SQL = f"""WITH {_VERSIONS}
 SELECT customer_id, {_ATTR_LIST}, start_date FROM ver
 WHERE start_date <= DATE '1999-01-15' AND end_date >= DATE '1999-01-15'"""

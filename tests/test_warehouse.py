@@ -20,6 +20,8 @@ CASES = [
     ("scd6_customer_load", warehouse.scd6_customer_load, warehouse.SCD6_CUSTOMER_LOAD_SQL),
     ("customer_dimension_as_of", warehouse.customer_dimension_as_of,
      warehouse.CUSTOMER_DIMENSION_AS_OF_SQL),
+    ("customer_change_counts", warehouse.customer_change_counts,
+     warehouse.CUSTOMER_CHANGE_COUNTS_SQL),
     ("orders_with_customer_version", warehouse.orders_with_customer_version,
      warehouse.ORDERS_WITH_CUSTOMER_VERSION_SQL),
 ]
