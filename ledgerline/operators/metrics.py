@@ -52,18 +52,19 @@ def weighted_average(df: DataFrame, keys: Sequence[Column | str], value: str, we
 
 
 def conditional_share(df: DataFrame, key: str, flag: Column, value: str,
-                      names: tuple[str, str]) -> DataFrame:
+                      names: tuple[str, str], pct_names: tuple[str, str]) -> DataFrame:
     """Per group: the sum of ``value`` where ``flag`` holds and where it does
     not, each also as a percentage of their total (NULL when it is 0)."""
     yes, no = names
+    yes_pct, no_pct = pct_names
     sums = df.groupBy(key).agg(F.sum(F.when(flag, F.col(value)).otherwise(0.0)).alias(yes),
                                F.sum(F.when(flag, 0.0).otherwise(F.col(value))).alias(no))
     total = F.col(yes) + F.col(no)
     return sums.select(key, yes, no,
                        F.try_divide(100.0 * F.col(yes), F.nullif(total, F.lit(0.0)))
-                       .alias(f"{yes.rsplit('_', 1)[0]}_pct"),
+                       .alias(yes_pct),
                        F.try_divide(100.0 * F.col(no), F.nullif(total, F.lit(0.0)))
-                       .alias(f"{no.rsplit('_', 1)[0]}_pct"))
+                       .alias(no_pct))
 
 
 def percent_of_total(df: DataFrame, key: str, id_col: str, names: tuple[str, str]

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sequential import running_total, stock_admission
+from ledgerline.operators.sequential import (previous_value, running_last, running_total,
+                                             stock_admission)
 from ledgerline.session import work_root
 
 ORDER = ["requested_at", "request_id"]
@@ -123,18 +124,20 @@ def amend_order_lines(requests: DataFrame, lines: DataFrame, products: DataFrame
     joined = updates.join(pairs.withColumn("_found", F.lit(True)), PAIR, "left")
     found = joined.where(F.col("_found").isNotNull())
     missing = joined.where(F.col("_found").isNull())
-    w = (Window.partitionBy(*PAIR).orderBy(*ORDER)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = found.select(
-        "request_id", *PAIR, *ORDER, "qty0",
-        F.coalesce(F.last("quantity", ignorenulls=True).over(w).cast("long"), F.col("qty0"))
-        .alias("order_qty"),
-        F.coalesce(F.last("unit_price", ignorenulls=True).over(w), F.col("price0"))
-        .cast(MONEY).alias("unit_price"),
-        F.coalesce(F.last("discount", ignorenulls=True).over(w), F.col("disc0"))
-        .cast(MONEY).alias("discount"))
-    before = F.lag("order_qty").over(Window.partitionBy(*PAIR).orderBy(*ORDER))
-    deltas = carried.withColumn("_delta", F.coalesce(before, F.col("qty0")) - F.col("order_qty"))
+    # Latest non-NULL request values per pair, and the pair's quantity before
+    # each request: range-based, so a pair with very many requests is split.
+    keyed = found.withColumn("_pair", F.struct(*PAIR)).select(
+        "request_id", "_pair", *PAIR, *ORDER, "qty0", "price0", "disc0",
+        "quantity", "unit_price", "discount")
+    filled = running_last(keyed, "_pair", [*ORDER], ["quantity", "unit_price", "discount"])
+    carried = filled.select(
+        "request_id", "_pair", *PAIR, *ORDER, "qty0",
+        F.coalesce(F.col("quantity").cast("long"), F.col("qty0")).alias("order_qty"),
+        F.coalesce("unit_price", "price0").cast(MONEY).alias("unit_price"),
+        F.coalesce("discount", "disc0").cast(MONEY).alias("discount"))
+    with_before = previous_value(carried, "_pair", [*ORDER], "order_qty", "_before")
+    deltas = (with_before.withColumn("_delta", F.coalesce("_before", "qty0") - F.col("order_qty"))
+              .drop("_pair", "_before"))
     totals = running_total(deltas, "product_id", ORDER, "_delta", "_change")
     terms = product_terms(products).select("product_id", "stock0")
     done = totals.join(terms, "product_id", "left").withColumn(

@@ -135,3 +135,30 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], col: str, name
     return (local.join(carry, ["_pid", key])
             .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_pid", "_lag", "_first", "_carry"))
+
+
+def running_last(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]
+                 ) -> DataFrame:
+    """Replace each of ``cols`` by the key's latest non-NULL value up to and
+    including the row (NULL before the first), without a window over whole
+    keys: as in :func:`running_total`, values are filled within each
+    (partition, key) of a range-partitioned sort, and a row still NULL takes
+    the last non-NULL value of the same key from earlier partitions."""
+    work_root(df.sparkSession)
+    tagged = (df.orderBy(key, *order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    w = (Window.partitionBy("_pid", key).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols
+                            else F.col(c) for c in tagged.columns])
+    position = F.struct(*order)
+    tails = tagged.groupBy("_pid", key).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(f"_t_{c}")
+          for c in cols])
+    carry_w = (Window.partitionBy(key).orderBy("_pid")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = tails.select("_pid", key, *[F.last(f"_t_{c}", ignorenulls=True).over(carry_w)
+                                        .alias(f"_c_{c}") for c in cols])
+    return (local.join(carry, ["_pid", key])
+            .select(*[F.coalesce(F.col(c), F.col(f"_c_{c}")).alias(c) if c in cols
+                      else F.col(c) for c in df.columns]))

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import global_row_number
-from ledgerline.operators.sequential import previous_value, running_total, stock_admission
+from ledgerline.operators.sequential import (previous_value, running_last, running_total,
+                                             stock_admission)
 
 
 def _hot(spark):
@@ -55,3 +56,11 @@ def test_stock_admission_matches_python_fold(spark):
         stock[p] = s - q if ok else s
         want[rid] = (ok, stock[p])
     assert got == want
+
+
+def test_running_last_splits_hot_key(spark):
+    df = _hot(spark).withColumn("v", F.when(F.col("t") % 5 == 0, F.col("v")))
+    got = running_last(df, "k", ["t"], ["v"])
+    want = df.withColumn("v", F.last("v", ignorenulls=True).over(
+        Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)))
+    assert sorted(got.collect()) == sorted(want.collect())
