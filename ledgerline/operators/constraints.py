@@ -52,13 +52,12 @@ def foreign_key_report(child: DataFrame, col: str, parent: DataFrame, parent_col
     """One row: non-NULL references, orphan rows and distinct orphan values."""
     refs = child.where(F.col(col).isNotNull()).select(col)
     missing = orphans(refs, col, parent, parent_col)
-    counted = refs.agg(F.count("*").alias("child_rows"))
-    lost = missing.agg(F.count("*").alias("orphan_rows"),
-                       F.count_distinct(col).alias("orphan_values"))
-    return counted.crossJoin(lost).select(
+    return refs.agg(F.count("*").alias("child_rows")).select(
         F.lit(f"{child_name}.{col}").alias("child"),
         F.lit(f"{parent_name}.{parent_col}").alias("parent"),
-        "child_rows", "orphan_rows", "orphan_values")
+        "child_rows",
+        missing.agg(F.count("*")).scalar().alias("orphan_rows"),
+        missing.agg(F.count_distinct(col)).scalar().alias("orphan_values"))
 
 
 def column_rule_report(df: DataFrame, not_null: Sequence[str],

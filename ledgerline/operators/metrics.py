@@ -69,14 +69,13 @@ def conditional_share(df: DataFrame, key: str, flag: Column, value: str,
 
 def percent_of_total(df: DataFrame, key: str, id_col: str, names: tuple[str, str]
                      ) -> DataFrame:
-    """Per group: non-NULL ids, and that count as a percentage of all rows.
-    The one-row total joins every group; it is one row, so it is broadcast."""
+    """Per group: non-NULL ids, and that count as a percentage of all rows
+    (the total is a scalar subquery, computed once)."""
     count_name, pct_name = names
     groups = df.groupBy(key).agg(F.count(id_col).alias(count_name))
-    total = df.agg(F.count("*").alias("_all"))
-    return (groups.crossJoin(F.broadcast(total))
-            .select(key, count_name,
-                    F.try_divide(100.0 * F.col(count_name), F.col("_all")).alias(pct_name)))
+    total = df.agg(F.count("*")).scalar()
+    return groups.select(key, count_name,
+                         F.try_divide(100.0 * F.col(count_name), total).alias(pct_name))
 
 
 def multi_fact_totals(members: DataFrame, member_key: str, group_key: str,
