@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import id_bucket
 from ledgerline.llm.language import identify_language, language_profiles
+from ledgerline.llm.licenses import scan_licenses
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.pages import extract_text
+from ledgerline.llm.scoring import score_documents
 from ledgerline.llm.suffixes import remove_repeats
+from ledgerline.llm.vector_search import nearest
+from ledgerline.llm.winnowing import as_text, likeness, with_fingerprint, with_next
 from ledgerline.sources.tables import read_table
 
 
@@ -48,3 +53,47 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes, and where."""
+    return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def fingerprint_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well fingerprints recognise a document whose second half was replaced.
+
+    The last half of each text gives way to the start of the next document's. The
+    edited text should stay like the original, and the next document unlike it.
+    """
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next(docs, {"next_text": "text", "next_kept": "kept"},
+                     lambda df: with_fingerprint(df, "text", "kept"))
+    count = F.length("text").cast("long")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
+                      F.substring("next_text", F.lit(1), half))
+    rows = with_fingerprint(rows.withColumn("edited", edited), "edited", "edited_kept")
+    return rows.select(
+        "doc_id", count.alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("kept")).alias("fingerprint"),
+        as_text(F.col("edited_kept")).alias("edited_fingerprint"),
+        likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"),
+        likeness(F.col("kept"), F.col("next_kept")).alias("near_next"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten closest vectors to every hundredth one, by exact inner product."""
+    return nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is to models that six sevenths of the corpus trained."""
+    return score_documents(read_table(spark, base_dir, "documents"), id_bucket("doc_id", 7) != 2)
