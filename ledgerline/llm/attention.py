@@ -15,7 +15,7 @@ CONTEXT = 32
 OVERLAP = 8
 WIDTH = 16
 OWN_CLASSES = 120
-WINDOWS_AT_ONCE = 64
+WINDOWS_AT_ONCE = 128
 
 
 class SubwordClasses:
@@ -125,22 +125,37 @@ class AttentionModel:
         tokens before it where the sequence has them.
         """
         w = self.weights
+        # Vectors, queries, keys and values are sums of a class's and a place's part.
+        turn = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"] * WIDTH ** -0.5,
+                               w["key"], w["value"]], axis=1).astype(np.float32)
+        token, place = w["token"] @ turn, w["place"] @ turn
+        limit = np.float32(60 / np.abs(w["out"]).sum(axis=0).max())
         ends = np.cumsum(lengths)
+        begins = ends - lengths
         inputs = np.r_[self.start, stream[:-1]] if len(stream) else stream
-        inputs[(ends - lengths)[lengths > 0]] = self.start
+        inputs[begins[lengths > 0]] = self.start
         which, first, repeated = _windows(lengths)
+        left = lengths[which] - first
+        steps = np.arange(CONTEXT)
         scores = np.zeros(len(stream), np.float32)
         for a in range(0, len(which), WINDOWS_AT_ONCE):
             b = a + WINDOWS_AT_ONCE
-            place = first[a:b, None] + np.arange(CONTEXT)
-            real = place < lengths[which[a:b], None]
-            at = np.where(real, place + (ends - lengths)[which[a:b], None], 0)
-            hidden = self._attend(np.where(real, inputs[at], self.start))[-1]
-            scored = real & (np.arange(CONTEXT) >= repeated[a:b, None])
+            at = (first[a:b] + begins[which[a:b]])[:, None] + steps
+            scored = (steps < left[a:b, None]) & (steps >= repeated[a:b, None])
+            # Places after a sequence's end hold other text; the mask hides them.
+            parts = token.take(inputs.take(at, mode="clip"), axis=0)
+            parts += place
+            x, query, key, value = (parts[:, :, i * WIDTH:(i + 1) * WIDTH] for i in range(4))
+            share = np.matmul(query, key.transpose(0, 2, 1))
+            np.exp(np.minimum(share, 30, out=share), out=share)
+            share *= self.mask
+            hidden = np.matmul(share, value)
+            hidden /= share.sum(axis=2, keepdims=True)
+            hidden += x
             at = at[scored]
-            out = hidden[scored] @ w["out"]
-            out += self.after[inputs[at]]
+            out = np.clip(hidden[scored], -limit, limit) @ w["out"]
+            out += self.after.take(inputs[at], axis=0)
             own = out[np.arange(len(at)), stream[at]]
-            np.exp(np.minimum(out, 80, out=out), out=out)
+            np.exp(out, out=out)
             scores[at] = own - np.log(out.sum(axis=1))
         return scores / np.float32(np.log(10))
