@@ -8,6 +8,7 @@ nothing and becomes an outcome row with a reason.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -228,7 +229,8 @@ def _mixed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for r in pdf.itertuples(index=False):
             if r.product_id != product:
-                product, stock, pairs = r.product_id, int(r.stock0), {}
+                product, pairs = r.product_id, {}
+                stock = None if pd.isna(r.stock0) else int(r.stock0)
             pair = pairs.get(r.sales_order_id)
             if pair is None:
                 pair = ([bool(r.exists0), r.qty0, r.price0, r.disc0, r.nlines0]
@@ -238,7 +240,9 @@ def _mixed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             removed = 0
             if r.action == "insert":
                 q = r.quantity
-                if pd.isna(q) or q < 1:
+                if stock is None:
+                    status, reason = "refused", "unknown_product"
+                elif pd.isna(q) or q < 1:
                     status, reason = "refused", "invalid_quantity"
                 elif stock < q:
                     status, reason = "refused", "insufficient_stock"
@@ -247,7 +251,7 @@ def _mixed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     stock -= q
                     status = "accepted"
                     price = r.list_price if pd.isna(r.unit_price) else r.unit_price
-                    disc = 0 if pd.isna(r.discount) else r.discount
+                    disc = Decimal(0) if pd.isna(r.discount) else r.discount
                     if pair[0]:
                         pair[1] += q
                         pair[4] += 1
@@ -258,7 +262,8 @@ def _mixed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     status = "not_found"
                 else:
                     new_q = pair[1] if pd.isna(r.quantity) else int(r.quantity)
-                    stock += int(pair[1]) - new_q
+                    if stock is not None:
+                        stock += int(pair[1]) - new_q
                     pair[1] = new_q
                     if not pd.isna(r.unit_price):
                         pair[2] = r.unit_price
@@ -285,22 +290,23 @@ def apply_order_requests(requests: DataFrame, lines: DataFrame, products: DataFr
 
     Requests of one product depend on each other (stock, and the pairs that
     inserts create and deletes remove), so they are folded per product in
-    request order; products are independent and spread over tasks. Requests
-    without a known product change nothing and are decided set-wise.
+    request order; products are independent and spread over tasks. An unknown
+    product takes no inserts, but its existing lines can be changed and deleted.
+    Requests without a product change nothing and are decided set-wise.
     """
     work_root(requests.sparkSession)
     pairs = line_pairs(lines)
     terms = product_terms(products)
     staged = (requests.join(terms, "product_id", "left")
               .join(pairs.withColumn("exists0", F.lit(True)), PAIR, "left"))
-    known = staged.where(F.col("_known").isNotNull())
+    known = staged.where(F.col("product_id").isNotNull())
     cols = ["request_id", "requested_at", "action", "sales_order_id", "product_id", "quantity",
             "unit_price", "discount", "list_price", "stock0", "exists0", "qty0", "price0",
             "disc0", "nlines0"]
     folded = (known.select(*cols).repartition("product_id")
               .sortWithinPartitions("product_id", *ORDER)
               .mapInPandas(_mixed_batches, MIXED_SCHEMA))
-    unknown = staged.where(F.col("_known").isNull()).select(
+    unknown = staged.where(F.col("product_id").isNull()).select(
         "request_id",
         F.when(F.col("action") == "insert", "refused").otherwise("not_found").alias("status"),
         F.when(F.col("action") == "insert", "unknown_product").alias("reason"),

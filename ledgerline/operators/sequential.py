@@ -1,87 +1,60 @@
-"""Order-dependent folds and running totals per key.
-
-Some rules depend on every earlier decision for the same key (a refused
-request uses no stock), so they are folds, not sums. A fold runs in the task
-that holds its key: rows are hash-partitioned on the key, sorted within each
-partition, and streamed through ``mapInPandas`` one Arrow batch at a time
-with the key's state carried between batches, so memory stays bounded by a
-batch however many rows a key has.
-
-Running totals, which are associative, never need a key in one task:
-:func:`running_total` splits hot keys over range partitions and stitches the
-partial sums back together. Stock admission uses it for every row before a
-key's first refusal, so only the remainder is folded.
+"""Running totals, lags and stock admission per key, without a key in one task.
+
+Rows are range-partitioned on the key and its order, so a hot key spans several
+partitions; partial results are stitched together from a table with one row per
+key and partition. Stock admission, where a refused request uses no stock, is a few
+rounds of running totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import work_root
 
-ADMISSION_SCHEMA = "_rid long, admitted boolean, stock_after long"
-
-
-def _admission_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current = None
-    stock = 0
-    for pdf in batches:
-        keys = pdf["_key"].to_numpy()
-        qty = pdf["_qty"].to_numpy(dtype="int64")
-        start = pdf["_stock0"].to_numpy(dtype="int64")
-        n = len(pdf)
-        admitted = np.zeros(n, dtype=bool)
-        after = np.empty(n, dtype="int64")
-        for i in range(n):
-            if keys[i] != current:
-                current = keys[i]
-                stock = int(start[i])
-            if qty[i] > 0 and stock >= qty[i]:
-                stock -= int(qty[i])
-                admitted[i] = True
-            after[i] = stock
-        yield pd.DataFrame({"_rid": pdf["_rid"].to_numpy(dtype="int64"),
-                            "admitted": admitted, "stock_after": after})
-
 
 def stock_admission(requests: DataFrame, key: str, order: Sequence[str], id_col: str,
                     qty: str, start_stock: str) -> DataFrame:
     """Admit each request when the key's remaining stock covers its quantity.
 
     ``requests`` carry the key's starting stock in ``start_stock`` (the same
-    on every row of a key); a request with quantity 0 is never admitted
-    (callers pass 0 for requests that must be refused). Returns ``id_col``,
-    ``admitted`` and ``stock_after`` (the key's stock after the request).
-
-    Up to a key's first refusal the stock only ever drops by each quantity,
-    so there the rule equals a running sum: those rows are decided set-wise
-    by :func:`running_total`, which splits hot keys across tasks. Only the
-    rows from the first refusal on go through the sequential fold, starting
-    from the stock the prefix left.
+    on every row of a key) and a unique ``id_col``; a request with quantity 0 is
+    never admitted (callers pass 0 for requests that must be refused). Returns
+    ``id_col``, ``admitted`` and ``stock_after`` (the key's stock after the request).
+
+    Stock never rises, so a request larger than what is left is refused for good.
+    Of the others, those up to the first that no longer fits are admitted. Both
+    steps repeat with the stock then left. The largest quantity still possible
+    falls every round, so there are at most as many rounds as distinct quantities.
     """
     order_cols = [f"_o{i}" for i in range(len(order))]
     staged = requests.select(F.col(id_col).alias("_rid"), F.col(key).alias("_key"),
                              F.col(qty).cast("long").alias("_qty"),
                              F.col(start_stock).cast("long").alias("_stock0"),
                              *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    summed = running_total(staged, "_key", [*order_cols, "_rid"], "_qty", "_used")
-    prefix = summed.where(F.col("_used") <= F.col("_stock0"))
-    suffix = summed.where(F.col("_used") > F.col("_stock0"))
-    prefix_out = prefix.select("_rid", (F.col("_qty") > 0).alias("admitted"),
-                               (F.col("_stock0") - F.col("_used")).alias("stock_after"))
-    # The fold starts from the stock left before each key's first refusal.
-    start = suffix.groupBy("_key").agg(F.min(F.col("_used") - F.col("_qty")).alias("_before"))
-    rest = (suffix.join(start, "_key")
-            .withColumn("_stock0", F.col("_stock0") - F.col("_before"))
-            .select("_rid", "_key", "_qty", "_stock0", *order_cols))
-    folded = (rest.repartition("_key").sortWithinPartitions("_key", *order_cols, "_rid")
-              .mapInPandas(_admission_batches, ADMISSION_SCHEMA))
-    return prefix_out.unionByName(folded).withColumnRenamed("_rid", id_col)
+    undecided = staged.where("_qty > 0").withColumn("_left", F.col("_stock0"))
+    admitted = None
+    while True:
+        summed = running_total(undecided.where("_qty <= _left"), "_key", [*order_cols, "_rid"],
+                               "_qty", "_used").checkpoint(eager=True)
+        fits = summed.where("_used <= _left")
+        taken = fits.select(F.col("_rid"), F.col("_qty").alias("_taken"))
+        admitted = taken if admitted is None else admitted.unionByName(taken)
+        rest = summed.where("_used > _left").drop("_used")
+        if rest.isEmpty():
+            break
+        used = fits.groupBy("_key").agg(F.sum("_qty").alias("_gone"))
+        undecided = (rest.join(used, "_key", "left")
+                     .withColumn("_left", F.col("_left") - F.coalesce("_gone", F.lit(0)))
+                     .drop("_gone"))
+    decided = staged.join(admitted, "_rid", "left").withColumn(
+        "_taken", F.coalesce("_taken", F.lit(0)))
+    return running_total(decided, "_key", [*order_cols, "_rid"], "_taken", "_used").select(
+        F.col("_rid").alias(id_col), (F.col("_taken") > 0).alias("admitted"),
+        (F.col("_stock0") - F.col("_used")).alias("stock_after"))
 
 
 def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, name: str

@@ -74,32 +74,6 @@ def stage_temp(df: DataFrame, name: str) -> Iterator[DataFrame]:
         staged.unpersist()
 
 
-def numbers_without_divisors(numbers: DataFrame, col: str) -> DataFrame:
-    """Rows whose value (>= 2) has no divisor from 2 to its square root.
-
-    The divisor table holds 2..floor(sqrt(max)), so its size is bounded by
-    the square root of the largest value and it is broadcast into a
-    nested-loop anti join; the numbers themselves are never paired.
-    """
-    top = numbers.agg(F.max(col)).scalar()
-    spark = numbers.sparkSession
-    limit = F.floor(F.sqrt(top.cast("double"))).cast("long") + 1
-    divisors = (spark.range(1).select(F.explode(F.sequence(F.lit(2).cast("long"),
-                                                           F.greatest(limit, F.lit(2))))
-                                      .alias("_d")))
-    candidates = numbers.where(F.col(col) >= 2)
-    cond = ((F.col("_d") * F.col("_d") <= F.col(col)) & (F.col(col) % F.col("_d") == 0))
-    return candidates.join(F.broadcast(divisors), cond, "left_anti")
-
-
-def ordered_string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str) -> DataFrame:
-    """Per group, the values joined by ``sep`` in ascending order of the value
-    (the whole group becomes one string, so groups must fit one row)."""
-    return df.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.col(col))),
-                                 lambda v: v.cast("string")), sep).alias(f"{col}_list"))
-
-
 def create_table(spark, path: str, schema: str) -> DataFrame:
     """Create an empty typed table at ``path`` unless one exists there (an
     existing table is kept as it is); return the table."""

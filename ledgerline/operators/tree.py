@@ -34,8 +34,7 @@ def direct_reports(df: DataFrame, id_col: str, parent_col: str,
             .select(parent_col, *name_cols, "report_count"))
 
 
-def ancestor_chains(df: DataFrame, id_col: str, parent_col: str,
-                    max_depth: int = 10_000) -> DataFrame:
+def ancestor_chains(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Every (node, ancestor, depth) pair, walking parent pointers upward.
 
     Each round extends the open chains by one hop with an equi-join against
@@ -53,9 +52,7 @@ def ancestor_chains(df: DataFrame, id_col: str, parent_col: str,
                         F.array(F.col(id_col), F.col(parent_col)).alias("_path"))
                 .checkpoint(eager=True))
     rounds = [frontier]
-    for _ in range(max_depth - 1):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         frontier = (frontier.join(parents, frontier["ancestor"] == parents["_node"])
                     .where(F.col("_up").isNotNull() & ~F.array_contains("_path", F.col("_up")))
                     .select("employee", F.col("_up").alias("ancestor"),

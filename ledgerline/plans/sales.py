@@ -135,14 +135,19 @@ ORDER BY t.total_sales DESC NULLS LAST, b.customer_id LIMIT 10""")
 
 
 def orders_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current orders per customer key (never per name)."""
-    return (_orders(spark, base_dir).groupBy("customer_id")
-            .agg(F.count_distinct("sales_order_id").alias("order_count")))
+    """Current orders per customer key (never per name).
+
+    A customer found only on replaced revisions has 0.
+    """
+    counts = (_orders(spark, base_dir).groupBy("customer_id")
+              .agg(F.count_distinct("sales_order_id").alias("order_count")))
+    everyone = read_table(spark, base_dir, "order_headers").select("customer_id").distinct()
+    return everyone.join(counts, "customer_id", "left").fillna(0, ["order_count"])
 
 
 ORDERS_PER_CUSTOMER_SQL = with_current("""
-SELECT customer_id, count(DISTINCT sales_order_id) AS order_count
-FROM current_orders GROUP BY 1""")
+SELECT h.customer_id, count(DISTINCT c.sales_order_id) AS order_count
+FROM order_headers h LEFT JOIN current_orders c USING (customer_id) GROUP BY 1""")
 
 
 def customers_over_3_orders(spark: SparkSession, base_dir: str, above: int = 3) -> DataFrame:

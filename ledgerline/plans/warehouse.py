@@ -159,9 +159,9 @@ def _valid_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
 
 
 def _write_by_load(df: DataFrame, load_col: str, out_dir: str, columns: list[str]) -> DataFrame:
-    """Write rows partitioned by the load that produced them: the table as it
-    stood after any load is the partitions up to that load (partition pruning
-    reads only those), so every load has its snapshot without copying rows."""
+    """Write the dimension as it stands after the last load, partitioned by the
+    load that produced each row. Earlier states are not kept here; the
+    load-by-load jobs write a snapshot of the whole dimension for each load."""
     return write_snapshot(df, f"{out_dir}/dim", partition_by=[load_col]).select(*columns)
 
 
@@ -240,12 +240,6 @@ def customer_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
 
 
-def scd2_customer_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full type 2 customer dimension from all loads in one pass: the same
-    rows and surrogate keys as applying the loads one by one."""
-    return customer_versions(spark, base_dir)
-
-
 def customer_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: how many type 2 versions the loads produced, when the
     key first appeared and when it last changed (a partial aggregate over

@@ -113,3 +113,18 @@ def test_mixed_queue_matches_single_purpose_jobs(spark, sf_dir):
     single = {r.request_id: (r.status, r.stock_after)
               for r in ops.place_order_lines(reqs, products)[0].collect()}
     assert mixed == single
+
+
+def test_lone_insert_takes_default_discount(spark):
+    reqs = _requests(spark, [("insert", 1, 7, None, 2, None)])
+    outcomes, _, _ = ops.apply_order_requests(reqs, _lines(spark, []), _products(spark))
+    assert [(r.status, r.discount) for r in outcomes.collect()] == [("accepted", Decimal(0))]
+
+
+def test_lines_of_an_unknown_product_can_be_deleted(spark):
+    reqs = _requests(spark, [("insert", 1, 8, None, 2, None), ("delete", 1, 8, None, None, None)])
+    outcomes, pairs, _ = ops.apply_order_requests(
+        reqs, _lines(spark, [(1, 100, 8, 5, "2")]), _products(spark))
+    got = {r.request_id: (r.status, r.reason, r.lines_removed) for r in outcomes.collect()}
+    assert got == {1: ("refused", "unknown_product", 0), 2: ("deleted", None, 1)}
+    assert pairs.count() == 0

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerline.sources import read_table
 from ledgerline.plans import sales
 from tests.conftest import compare
 
@@ -81,3 +84,18 @@ def test_timestamp_bounds_ignore_session_time_zone(spark, sf_dir):
         assert sales.discontinued_products_ordered(spark, sf_dir).count() > 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_customer_of_a_replaced_revision_has_no_orders(spark, sf_dir, tmp_path):
+    """The second revision of an order, made up for the test, names another customer."""
+    row = read_table(spark, sf_dir, "order_headers").limit(1)
+    first = row.withColumns({"customer_id": F.lit(1).cast("long"),
+                             "revision_number": F.lit(1).cast("int")})
+    second = row.withColumns({"customer_id": F.lit(2).cast("long"),
+                              "revision_number": F.lit(2).cast("int")})
+    schema = row.schema
+    both = first.select([F.col(f.name).cast(f.dataType) for f in schema]).union(
+        second.select([F.col(f.name).cast(f.dataType) for f in schema]))
+    both.write.parquet(str(tmp_path / "order_headers.parquet"))
+    counts = sales.orders_per_customer(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, counts)) == [(1, 0), (2, 1)]

@@ -41,20 +41,6 @@ def test_not_in_with_null_on_the_right_is_empty(spark):
     assert [r.k for r in tables.anti_not_in(left, clean, "k").collect()] == [2]
 
 
-def test_primes_joined_in_order(spark):
-    numbers = spark.range(2, 13).select(F.col("id").alias("n"))
-    primes = tables.numbers_without_divisors(numbers, "n")
-    got = tables.ordered_string_agg(primes.withColumn("g", F.lit(1)), ["g"], "n", "&")
-    assert got.collect()[0]["n_list"] == "2&3&5&7&11"
-
-
-def test_primes_match_brute_force(spark):
-    numbers = spark.range(0, 1001).select(F.col("id").alias("n"))
-    got = sorted(r.n for r in tables.numbers_without_divisors(numbers, "n").collect())
-    want = [n for n in range(2, 1001) if all(n % d for d in range(2, int(n ** 0.5) + 1))]
-    assert got == want
-
-
 def test_stage_temp_drops_view(spark):
     df = spark.range(3)
     with tables.stage_temp(df, "staged_rows") as staged:
