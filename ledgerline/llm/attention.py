@@ -125,11 +125,15 @@ class AttentionModel:
         tokens before it where the sequence has them.
         """
         w = self.weights
-        # Vectors, queries, keys and values are sums of a class's and a place's part.
+        # Vectors, queries, keys and values are sums of a class's and a place's part. A
+        # last value of one makes each mixed row end in the sum of its shares.
         turn = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"] * WIDTH ** -0.5,
                                w["key"], w["value"]], axis=1).astype(np.float32)
-        token, place = w["token"] @ turn, w["place"] @ turn
+        token = np.pad(w["token"] @ turn, ((0, 0), (0, 1)))
+        place = np.pad(w["place"] @ turn, ((0, 0), (0, 1)), constant_values=1)
         limit = np.float32(60 / np.abs(w["out"]).sum(axis=0).max())
+        after, likely = self.after.ravel(), np.exp(self.after)
+        classes = likely.shape[1]
         ends = np.cumsum(lengths)
         begins = ends - lengths
         inputs = np.r_[self.start, stream[:-1]] if len(stream) else stream
@@ -138,24 +142,30 @@ class AttentionModel:
         left = lengths[which] - first
         steps = np.arange(CONTEXT)
         scores = np.zeros(len(stream), np.float32)
+        # Kept from turn to turn, as fresh memory of this size costs more than the sums.
+        room = np.empty((2, WINDOWS_AT_ONCE * CONTEXT, classes), np.float32)
         for a in range(0, len(which), WINDOWS_AT_ONCE):
             b = a + WINDOWS_AT_ONCE
             at = (first[a:b] + begins[which[a:b]])[:, None] + steps
-            scored = (steps < left[a:b, None]) & (steps >= repeated[a:b, None])
+            scored = np.flatnonzero((steps < left[a:b, None]) & (steps >= repeated[a:b, None]))
             # Places after a sequence's end hold other text; the mask hides them.
-            parts = token.take(inputs.take(at, mode="clip"), axis=0)
+            seen = inputs.take(at, mode="clip")
+            parts = token.take(seen, axis=0)
             parts += place
-            x, query, key, value = (parts[:, :, i * WIDTH:(i + 1) * WIDTH] for i in range(4))
+            x, query, key, value = np.split(parts, [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=2)
             share = np.matmul(query, key.transpose(0, 2, 1))
             np.exp(np.minimum(share, 30, out=share), out=share)
             share *= self.mask
-            hidden = np.matmul(share, value)
-            hidden /= share.sum(axis=2, keepdims=True)
-            hidden += x
-            at = at[scored]
-            out = np.clip(hidden[scored], -limit, limit) @ w["out"]
-            out += self.after.take(inputs[at], axis=0)
-            own = out[np.arange(len(at)), stream[at]]
+            mixed = np.matmul(share, value).reshape(-1, WIDTH + 1).take(scored, axis=0)
+            hidden = mixed[:, :WIDTH] / mixed[:, WIDTH:]
+            hidden += x.reshape(-1, WIDTH).take(scored, axis=0)
+            at, before = at.take(scored), seen.take(scored)
+            target = stream.take(at)
+            out, weight = room[:, :len(at)]
+            np.matmul(np.clip(hidden, -limit, limit, out=hidden), w["out"], out=out)
+            own = (out.ravel().take(np.arange(len(at)) * classes + target)
+                   + after.take(before * classes + target))
             np.exp(out, out=out)
-            scores[at] = own - np.log(out.sum(axis=1))
+            likely.take(before, axis=0, out=weight, mode="clip")
+            scores[at] = own - np.log(np.einsum("ij,ij->i", out, weight))
         return scores / np.float32(np.log(10))
