@@ -162,17 +162,18 @@ def scd3_apply(dim: DataFrame, load: DataFrame, key: str, attrs: Sequence[str],
 
 def scd3_from_loads(rows: DataFrame, key: str, date_col: str, attrs: Sequence[str],
                     tracked: str = "city") -> DataFrame:
+    """Each key's row after each of its loads, with the dates between which it held."""
     w = _ordered(rows, key, date_col)
-    before = F.lag(tracked).over(w)
-    moves = rows.withColumn("_moved", F.lag(date_col).over(w).isNotNull()
-                            & ~F.col(tracked).eqNullSafe(before)).withColumn("_before", before)
-    others = [c for c in attrs if c != tracked]
-    last = F.max_by(F.struct(*others, F.col(tracked).alias(f"current_{tracked}")), date_col)
-    last_move = F.max_by(F.col("_before"), F.when(F.col("_moved"), F.col(date_col)))
-    return (moves.groupBy(key)
-            .agg(last.alias("_v"), last_move.alias(f"previous_{tracked}"))
-            .select(key, *[f"_v.{c}" for c in others], f"_v.current_{tracked}",
-                    f"previous_{tracked}"))
+    before, following = F.lag(tracked).over(w), F.lead(date_col).over(w)
+    moved = F.lag(date_col).over(w).isNotNull() & ~F.col(tracked).eqNullSafe(before)
+    moves = (rows.withColumn("_move", F.when(moved, F.struct(before.alias("from"))))
+             .withColumn("end_date", F.coalesce(F.date_sub(following, 1), open_end())))
+    last_move = F.last("_move", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return moves.select(key, *[c for c in attrs if c != tracked],
+                        F.col(tracked).alias(f"current_{tracked}"),
+                        last_move["from"].alias(f"previous_{tracked}"),
+                        F.col(date_col).alias("start_date"), "end_date")
 
 
 # ------------------------------------------------------------------ type 4

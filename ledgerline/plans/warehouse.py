@@ -6,11 +6,11 @@ Two ways to build each dimension type, with identical results:
   ascending order, as the monthly job does: each load's conflicting keys go
   to quarantine and each resulting dimension is written as a new snapshot
   that the next load reads (snapshots also cut lineage).
-* ``scdN_customer_load`` builds the same dimension from all loads in one
-  pass (windows per key bounded by the number of loads) and writes it
-  partitioned by the load that produced each row, so the state after any
-  load is read by partition pruning. This is the backfill path: one job
-  instead of one per load.
+* ``scdN_customer_load`` builds the same snapshots from all loads in one
+  pass (windows per key bounded by the number of loads) and writes them once,
+  partitioned by load date. This is the backfill path: one job instead of one
+  per load. Type 0 rows never change, so they are kept once, under the load
+  that brought them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
                                StructType)
@@ -58,7 +58,8 @@ SCD6_COLUMNS = ["customer_sk", KEY, "customer_name", "address", "current_address
 
 def load_dates(loads: DataFrame) -> list[dt.date]:
     """The distinct load dates in order (one small row per monthly load)."""
-    return [r[0] for r in loads.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()]
+    days = loads.where(F.col(LOAD_DATE).isNotNull()).select(LOAD_DATE).distinct()
+    return [r[0] for r in days.orderBy(LOAD_DATE).collect()]
 
 
 def apply_loads(spark: SparkSession, loads: DataFrame,
@@ -158,11 +159,24 @@ def _valid_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return scd.valid_load_rows(loads, KEY, LOAD_DATE)
 
 
-def _write_by_load(df: DataFrame, load_col: str, out_dir: str, columns: list[str]) -> DataFrame:
-    """Write the dimension as it stands after the last load, partitioned by the
-    load that produced each row. Earlier states are not kept here; the
-    load-by-load jobs write a snapshot of the whole dimension for each load."""
-    return write_snapshot(df, f"{out_dir}/dim", partition_by=[load_col]).select(*columns)
+def _after_each_load(versions: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Every version once for each load from the one that opened it, in column
+    ``after_load``, with the end date and current flag it had then."""
+    days = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    seen = versions.withColumn("after_load", F.explode(
+        F.filter(days, lambda day: day >= F.col("start_date"))))
+    closed = F.col("end_date") < F.col("after_load")
+    return (seen.withColumn("is_current", ~closed)
+            .withColumn("end_date", F.when(closed, F.col("end_date")).otherwise(scd.open_end())))
+
+
+def _write_snapshots(df: DataFrame, dates: list[dt.date], out_dir: str, columns: list[str]
+                     ) -> DataFrame:
+    """Write the dimension as it stood after each load; return the last one."""
+    written = write_snapshot(df.select(*columns, "after_load"), f"{out_dir}/dim",
+                             partition_by=["after_load"])
+    last = F.lit(dates[-1] if dates else None).cast("date")
+    return written.where(F.col("after_load") == last).select(*columns)
 
 
 def scd0_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -173,7 +187,7 @@ def scd0_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     first = rows.groupBy(KEY).agg(F.min_by(F.struct(*ATTRS, LOAD_DATE), F.col(LOAD_DATE))
                                   .alias("_v"))
     dim = first.select(KEY, *[f"_v.{c}" for c in ATTRS], F.col(f"_v.{LOAD_DATE}").alias("applied_load"))
-    return _write_by_load(dim, "applied_load", out_dir, [KEY, *ATTRS])
+    return write_snapshot(dim, f"{out_dir}/dim", partition_by=["applied_load"]).select(KEY, *ATTRS)
 
 
 def scd1_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -181,10 +195,10 @@ def scd1_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Type 1: each key holds the attributes of its latest valid load."""
     out_dir = out_dir or new_run_dir(spark, "scd1_customer")
     rows = _valid_rows(spark, base_dir, out_dir)
-    last = rows.groupBy(KEY).agg(F.max_by(F.struct(*ATTRS, LOAD_DATE), F.col(LOAD_DATE))
-                                 .alias("_v"))
-    dim = last.select(KEY, *[f"_v.{c}" for c in ATTRS], F.col(f"_v.{LOAD_DATE}").alias("applied_load"))
-    return _write_by_load(dim, "applied_load", out_dir, [KEY, *ATTRS])
+    dates = load_dates(_loads(spark, base_dir))
+    versions = scd.versions_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    return _write_snapshots(_after_each_load(versions, dates).where("is_current"), dates, out_dir,
+                            [KEY, *ATTRS])
 
 
 def scd2_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -193,9 +207,10 @@ def scd2_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     surrogate keys, equal to applying the loads one by one."""
     out_dir = out_dir or new_run_dir(spark, "scd2_customer")
     rows = _valid_rows(spark, base_dir, out_dir)
-    dim = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
-    return _write_by_load(dim.withColumn("applied_load", F.col("start_date")), "applied_load", out_dir,
-                          list(SCD2_SCHEMA.names))
+    dates = load_dates(_loads(spark, base_dir))
+    versions = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    return _write_snapshots(_after_each_load(versions, dates), dates, out_dir,
+                            list(SCD2_SCHEMA.names))
 
 
 def scd3_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -203,24 +218,23 @@ def scd3_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Type 3: current and previous city, other attributes from the latest load."""
     out_dir = out_dir or new_run_dir(spark, "scd3_customer")
     rows = _valid_rows(spark, base_dir, out_dir)
-    dim = scd.scd3_from_loads(rows, KEY, LOAD_DATE, ATTRS)
-    last = rows.groupBy(KEY).agg(F.max(LOAD_DATE).alias("applied_load"))
-    return _write_by_load(dim.join(last, KEY), "applied_load", out_dir, SCD3_COLUMNS)
+    dates = load_dates(_loads(spark, base_dir))
+    versions = scd.scd3_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    return _write_snapshots(_after_each_load(versions, dates).where("is_current"), dates, out_dir,
+                            SCD3_COLUMNS)
 
 
 def scd4_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
-    """Type 4: writes the type 1 main table and the history of versions
-    (both from the same valid rows); returns the history."""
+    """Type 4: writes the history of versions, and its open rows as the type 1
+    main table; returns the history."""
     out_dir = out_dir or new_run_dir(spark, "scd4_customer")
-    rows = _valid_rows(spark, base_dir, out_dir).persist()
-    main = scd.scd1_from_loads(rows, KEY, LOAD_DATE, ATTRS)
-    write_snapshot(main, f"{out_dir}/main")
-    history = scd.scd4_history_from_loads(rows, KEY, LOAD_DATE, ATTRS)
-    out = _write_by_load(history.withColumn("applied_load", F.col("effective_date")), "applied_load", out_dir,
-                         list(HISTORY_SCHEMA.names))
-    rows.unpersist()
-    return out
+    rows = _valid_rows(spark, base_dir, out_dir)
+    history = write_snapshot(scd.scd4_history_from_loads(rows, KEY, LOAD_DATE, ATTRS),
+                             f"{out_dir}/history")
+    open_rows = history.where(F.col("expiry_date") == scd.open_end())
+    write_snapshot(open_rows.select(KEY, *ATTRS), f"{out_dir}/main")
+    return history
 
 
 def scd6_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None = None
@@ -228,10 +242,12 @@ def scd6_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Type 6: type 2 versions each carrying the key's current address."""
     out_dir = out_dir or new_run_dir(spark, "scd6_customer")
     rows = _valid_rows(spark, base_dir, out_dir)
-    versions = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
-    dim = scd.with_current_value(versions, KEY, "address", "current_address")
-    return _write_by_load(dim.withColumn("applied_load", F.col("start_date")), "applied_load", out_dir,
-                          SCD6_COLUMNS)
+    dates = load_dates(_loads(spark, base_dir))
+    versions = _after_each_load(scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS), dates)
+    current = F.max(F.when(F.col("is_current"), F.col("address")))
+    dim = versions.withColumn("current_address",
+                              current.over(Window.partitionBy(KEY, "after_load")))
+    return _write_snapshots(dim, dates, out_dir, SCD6_COLUMNS)
 
 
 def customer_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,3 +119,16 @@ def test_type4_history_and_main(spark, example_loads, tmp_path):
     assert sorted(r.customer_id for r in open_rows) == [1, 2, 3, 4, 5, 6]
     main = {r.customer_id: r.city for r in state["main"].collect()}
     assert main[2] == "C" and main[5] == "c"
+
+
+@pytest.mark.parametrize("kind", ["scd1", "scd2", "scd3", "scd6"])
+def test_each_load_has_its_snapshot(spark, odd_dir, tmp_path, kind):
+    getattr(warehouse, f"{kind}_customer_load")(spark, odd_dir, f"{tmp_path}/once")
+    getattr(warehouse, f"{kind}_customer_incremental")(spark, odd_dir, f"{tmp_path}/monthly")
+    snapshots = spark.read.parquet(f"{tmp_path}/once/dim")
+    days = [r[0] for r in snapshots.select("after_load").distinct().orderBy("after_load").collect()]
+    assert len(days) > 1
+    for i, day in enumerate(days):
+        monthly = spark.read.parquet(f"{tmp_path}/monthly/dim/{i:04d}")
+        once = snapshots.where(snapshots["after_load"] == day).select(monthly.columns)
+        assert sorted(map(repr, once.collect())) == sorted(map(repr, monthly.collect()))
