@@ -76,16 +76,6 @@ def _ordered(rows: DataFrame, key: str, date_col: str) -> Window:
     return Window.partitionBy(key).orderBy(date_col)
 
 
-def scd0_from_loads(rows: DataFrame, key: str, date_col: str, attrs: Sequence[str]) -> DataFrame:
-    first = F.min_by(F.struct(*attrs), F.col(date_col))
-    return rows.groupBy(key).agg(first.alias("_v")).select(key, *[f"_v.{c}" for c in attrs])
-
-
-def scd1_from_loads(rows: DataFrame, key: str, date_col: str, attrs: Sequence[str]) -> DataFrame:
-    last = F.max_by(F.struct(*attrs), F.col(date_col))
-    return rows.groupBy(key).agg(last.alias("_v")).select(key, *[f"_v.{c}" for c in attrs])
-
-
 # ------------------------------------------------------------------ type 2
 
 SCD2_META = ["start_date", "end_date", "is_current"]

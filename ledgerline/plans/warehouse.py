@@ -251,9 +251,9 @@ def scd6_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def customer_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The type 2 dimension over all loads, built in one pass (backfill)."""
+    """The type 2 versions over all loads, without surrogate keys."""
     rows = scd.valid_load_rows(_loads(spark, base_dir), KEY, LOAD_DATE)
-    return scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    return scd.versions_from_loads(rows, KEY, LOAD_DATE, ATTRS)
 
 
 def customer_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
