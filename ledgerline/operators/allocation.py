@@ -6,10 +6,11 @@ ascending preference, whose subject still has a seat. With one priority
 order shared by every subject, that sequential result is the unique stable
 matching, which deferred acceptance reaches with set operations:
 
-1. every student applies to the best choice whose cutoff they meet;
+1. every student applies to their best choice;
 2. a subject with more applicants than seats sets its cutoff to the
-   priority of the last applicant that fits;
-3. repeat until no subject is over capacity.
+   priority of the last applicant that fits and turns the rest away;
+3. those apply to their best choice whose cutoff they meet, and step 2
+   repeats until no subject is over capacity.
 
 Taking all first choices before any second choice is a different (wrong)
 rule: a strong student's second choice beats a weak student's first.
@@ -42,12 +43,19 @@ def priority_ranks(students: DataFrame) -> DataFrame:
                              [F.col("gpa").desc_nulls_last(), F.col("student_id")], "prio")
 
 
+def first_choices(usable: DataFrame) -> DataFrame:
+    """Each student's best choice: lowest preference, then subject."""
+    return (usable.groupBy("student_id", "prio")
+            .agg(F.min(F.struct("preference", "subject_id")).alias("_c"))
+            .select("student_id", "prio", "_c.subject_id", "_c.preference"))
+
+
 def allocate(students: DataFrame, subjects: DataFrame, choices: DataFrame,
              max_rank: int = 5) -> DataFrame:
     """One row per student: subject_id and preference used, NULL when unallotted.
 
-    Each round carries only the cutoff table (one row per subject) and
-    checkpoints it. The k-th best applicant of a subject is found by a
+    A round moves only the students whom a crowded subject turned away; all
+    others keep their place. The k-th best applicant of a subject is found by a
     running count over a range-partitioned sort, so a popular subject is
     split across tasks instead of sorted in one.
     """
@@ -58,14 +66,8 @@ def allocate(students: DataFrame, subjects: DataFrame, choices: DataFrame,
               .join(ranks.select("student_id", "prio"), "student_id")
               .checkpoint(eager=True))
     cutoffs = capacity.select("subject_id", F.lit(None).cast("long").alias("cutoff"))
-    cutoffs = cutoffs.checkpoint(eager=True)
+    proposals = first_choices(usable).checkpoint(eager=True)
     while True:
-        eligible = (usable.join(cutoffs, "subject_id")
-                    .where(F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff"))))
-        proposals = (eligible.groupBy("student_id", "prio")
-                     .agg(F.min(F.struct("preference", "subject_id")).alias("_c"))
-                     .select("student_id", "prio", "_c.subject_id", "_c.preference")
-                     .checkpoint(eager=True))
         load = proposals.groupBy("subject_id").agg(F.count("*").alias("_n"))
         over = load.join(capacity, "subject_id").where(F.col("_n") > F.col("cap"))
         if over.isEmpty():
@@ -78,6 +80,11 @@ def allocate(students: DataFrame, subjects: DataFrame, choices: DataFrame,
         cutoffs = (cutoffs.join(fresh, "subject_id", "left")
                    .select("subject_id", F.coalesce("_new", "cutoff").alias("cutoff"))
                    .checkpoint(eager=True))
+        displaced = placed.where(F.col("_pos") > F.col("cap")).select("student_id")
+        open_to = (usable.join(displaced, "student_id", "left_semi").join(cutoffs, "subject_id")
+                   .where(F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff"))))
+        proposals = (proposals.join(displaced, "student_id", "left_anti")
+                     .unionByName(first_choices(open_to)).checkpoint(eager=True))
     return (students.select("student_id")
             .join(proposals.select("student_id", "subject_id", "preference"), "student_id", "left"))
 

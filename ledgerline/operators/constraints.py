@@ -4,60 +4,61 @@ rejecting writes (Parquet tables cannot enforce constraints)."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Row count per key value, with a flag for keys holding a NULL."""
-    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 \
-        else F.col(keys[0]).isNull()
+def offending_keys(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """Key values (as JSON) that are NULL in some part or held by several rows."""
+    some_null = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
     return (df.groupBy(*keys).agg(F.count("*").alias("rows"))
-            .withColumn("null_key", any_null))
-
-
-def primary_key_report(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
-    """One row: row count, rows with a NULL key part, repeated key values and
-    rows beyond the first for them. One shuffle, partial counts map-side."""
-    return summarize_key_groups(key_groups(df, keys), table)
-
-
-def summarize_key_groups(groups: DataFrame, table: str) -> DataFrame:
-    """The one-row key report from per-key row counts (see :func:`key_groups`)."""
-    dup = (~F.col("null_key")) & (F.col("rows") > 1)
-    return groups.agg(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("null_key"), F.col("rows"))), F.lit(0))
-        .cast("bigint").alias("null_key_rows"),
-        F.count_if(dup).cast("bigint").alias("duplicate_keys"),
-        F.coalesce(F.sum(F.when(dup, F.col("rows") - 1)), F.lit(0))
-        .cast("bigint").alias("surplus_rows"))
-
-
-def offending_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that are NULL in some part or held by more than one row."""
-    return key_groups(df, keys).where(F.col("null_key") | (F.col("rows") > 1))
-
-
-def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` is absent from ``parent_col``."""
-    keys = parent.select(F.col(parent_col).alias(col))
-    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-
-
-def foreign_key_report(child: DataFrame, col: str, parent: DataFrame, parent_col: str,
-                       child_name: str, parent_name: str) -> DataFrame:
-    """One row: non-NULL references, orphan rows and distinct orphan values."""
-    refs = child.where(F.col(col).isNotNull()).select(col)
-    missing = orphans(refs, col, parent, parent_col)
-    return refs.agg(F.count("*").alias("child_rows")).select(
-        F.lit(f"{child_name}.{col}").alias("child"),
-        F.lit(f"{parent_name}.{parent_col}").alias("parent"),
-        "child_rows",
-        missing.agg(F.count("*")).scalar().alias("orphan_rows"),
-        missing.agg(F.count_distinct(col)).scalar().alias("orphan_values"))
+            .select(F.lit(table).alias("table_name"), F.to_json(F.struct(*keys)).alias("key_value"),
+                    "rows", some_null.alias("null_key"))
+            .where(F.col("null_key") | (F.col("rows") > 1)))
+
+
+def primary_key_report(row_counts: DataFrame, offending: DataFrame) -> DataFrame:
+    """Per table in ``row_counts`` (table_name, row_count): rows with a NULL key
+    part, repeated key values, and rows beyond the first for them."""
+    repeated = ~F.col("null_key")
+    found = offending.groupBy("table_name").agg(
+        F.sum(F.when(F.col("null_key"), F.col("rows"))).alias("null_key_rows"),
+        F.count_if(repeated).alias("duplicate_keys"),
+        F.sum(F.when(repeated, F.col("rows") - 1)).alias("surplus_rows"))
+    return row_counts.join(found, "table_name", "left").select(
+        "table_name", "row_count",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("null_key_rows", "duplicate_keys", "surplus_rows")])
+
+
+def reference_counts(child: DataFrame, col: str, parent: DataFrame, parent_col: str
+                     ) -> DataFrame:
+    """Child rows per orphan value (as text); resolved rows share a NULL value.
+
+    Child and parent values are counted together, so there is no join and a
+    frequent value is summed before the shuffle.
+    """
+    refs = child.select(F.col(col).cast("string").alias("value"), F.lit(1).alias("n"),
+                        F.lit(False).alias("known"))
+    keys = parent.select(F.col(parent_col).cast("string"), F.lit(0), F.lit(True))
+    per_value = (refs.union(keys).where(F.col("value").isNotNull()).groupBy("value")
+                 .agg(F.sum("n").alias("n"), F.max("known").alias("known")))
+    return (per_value.where("n > 0")
+            .groupBy(F.when(~F.col("known"), F.col("value")).alias("orphan_value"))
+            .agg(F.sum("n").alias("rows")))
+
+
+def foreign_key_report(relations: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per relation (child, parent): non-NULL references, orphan rows and values."""
+    orphan = F.col("orphan_value").isNotNull()
+    found = counts.groupBy("child", "parent").agg(
+        F.sum("rows").alias("child_rows"), F.sum(F.when(orphan, F.col("rows"))).alias("orphan_rows"),
+        F.count("orphan_value").alias("orphan_values"))
+    return relations.join(found, ["child", "parent"], "left").select(
+        "child", "parent", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                             for c in ("child_rows", "orphan_rows", "orphan_values")])
 
 
 def column_rule_report(df: DataFrame, not_null: Sequence[str],

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sequential import (previous_value, running_last, running_total,
+from ledgerline.operators.sequential import (running_last, running_total,
                                              stock_admission)
 from ledgerline.session import work_root
 
@@ -130,15 +130,14 @@ def amend_order_lines(requests: DataFrame, lines: DataFrame, products: DataFrame
     keyed = found.withColumn("_pair", F.struct(*PAIR)).select(
         "request_id", "_pair", *PAIR, *ORDER, "qty0", "price0", "disc0",
         "quantity", "unit_price", "discount")
-    filled = running_last(keyed, "_pair", [*ORDER], ["quantity", "unit_price", "discount"])
-    carried = filled.select(
-        "request_id", "_pair", *PAIR, *ORDER, "qty0",
-        F.coalesce(F.col("quantity").cast("long"), F.col("qty0")).alias("order_qty"),
+    filled = running_last(keyed, "_pair", [*ORDER], ["quantity", "unit_price", "discount"],
+                          before={"quantity": "_before"})
+    order_qty = F.coalesce(F.col("quantity").cast("long"), F.col("qty0"))
+    deltas = filled.select(
+        "request_id", *PAIR, *ORDER, order_qty.alias("order_qty"),
+        (F.coalesce(F.col("_before").cast("long"), F.col("qty0")) - order_qty).alias("_delta"),
         F.coalesce("unit_price", "price0").cast(MONEY).alias("unit_price"),
         F.coalesce("discount", "disc0").cast(MONEY).alias("discount"))
-    with_before = previous_value(carried, "_pair", [*ORDER], "order_qty", "_before")
-    deltas = (with_before.withColumn("_delta", F.coalesce("_before", "qty0") - F.col("order_qty"))
-              .drop("_pair", "_before"))
     totals = running_total(deltas, "product_id", ORDER, "_delta", "_change")
     terms = product_terms(products).select("product_id", "stock0")
     done = totals.join(terms, "product_id", "left").withColumn(

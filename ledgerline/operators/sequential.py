@@ -8,7 +8,7 @@ rounds of running totals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,20 +110,26 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], col: str, name
             .drop("_pid", "_lag", "_first", "_carry"))
 
 
-def running_last(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]
-                 ) -> DataFrame:
+def running_last(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
+                 before: Mapping[str, str] | None = None) -> DataFrame:
     """Replace each of ``cols`` by the key's latest non-NULL value up to and
     including the row (NULL before the first), without a window over whole
     keys: as in :func:`running_total`, values are filled within each
     (partition, key) of a range-partitioned sort, and a row still NULL takes
-    the last non-NULL value of the same key from earlier partitions."""
+    the last non-NULL value of the same key from earlier partitions. ``before``
+    names further columns: for a column of ``cols``, its latest non-NULL value
+    in the rows before this one."""
+    before = before or {}
     work_root(df.sparkSession)
     tagged = (df.orderBy(key, *order).withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     w = (Window.partitionBy("_pid", key).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols
-                            else F.col(c) for c in tagged.columns])
+                            else F.col(c) for c in tagged.columns],
+                          *[F.last(c, ignorenulls=True).over(w.rowsBetween(
+                              Window.unboundedPreceding, -1)).alias(n)
+                            for c, n in before.items()])
     position = F.struct(*order)
     tails = tagged.groupBy("_pid", key).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(f"_t_{c}")
@@ -134,4 +140,6 @@ def running_last(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[s
                                         .alias(f"_c_{c}") for c in cols])
     return (local.join(carry, ["_pid", key])
             .select(*[F.coalesce(F.col(c), F.col(f"_c_{c}")).alias(c) if c in cols
-                      else F.col(c) for c in df.columns]))
+                      else F.col(c) for c in df.columns],
+                    *[F.coalesce(F.col(n), F.col(f"_c_{c}")).alias(n)
+                      for c, n in before.items()]))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import ntz
 from ledgerline.operators.calendar import DATE_DIMENSION_COLUMNS, date_dimension
 from ledgerline.operators.current import current_orders
 from ledgerline.operators.ordered import date_islands, forward_fill, leader_per_group
@@ -48,10 +49,18 @@ def daily_buyer_leaderboard(spark: SparkSession, base_dir: str,
                             end: dt.date = dt.date(1998, 3, 15)) -> DataFrame:
     """Per day of [start, end]: distinct buyers and the buyer with most orders.
 
-    Current orders are chosen before the date filter, since a revision may
-    move an order's date. Days whose leader is not a known buyer drop out.
+    A revision may move an order's date, so current orders are chosen before the
+    date filter, but only among orders with some revision in the period. Days
+    whose leader is not a known buyer drop out.
     """
-    orders = (current_orders(read_table(spark, base_dir, "order_headers"))
+    headers = read_table(spark, base_dir, "order_headers")
+    seen = headers.where(
+        (F.col("order_date") >= ntz(dt.datetime.combine(start, dt.time())))
+        & (F.col("order_date") < ntz(dt.datetime.combine(end, dt.time())
+                                            + dt.timedelta(days=1)))
+    ).select(F.col("sales_order_id").alias("seen_id"))
+    orders = (current_orders(headers.join(seen, F.col("sales_order_id").eqNullSafe(
+        F.col("seen_id")), "left_semi"))
               .withColumn("order_day", F.to_date("order_date"))
               .where(F.col("order_day").between(F.lit(start), F.lit(end))))
     per_buyer = orders.groupBy("order_day", "customer_id").agg(F.count("*").alias("n"))

@@ -94,8 +94,8 @@ def cascade_delete_orders(spark: SparkSession, base_dir: str, status: int = 6,
     out_dir = out_dir or new_run_dir(spark, "cascade_delete_orders")
     headers = read_table(spark, base_dir, "order_headers")
     lines = read_table(spark, base_dir, "order_lines")
-    doomed = (current_orders(headers).where(F.col("status") == status)
-              .select("sales_order_id"))
+    doomed = write_snapshot(current_orders(headers).where(F.col("status") == status)
+                            .select("sales_order_id"), f"{out_dir}/deleted_ids")
     summary, headers_left, lines_left = ops.cascade_delete(headers, lines, doomed)
     write_snapshot(headers_left, f"{out_dir}/order_headers")
     write_snapshot(lines_left, f"{out_dir}/order_lines")

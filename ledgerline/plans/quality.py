@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import (column_rule_report, foreign_key_report,
-                                              key_groups, orphans, summarize_key_groups)
+                                              offending_keys, primary_key_report,
+                                              reference_counts)
 from ledgerline.operators.ingest import latest_unambiguous, split_known
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_table, write_snapshot
@@ -23,16 +24,14 @@ def check_primary_keys(spark: SparkSession, base_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Per table with a declared key: NULL-key rows, repeated keys, surplus rows."""
     out_dir = out_dir or new_run_dir(spark, "check_primary_keys")
-    reports = []
-    for table, keys in PRIMARY_KEYS.items():
-        groups = write_snapshot(key_groups(read_table(spark, base_dir, table).select(*keys), keys),
-                                f"{out_dir}/key_groups/{table}")
-        bad = groups.where(F.col("null_key") | (F.col("rows") > 1)).select(
-            F.to_json(F.struct(*keys)).alias("key_value"), "rows", "null_key")
-        write_snapshot(bad, f"{out_dir}/offending/{table}")
-        reports.append(summarize_key_groups(groups, table))
-    report = reduce(DataFrame.unionByName, reports)
-    return write_snapshot(report.coalesce(1), f"{out_dir}/report")
+    tables = {t: read_table(spark, base_dir, t) for t in PRIMARY_KEYS}
+    bad = reduce(DataFrame.union, [offending_keys(df, PRIMARY_KEYS[t], t)
+                                   for t, df in tables.items()])
+    bad = write_snapshot(bad, f"{out_dir}/offending", ["table_name"])
+    counts = reduce(DataFrame.union, [
+        df.agg(F.lit(t).alias("table_name"), F.count("*").alias("row_count"))
+        for t, df in tables.items()])
+    return primary_key_report(counts, bad)
 
 
 CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
@@ -48,14 +47,19 @@ def check_foreign_keys(spark: SparkSession, base_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Per declared reference: non-NULL references, orphan rows and values."""
     out_dir = out_dir or new_run_dir(spark, "check_foreign_keys")
-    reports = []
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        c = read_table(spark, base_dir, child)
-        p = read_table(spark, base_dir, parent)
-        write_snapshot(orphans(c, col, p, parent_col), f"{out_dir}/orphans/{child}.{col}")
-        reports.append(foreign_key_report(c, col, p, parent_col, child, parent))
-    report = reduce(DataFrame.unionByName, reports)
-    return write_snapshot(report.coalesce(1), f"{out_dir}/report")
+    tables = {t: read_table(spark, base_dir, t) for c, _, p, _ in FOREIGN_KEYS for t in (c, p)}
+    names = [(f"{c}.{cc}", f"{p}.{pc}") for c, cc, p, pc in FOREIGN_KEYS]
+    counts = write_snapshot(reduce(DataFrame.union, [
+        reference_counts(tables[c], cc, tables[p], pc).select(
+            F.lit(child).alias("child"), F.lit(parent).alias("parent"), "orphan_value", "rows")
+        for (c, cc, p, pc), (child, parent) in zip(FOREIGN_KEYS, names)]), f"{out_dir}/counts")
+    for (c, cc, _, _), (child, parent) in zip(FOREIGN_KEYS, names):
+        missing = counts.where((F.col("child") == child) & (F.col("parent") == parent)
+                               & F.col("orphan_value").isNotNull())
+        rows = tables[c].join(missing, F.col(cc).cast("string") == F.col("orphan_value"),
+                              "left_semi")
+        write_snapshot(rows, f"{out_dir}/orphans/{child}")
+    return foreign_key_report(spark.createDataFrame(names, "child string, parent string"), counts)
 
 
 CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(

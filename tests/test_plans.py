@@ -42,6 +42,11 @@ def test_current_orders_scan_skips_comment(spark, sf_dir, job):
     assert schemas and all("comment" not in line for line in schemas)
 
 
+def test_leaderboard_period_reaches_scan(spark, sf_dir):
+    text = plan_text(analytics.daily_buyer_leaderboard(spark, sf_dir))
+    assert "GreaterThanOrEqual(order_date,1998-03-01" in text
+
+
 def test_range_filter_reaches_scan(spark, sf_dir):
     text = plan_text(catalog.low_stock_products(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(units_in_stock), IsNotNull(units_on_order)" in text

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.operators.constraints import column_rule_report, primary_key_report
+from ledgerline.operators.constraints import (column_rule_report, offending_keys,
+                                              primary_key_report)
 from ledgerline.plans import quality
 from tests.conftest import compare, duck_for
 
@@ -27,7 +28,8 @@ def test_job_matches_sql(spark, sf_dir, odd_dir, name, job, sql, where):
 def test_primary_key_counts(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "x")],
                                "k long, v string")
-    row = primary_key_report(df, ["k"], "t").collect()[0]
+    counts = spark.createDataFrame([("t", df.count())], "table_name string, row_count long")
+    row = primary_key_report(counts, offending_keys(df, ["k"], "t")).collect()[0]
     assert (row.row_count, row.null_key_rows, row.duplicate_keys, row.surplus_rows) == (5, 1, 1, 2)
 
 

@@ -60,7 +60,11 @@ def test_stock_admission_matches_python_fold(spark):
 
 def test_running_last_splits_hot_key(spark):
     df = _hot(spark).withColumn("v", F.when(F.col("t") % 5 == 0, F.col("v")))
-    got = running_last(df, "k", ["t"], ["v"])
-    want = df.withColumn("v", F.last("v", ignorenulls=True).over(
-        Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)))
+    got = running_last(df, "k", ["t"], ["v"], before={"v": "earlier"})
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select(*[F.last("v", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)).alias("v") if c == "v" else c
+                       for c in df.columns],
+                     F.last("v", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
     assert sorted(got.collect()) == sorted(want.collect())
