@@ -4,11 +4,11 @@ The stream keeps each order's current version in the state store with a
 plain streaming aggregate: the max of (revision, load time, tie columns,
 day, amount) per order, which is the version the batch reports choose. In
 update mode each micro-batch yields the orders whose version may have
-changed; ``foreachBatch`` looks up what was counted for them before (a log
-of emitted versions, one partition per batch), retracts it, adds the new
+changed; ``foreachBatch`` looks up what was counted for them before (a table
+in hash buckets, see ``ledgerline.streaming.buckets``), retracts it, adds the new
 version, and folds the deltas into the small daily table. Late rows are
 never dropped (there is no watermark): they win or lose against the stored
-version. A replayed batch reads only earlier batches' rows and appends the
+version. A replayed batch starts from what earlier batches left and adds the
 same rows again, which distinct reads absorb; the checkpoint restores state
 and progress.
 """
@@ -17,22 +17,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.current import ORDER_TIEBREAK
 from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_stream
 from ledgerline.sources.snapshots import append_partition
-from ledgerline.streaming.upserts import BATCH, stream_source
+from ledgerline.streaming.buckets import BATCH, create_buckets, read_buckets, upsert_batch
+from ledgerline.streaming.upserts import stream_source
 
-COUNTED_SCHEMA = f"sales_order_id long, order_day date, sub_total decimal(19,4), {BATCH} long"
+COUNTED_SCHEMA = (StructType().add("sales_order_id", "long").add("order_day", "date")
+                  .add("sub_total", "decimal(19,4)"))
 DAILY_SCHEMA = f"order_day date, order_count long, total_sales decimal(38,4), {BATCH} long"
 
 
-def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows written by earlier batches only, so a replay sees what it saw;
-    distinct, since a replayed batch may have appended its rows twice."""
-    return spark.read.schema(schema).parquet(path).where(F.col(BATCH) < batch_id).distinct()
+def _daily_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The totals that the newest batch (``before`` a given one) left; distinct,
+    since a replayed batch may have written its rows twice."""
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(path)
+    if before is not None:
+        stored = stored.where(F.col(BATCH) < before)
+    last = stored.agg(F.max(BATCH)).first()[0]
+    return stored.where(F.col(BATCH) == F.lit(last)).drop(BATCH).distinct()
+
+
+def _replace_counted(new: DataFrame, stored: DataFrame) -> DataFrame:
+    return new.unionByName(stored.join(new, "sales_order_id", "left_anti"))
 
 
 def _fold_changes(target: str):
@@ -42,27 +53,22 @@ def _fold_changes(target: str):
         spark = changed.sparkSession
         now = changed.select("sales_order_id", F.col("v.order_day").alias("order_day"),
                              F.col("v.sub_total").alias("sub_total")).persist()
-        counted = _latest_before(spark, counted_path, COUNTED_SCHEMA, batch_id)
+        counted = read_buckets(spark, counted_path, COUNTED_SCHEMA, before=batch_id)
         before = (counted.join(now.select("sales_order_id"), "sales_order_id", "left_semi")
-                  .groupBy("sales_order_id")
-                  .agg(F.max_by(F.struct("order_day", "sub_total"), F.col(BATCH)).alias("o"))
-                  .select(F.col("o.order_day").alias("order_day"),
-                          F.lit(-1).alias("n"), (-F.col("o.sub_total")).alias("amount")))
+                  .select("order_day", F.lit(-1).alias("n"), (-F.col("sub_total")).alias("amount")))
         deltas = now.select("order_day", F.lit(1).alias("n"),
                             F.col("sub_total").alias("amount")).unionByName(before)
         change = deltas.groupBy("order_day").agg(F.sum("n").alias("_dn"),
                                                  F.sum("amount").alias("_da"))
-        daily = _latest_before(spark, daily_path, DAILY_SCHEMA, batch_id)
-        last = daily.agg(F.max(BATCH)).scalar()
-        previous = daily.where(F.col(BATCH) == last).drop(BATCH)
-        merged = (previous.join(change, "order_day", "full")
+        merged = (_daily_table(spark, daily_path, batch_id).join(change, "order_day", "full")
                   .select("order_day",
                           (F.coalesce("order_count", F.lit(0)) + F.coalesce("_dn", F.lit(0)))
                           .cast("long").alias("order_count"),
                           (F.coalesce("total_sales", F.lit(0)) + F.coalesce("_da", F.lit(0)))
                           .cast("decimal(38,4)").alias("total_sales"))
                   .where(F.col("order_count") > 0))
-        append_partition(now.withColumn(BATCH, F.lit(batch_id)), counted_path, [BATCH])
+        upsert_batch(now, batch_id, counted_path, COUNTED_SCHEMA, "sales_order_id",
+                     _replace_counted)
         append_partition(merged.withColumn(BATCH, F.lit(batch_id)), daily_path, [BATCH])
         now.unpersist()
 
@@ -75,9 +81,9 @@ def stream_daily_order_totals(spark: SparkSession, base_dir: str, target: str |
     returns the daily table after all available input."""
     target = target or new_run_dir(spark, "daily_order_totals")
     # Create both tables empty on the first run only ("ignore" keeps existing ones).
-    for path, schema in ((f"{target}/counted", COUNTED_SCHEMA), (f"{target}/daily", DAILY_SCHEMA)):
-        (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BATCH)
-         .parquet(path))
+    create_buckets(spark, f"{target}/counted", COUNTED_SCHEMA)
+    (spark.createDataFrame([], DAILY_SCHEMA).write.mode("ignore").partitionBy(BATCH)
+     .parquet(f"{target}/daily"))
     headers = read_stream(spark, stream_source(base_dir, "order_headers"), "order_headers",
                           max_files_per_trigger)
     version = F.struct("revision_number", "loaded_at", *ORDER_TIEBREAK,
@@ -88,9 +94,7 @@ def stream_daily_order_totals(spark: SparkSession, base_dir: str, target: str |
              .option("checkpointLocation", f"{target}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{target}/daily").distinct()
-    last = daily.agg(F.max(BATCH)).scalar()
-    return daily.where(F.col(BATCH) == last).drop(BATCH)
+    return _daily_table(spark, f"{target}/daily")
 
 
 STREAM_DAILY_ORDER_TOTALS_SQL = with_current("""

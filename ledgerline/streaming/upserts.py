@@ -1,12 +1,8 @@
 """Keep tables current from streams, safe across restarts.
 
-Upserts are log-structured: every micro-batch's distinct rows are appended
-to the table's log under their batch id, and the log is read as a set of
-distinct rows, so a batch replayed after a failure adds only identical rows
-and is never applied twice; progress is tracked by the stream's checkpoint.
-Reading the table resolves each key to its winning row (merge on read), so a
-late or out-of-order row can never overwrite a newer one, and no batch has
-to rewrite the whole table.
+Every micro-batch is merged into the stored table, bucket by bucket (see
+``ledgerline.streaming.buckets``). Which row of a key wins depends only on the
+rows, not on their order of arrival, so late rows never overwrite newer ones.
 """
 
 from __future__ import annotations
@@ -15,16 +11,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerline.operators.current import current_lines
 from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_stream, table_path
 from ledgerline.sources.schemas import SCHEMAS
-from ledgerline.sources.snapshots import append_partition, write_snapshot
-
-BATCH = "batch_id"
+from ledgerline.sources.snapshots import write_snapshot
+from ledgerline.streaming.buckets import create_buckets, read_buckets, upsert_batch
 
 
 def stream_source(base_dir: str, name: str) -> str:
@@ -32,22 +27,18 @@ def stream_source(base_dir: str, name: str) -> str:
     return f"{table_path(base_dir, name)}*"
 
 
-def append_batches(stream: DataFrame, log_dir: str, checkpoint: str,
-                   prepare: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> None:
-    """Run ``stream`` to the end of its input, writing each micro-batch's
-    prepared rows to ``log_dir`` under its batch id (replay-safe)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_partition(prepare(batch).withColumn(BATCH, F.lit(batch_id)), log_dir, [BATCH])
-
-    query = (stream.writeStream.foreachBatch(write)
-             .option("checkpointLocation", checkpoint)
+def upsert_stream(stream: DataFrame, target: str, schema: StructType, key: str,
+                  merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``stream`` to the end of its input into the table at
+    ``target``/table; returns that table."""
+    spark, path = stream.sparkSession, f"{target}/table"
+    create_buckets(spark, path, schema)
+    query = (stream.writeStream
+             .foreachBatch(lambda batch, i: upsert_batch(batch, i, path, schema, key, merge))
+             .option("checkpointLocation", f"{target}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def read_log(spark: SparkSession, log_dir: str, name: str) -> DataFrame:
-    schema = StructType([*SCHEMAS[name].fields, StructField(BATCH, LongType())])
-    return spark.read.schema(schema).parquet(log_dir).drop(BATCH).distinct()
+    return read_buckets(spark, path, schema)
 
 
 # ------------------------------------------------------------------ customers
@@ -55,22 +46,23 @@ def read_log(spark: SparkSession, log_dir: str, name: str) -> DataFrame:
 CUSTOMER_ATTRS = ["customer_name", "address", "city", "state", "phone_number", "email"]
 
 
-def resolve_customers(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(table, quarantine) from all distinct customer rows seen so far.
+#: All distinct rows of a customer stay: a late row can turn the newest date into a
+#: conflict, and then the one before it counts. There is about one row per monthly load.
+CUSTOMER_STATE = StructType([*SCHEMAS["customer_loads"].fields,
+                             StructField("conflicting", BooleanType()),
+                             StructField("is_current", BooleanType())])
+
 
-    A (key, load date) with different rows is quarantined; each key takes
-    its latest load date that has exactly one row. The per-date count is a
-    window over one key's rows of one load date, and the latest date is a
-    partial aggregate, so neither holds a whole key in one task.
-    """
-    counted = rows.withColumn("_n", F.count("*").over(Window.partitionBy("customer_id",
-                                                                          "load_date")))
-    valid = counted.where(F.col("_n") == 1)
-    latest = valid.groupBy("customer_id").agg(
-        F.max_by(F.struct(*CUSTOMER_ATTRS, "load_date"), F.col("load_date")).alias("_v"))
-    table = latest.select("customer_id", *[f"_v.{c}" for c in CUSTOMER_ATTRS],
-                          F.col("_v.load_date").alias("last_load_date"))
-    return table, counted.where(F.col("_n") > 1).drop("_n")
+def merge_customers(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark each customer's row of the latest load date that has one row as
+    current, and the rows of dates with several different rows as conflicting."""
+    rows = new.unionByName(stored.select(new.columns)).distinct()
+    same_date = Window.partitionBy("customer_id", "load_date")
+    newest_first = Window.partitionBy("customer_id").orderBy(
+        "conflicting", F.col("load_date").desc_nulls_last())
+    return (rows.withColumn("conflicting", F.count("*").over(same_date) > 1)
+            .withColumn("is_current", ~F.col("conflicting")
+                        & (F.row_number().over(newest_first) == 1)))
 
 
 def stream_customer_upsert(spark: SparkSession, base_dir: str, target: str | None = None,
@@ -80,10 +72,11 @@ def stream_customer_upsert(spark: SparkSession, base_dir: str, target: str | Non
     target = target or new_run_dir(spark, "customer_stream")
     stream = read_stream(spark, stream_source(base_dir, "customer_loads"), "customer_loads",
                          max_files_per_trigger)
-    append_batches(stream, f"{target}/log", f"{target}/checkpoint")
-    table, quarantine = resolve_customers(read_log(spark, f"{target}/log", "customer_loads"))
-    write_snapshot(quarantine, new_run_dir(spark, "customer_stream_quarantine"))
-    return table
+    rows = upsert_stream(stream, target, CUSTOMER_STATE, "customer_id", merge_customers)
+    write_snapshot(rows.where("conflicting").drop("conflicting", "is_current"),
+                   new_run_dir(spark, "customer_stream_quarantine"))
+    return rows.where("is_current").select(
+        "customer_id", *CUSTOMER_ATTRS, F.col("load_date").alias("last_load_date"))
 
 
 STREAM_CUSTOMER_UPSERT_SQL = f"""
@@ -101,8 +94,8 @@ def stream_order_lines_upsert(spark: SparkSession, base_dir: str, target: str |
     target = target or new_run_dir(spark, "order_lines_stream")
     stream = read_stream(spark, stream_source(base_dir, "order_lines"), "order_lines",
                          max_files_per_trigger)
-    append_batches(stream, f"{target}/log", f"{target}/checkpoint")
-    return current_lines(read_log(spark, f"{target}/log", "order_lines"))
+    return upsert_stream(stream, target, SCHEMAS["order_lines"], "sales_order_detail_id",
+                         lambda new, stored: current_lines(new.unionByName(stored)))
 
 
 STREAM_ORDER_LINES_UPSERT_SQL = with_current("SELECT * FROM current_lines", orders=False,

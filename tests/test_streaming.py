@@ -6,8 +6,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from ledgerline.streaming import daily_totals, upserts
+from ledgerline.streaming.buckets import create_buckets, read_buckets, upsert_batch
 from tests.conftest import compare, duck_for
 
 JOBS = [
@@ -52,3 +54,21 @@ def test_restart_with_more_input_gives_same_table(spark, odd_dir, tmp_path, tabl
         os.link(f, live / os.path.basename(f))
     final = job(spark, str(tmp_path / "live"), target=target, max_files_per_trigger=1)
     compare(final, duck_for(odd_dir), sql)
+
+
+def test_replayed_batch_and_untouched_buckets(spark, tmp_path):
+    schema = StructType.fromDDL("k long, v string")
+    path = str(tmp_path / "table")
+    create_buckets(spark, path, schema)
+
+    def apply(batch_id, rows):
+        upsert_batch(spark.createDataFrame(rows, schema), batch_id, path, schema, "k",
+                     lambda new, old: new.unionByName(old.join(new, "k", "left_anti")))
+
+    apply(0, [(k, "a") for k in range(40)])
+    for _ in range(2):
+        apply(1, [(3, "b"), (99, "b")])
+    want = {k: "a" for k in range(40)} | {3: "b", 99: "b"}
+    assert sorted(map(tuple, read_buckets(spark, path, schema).collect())) == sorted(want.items())
+    assert len(os.listdir(f"{path}/batch_id=1")) <= 2
+    assert read_buckets(spark, path, schema, before=1).where("v = 'b'").isEmpty()
