@@ -19,7 +19,10 @@ WINDOWS_AT_ONCE = 128
 
 
 class SubwordClasses:
-    """Classes of subword ids by frequency, with each id's log10 share of its class."""
+    """Classes of subword ids by their order of frequency.
+
+    A sample's counts are enough for the order; ``weigh`` takes those of the corpus.
+    """
 
     def __init__(self, counts: np.ndarray):
         rank = np.empty(len(counts), np.int64)
@@ -27,6 +30,9 @@ class SubwordClasses:
         bands = np.log2(np.maximum(rank, OWN_CLASSES) / OWN_CLASSES).astype(np.int64)
         self.of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + bands)
         self.count = int(self.of.max()) + 1
+
+    def weigh(self, counts: np.ndarray) -> None:
+        """Set each id's log10 share of its class."""
         seen = counts + 1.0
         self.share = np.log10(seen / np.bincount(self.of, seen)[self.of])
 
@@ -43,7 +49,9 @@ def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class AttentionModel:
     """Trained on sequences of classes; scores sequences of any length."""
 
-    def __init__(self, classes: int, seed: int = 0):
+    def __init__(self, pairs: np.ndarray, seed: int = 0):
+        """``pairs`` counts how often each class follows each other, or the start (last row)."""
+        classes = pairs.shape[1]
         draw = np.random.default_rng(seed)
         self.start = classes  # stands before the first token
         shapes = {"token": (classes + 1, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH),
@@ -51,7 +59,8 @@ class AttentionModel:
         self.weights = {name: (draw.standard_normal(shape) * 0.15).astype(np.float32)
                         for name, shape in shapes.items()}
         #: Log frequency of each class after each other; attention corrects it by context.
-        self.after = np.zeros((classes + 1, classes), np.float32)
+        pairs = pairs + 0.5 * (pairs.sum(axis=0) + 1) / (pairs.sum() + classes) * classes
+        self.after = np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32)
         self.mask = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
 
     def _attend(self, inputs: np.ndarray) -> tuple:
@@ -73,10 +82,6 @@ class AttentionModel:
         which, first, _ = _windows(lengths)
         stream = np.concatenate([np.r_[self.start, s] for s in sequences])
         begin = np.cumsum(lengths + 1) - lengths - 1
-        pairs = np.zeros(self.after.shape, np.float32)
-        np.add.at(pairs, (stream[:-1], stream[1:] % self.start), stream[1:] != self.start)
-        pairs += 0.5 * (pairs.sum(axis=0) + 1) / (pairs.sum() + self.start) * self.start
-        self.after = np.log(pairs / pairs.sum(axis=1, keepdims=True))
         draw = np.random.default_rng(seed)
         moments = {n: [np.zeros_like(v), np.zeros_like(v)] for n, v in self.weights.items()}
         for step in range(1, steps + 1):
