@@ -1,13 +1,15 @@
-"""A small causal self-attention model of subword classes, in numpy.
+"""A small causal self-attention model of subwords, in numpy.
 
-One attention layer over class and position vectors predicts the next class, on top
-of how often classes follow each other.
-Frequent subwords are classes of their own; rarer ones share a class with others of
-like frequency and are told apart by their corpus counts.
+One attention layer over subword and position vectors predicts the next subword in two
+steps: its class, on top of how often classes follow each other, then the subword within
+the class, on top of how often it occurs. Frequent subwords are classes of their own.
+Every subword has its own input vector and its own output probability.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 CONTEXT = 32
@@ -15,7 +17,11 @@ CONTEXT = 32
 OVERLAP = 8
 WIDTH = 16
 OWN_CLASSES = 120
+LARGEST_CLASS = 1024
+#: First step for the vectors of single subwords, for each time that one occurs.
+OWN_RATE = 0.1
 WINDOWS_AT_ONCE = 128
+ROWS_AT_ONCE = 4096
 
 
 class SubwordClasses:
@@ -25,16 +31,23 @@ class SubwordClasses:
     """
 
     def __init__(self, counts: np.ndarray):
-        rank = np.empty(len(counts), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        bands = np.log2(np.maximum(rank, OWN_CLASSES) / OWN_CLASSES).astype(np.int64)
-        self.of = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + bands)
-        self.count = int(self.of.max()) + 1
+        self.order = np.argsort(-counts, kind="stable")
+        self.rank = np.empty(len(counts), np.int64)
+        self.rank[self.order] = np.arange(len(counts))
+        borders = [*range(min(OWN_CLASSES, len(counts)) + 1)]
+        while borders[-1] < len(counts):
+            borders.append(min(len(counts), borders[-1] + min(LARGEST_CLASS, borders[-1] // 4)))
+        self.borders = np.array(borders)
+        self.count = len(borders) - 1
+        #: Class of each rank; the rank after the last is the start of a text.
+        self.of_rank = np.repeat(np.arange(self.count + 1), np.r_[np.diff(borders), 1])
+        self.of = self.of_rank[self.rank]
 
     def weigh(self, counts: np.ndarray) -> None:
-        """Set each id's log10 share of its class."""
-        seen = counts + 1.0
-        self.share = np.log10(seen / np.bincount(self.of, seen)[self.of])
+        """Set the log share that each rank has of its class."""
+        seen = counts[self.order] + 1.0
+        of = self.of_rank[:-1]
+        self.share = np.log(seen / np.bincount(of, seen)[of]).astype(np.float32)
 
 
 def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,14 +59,24 @@ def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return which, turn * step, np.where(turn > 0, OVERLAP, 0)
 
 
+def _move(vectors: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    """Step against the slopes; a row's steps become shorter as its slopes add up."""
+    vectors[rows, -1] += (slopes * slopes).sum(axis=1)
+    vectors[rows, :-1] -= np.float32(OWN_RATE) * slopes / np.sqrt(1 + vectors[rows, -1:])
+
+
 class AttentionModel:
-    """Trained on sequences of classes; scores sequences of any length."""
+    """Trained on sequences of subword ids; scores sequences of any length."""
 
-    def __init__(self, pairs: np.ndarray, seed: int = 0):
+    def __init__(self, subwords: SubwordClasses, pairs: np.ndarray, seed: int = 0):
         """``pairs`` counts how often each class follows each other, or the start (last row)."""
-        classes = pairs.shape[1]
+        self.subwords, classes = subwords, subwords.count
         draw = np.random.default_rng(seed)
-        self.start = classes  # stands before the first token
+        self.start = len(subwords.rank)  # stands before the first token
+        #: By rank: what a subword's input vector adds to that of its class, and its output.
+        #: A last value adds up the squares of the slopes.
+        self.inputs = np.zeros((self.start + 1, WIDTH + 1), np.float32)
+        self.outputs = np.zeros((self.start, WIDTH + 1), np.float32)
         shapes = {"token": (classes + 1, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH),
                   "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, classes)}
         self.weights = {name: (draw.standard_normal(shape) * 0.15).astype(np.float32)
@@ -65,7 +88,7 @@ class AttentionModel:
 
     def _attend(self, inputs: np.ndarray) -> tuple:
         w = self.weights
-        x = w["token"][inputs] + w["place"]
+        x = w["token"][self.subwords.of_rank[inputs]] + self.inputs[inputs, :WIDTH] + w["place"]
         query, key, value = (x @ w[n] for n in ("query", "key", "value"))
         share = np.matmul(query, key.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
         np.exp(np.minimum(share, 30, out=share), out=share)
@@ -80,7 +103,7 @@ class AttentionModel:
             return
         lengths = np.array([len(s) for s in sequences])
         which, first, _ = _windows(lengths)
-        stream = np.concatenate([np.r_[self.start, s] for s in sequences])
+        stream = np.concatenate([np.r_[self.start, self.subwords.rank[s]] for s in sequences])
         begin = np.cumsum(lengths + 1) - lengths - 1
         draw = np.random.default_rng(seed)
         moments = {n: [np.zeros_like(v), np.zeros_like(v)] for n, v in self.weights.items()}
@@ -98,17 +121,48 @@ class AttentionModel:
                     mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
         self.weights = {n: v.astype(np.float32) for n, v in self.weights.items()}
 
+    def _by_class(self, ranks: np.ndarray):
+        """Positions of the ranks of each shared class, and where the class begins and ends."""
+        at = np.flatnonzero(ranks >= OWN_CLASSES)
+        of = self.subwords.of_rank[ranks[at]]
+        order = np.argsort(of, kind="stable")
+        present, first = np.unique(of[order], return_index=True)
+        for c, rows in zip(present, np.split(at[order], first[1:])):
+            for a in range(0, len(rows), ROWS_AT_ONCE):
+                yield rows[a:a + ROWS_AT_ONCE], *self.subwords.borders[c:c + 2]
+
+    def _within(self, hidden: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Log probability of each subword of a class, given the class."""
+        out = hidden @ self.outputs[low:high, :WIDTH].T + self.subwords.share[low:high]
+        out -= out.max(axis=1, keepdims=True)
+        out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
+        return out
+
+    def _learn_within(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Move the outputs of single subwords; returns the gradient of their summed log loss."""
+        slope = np.zeros_like(hidden)
+        for rows, low, high in self._by_class(targets):
+            out = np.exp(self._within(hidden[rows], low, high))
+            out[np.arange(len(rows)), targets[rows] - low] -= 1
+            slope[rows] = out @ self.outputs[low:high, :WIDTH]
+            _move(self.outputs, np.arange(low, high), out.T @ hidden[rows])
+        return slope
+
     def _slopes(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict:
-        """Gradient of the mean log loss over the real positions."""
+        """Gradient of the mean log loss over the real positions.
+
+        Vectors of single subwords, of which a batch has few, are moved here.
+        """
         w = self.weights
         x, query, key, value, share, hidden = self._attend(inputs)
-        out = hidden[real] @ w["out"] + self.after[inputs[real]]
+        of = self.subwords.of_rank
+        out = hidden[real] @ w["out"] + self.after[of[inputs[real]]]
         out = np.exp(out - out.max(axis=1, keepdims=True))
         out /= out.sum(axis=1, keepdims=True)
-        out[np.arange(len(out)), targets[real]] -= 1
+        out[np.arange(len(out)), of[targets[real]]] -= 1
         out /= len(out)
         d_hidden = np.zeros_like(hidden)
-        d_hidden[real] = out @ w["out"].T
+        d_hidden[real] = out @ w["out"].T + self._learn_within(hidden[real], targets[real]) / len(out)
         d_share = np.matmul(d_hidden, value.transpose(0, 2, 1))
         d_share = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
         d_share *= np.float32(WIDTH ** -0.5)
@@ -118,24 +172,39 @@ class AttentionModel:
         d_x = d_hidden + sum(d @ w[n].T for n, d in parts.items())
         flat = x.reshape(-1, WIDTH)
         d_token = np.zeros_like(w["token"])
-        np.add.at(d_token, inputs.ravel(), d_x.reshape(-1, WIDTH))
+        np.add.at(d_token, of[inputs.ravel()], d_x.reshape(-1, WIDTH))
+        rare = (inputs >= OWN_CLASSES) & (inputs < self.start)
+        ranks, which = np.unique(inputs[rare], return_inverse=True)
+        slopes = np.zeros((len(ranks), WIDTH), np.float32)
+        np.add.at(slopes, which, d_x[rare] * np.float32(len(out)))
+        _move(self.inputs, ranks, slopes)
         return {"out": hidden[real].T @ out, "token": d_token,
                 "place": d_x.sum(axis=0),
                 **{n: flat.T @ d.reshape(-1, WIDTH) for n, d in parts.items()}}
 
-    def log10_probabilities(self, stream: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token of sequences that stand one after another.
+    @cached_property
+    def _parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each subword and each place adds to vectors, queries, keys and values.
 
-        Windows overlap, and each token is scored once, with at least ``OVERLAP``
-        tokens before it where the sequence has them.
+        A last value of one makes each mixed row end in the sum of its shares.
         """
         w = self.weights
-        # Vectors, queries, keys and values are sums of a class's and a place's part. A
-        # last value of one makes each mixed row end in the sum of its shares.
         turn = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"] * WIDTH ** -0.5,
                                w["key"], w["value"]], axis=1).astype(np.float32)
-        token = np.pad(w["token"] @ turn, ((0, 0), (0, 1)))
-        place = np.pad(w["place"] @ turn, ((0, 0), (0, 1)), constant_values=1)
+        token = (w["token"][self.subwords.of_rank] + self.inputs[:, :WIDTH]) @ turn
+        return (np.pad(token, ((0, 0), (0, 1))),
+                np.pad(w["place"] @ turn, ((0, 0), (0, 1)), constant_values=1))
+
+    def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log10 probability of each subword of sequences that stand one after another.
+
+        Windows overlap, and each token is scored once, with at least ``OVERLAP``
+        tokens before it where the sequence has them.
+        """
+        w, of = self.weights, self.subwords.of_rank
+        token, place = self._parts
+        stream = self.subwords.rank[ids]
+        vectors = np.zeros((len(stream), WIDTH), np.float32)
         limit = np.float32(60 / np.abs(w["out"]).sum(axis=0).max())
         after, likely = self.after.ravel(), np.exp(self.after)
         classes = likely.shape[1]
@@ -164,13 +233,17 @@ class AttentionModel:
             mixed = np.matmul(share, value).reshape(-1, WIDTH + 1).take(scored, axis=0)
             hidden = mixed[:, :WIDTH] / mixed[:, WIDTH:]
             hidden += x.reshape(-1, WIDTH).take(scored, axis=0)
-            at, before = at.take(scored), seen.take(scored)
-            target = stream.take(at)
+            at, before = at.take(scored), of.take(seen.take(scored))
+            target = of.take(stream.take(at))
             out, weight = room[:, :len(at)]
+            vectors[at] = hidden
             np.matmul(np.clip(hidden, -limit, limit, out=hidden), w["out"], out=out)
             own = (out.ravel().take(np.arange(len(at)) * classes + target)
                    + after.take(before * classes + target))
             np.exp(out, out=out)
             likely.take(before, axis=0, out=weight, mode="clip")
             scores[at] = own - np.log(np.einsum("ij,ij->i", out, weight))
+        for rows, low, high in self._by_class(stream):
+            scores[rows] += self._within(vectors[rows], low, high)[
+                np.arange(len(rows)), stream[rows] - low]
         return scores / np.float32(np.log(10))
