@@ -2,7 +2,7 @@
 
 Documents go, longest first, into the sequence with the least room that still
 holds them. A sequence takes no second document of a source, nor of a cluster of
-duplicates: each open sequence carries a bitmap of what it holds, and the search
+near duplicates: each open sequence carries a bitmap of what it holds, and the search
 goes on to roomier sequences until one is compatible.
 """
 
@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import word_count
+from ledgerline.llm.minhash import similar_clusters
 
 WORDS_PER_SHARD = 2_000_000
 SEPARATOR = "\n\n"
@@ -59,13 +59,15 @@ def _bits(values: list) -> list[int]:
 
 
 def _pack_shard(capacity: int):
-    def pack(table: pa.Table) -> pa.Table:
+    def pack(table: pa.Table, clusters: pa.Table) -> pa.Table:
+        cluster_of = dict(zip(clusters["key"].to_pylist(), clusters["cluster"].to_pylist()))
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         shard = table["shard"][0].as_py()
         pieces = []  # size, document, first word, text, source, cluster
-        for doc, source, text in zip(*(table[c].to_pylist() for c in ("doc_id", "source", "text"))):
+        for doc, source, text, key in zip(*(table[c].to_pylist() for c in
+                                            ("doc_id", "source", "text", "key"))):
             words = (text or "").encode("utf-8", "surrogatepass").split()
-            cluster = blake2b(b" ".join(words).lower(), digest_size=16).digest()
+            cluster = cluster_of.get(key)
             for start in range(0, len(words), capacity):
                 part = words[start:start + capacity]
                 whole = text if len(words) <= capacity else b" ".join(part).decode(
@@ -93,8 +95,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, doc_id: str = "doc_id"
     ``doc_ids``, ``first_words`` and ``lengths`` say which words of which
     documents the sequence holds, in order. A document longer than ``capacity``
     is cut into pieces; its words are then joined by single spaces. Texts without
-    words (null too) fill no sequence. Null sources don't conflict. Texts that
-    are equal but for case and white space are duplicates.
+    words (null too) fill no sequence. Null sources don't conflict. Texts with
+    about four fifths of their five-word shingles in common are near duplicates.
 
     Documents are dealt by a hash of their id and text over shards of about two
     million words, so copies, a hot source and long documents spread evenly, and a
@@ -104,6 +106,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, doc_id: str = "doc_id"
     shards = 1 + words // WORDS_PER_SHARD
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
-    return rows.withColumn("shard", shard).groupBy("shard").applyInArrow(_pack_shard(capacity),
-                                                                        SCHEMA)
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    shard = F.pmod("key", F.lit(shards)).alias("shard")
+    clusters = similar_clusters(rows, F.col("key")).select("key", "cluster", shard).distinct()
+    return (rows.select("*", shard).groupBy("shard").cogroup(clusters.groupBy("shard"))
+            .applyInArrow(_pack_shard(capacity), SCHEMA))
