@@ -21,7 +21,7 @@ from ledgerline.llm.common import without
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select|button|object)\b"
+    r"|<(?P<raw>script|style|title|textarea|iframe)\b"
     r"[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?/][^>]*>?"
@@ -34,6 +34,10 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
              "mark q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr "
              "picture".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text is no part of the page's, if they are closed.
+SKIPPED = set("noscript template svg select button object".split())
+#: Entries of a list to choose from are never text of the page.
+CHOICES = {"option", "optgroup"}
 #: An opening tag also ends an open element of these kinds.
 SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
                 "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -58,10 +62,12 @@ SAME_PARENT = 3
 
 
 class _Element:
-    __slots__ = ("tag", "score", "article", "above")
+    __slots__ = ("tag", "score", "article", "above", "before")
 
     def __init__(self, tag: str, attributes: str, above: _Element | None):
         self.tag, self.above = tag, above
+        #: For a skipped element: what to go back to when it is closed.
+        self.before: tuple[int, list[str], int, bool] | None = None
         self.score, self.article = (above.score, above.article) if above else (0, False)
         names: set[str] = set()
         if attributes and tag not in ("html", "body"):
@@ -83,7 +89,11 @@ class _Element:
 
 
 def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
-    """A page's blocks in order: text, characters inside links, enclosing element."""
+    """A page's blocks in order: text, characters inside links, enclosing element.
+
+    A skipped element takes all its blocks away when its closing tag comes. One that ends
+    with its parent loses only the text directly in it, and choices.
+    """
     blocks = []
     here: _Element | None = None
     parts: list[str] = []
@@ -94,7 +104,7 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
         if parts:
             text = "".join(parts)
             text = " ".join((unescape(text) if "&" in text else text).split())
-            if text:
+            if text and not (here and (here.before or here.tag in CHOICES)):
                 blocks.append((text, linked, here))
             parts.clear()
         linked = 0
@@ -110,6 +120,14 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
         if not tag:
             continue
         tag = tag.lower()
+        if tag in SKIPPED and not token["end"]:
+            if tag == "svg" and token["attributes"].endswith("/"):
+                continue
+            before = (len(blocks), parts[:], linked, in_link)
+            settle()
+            here = _Element(tag, token["attributes"], here)
+            here.before = before
+            continue
         if tag in INLINE:
             if tag == "a":
                 in_link = not token["end"]
@@ -117,6 +135,15 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
         if tag == "br":
             parts.append(" ")
             continue
+        if tag in SKIPPED:
+            open_element = here
+            while open_element and open_element.tag != tag:
+                open_element = open_element.above
+            if open_element:
+                count, parts[:], linked, in_link = open_element.before
+                del blocks[count:]
+                here = open_element.above
+            continue
         settle()
         if token["end"]:
             open_element = here
