@@ -4,7 +4,8 @@ Every run of three words of a document is looked up among the runs of the licens
 texts. A match votes for a diagonal: the document position minus the license
 position. A license that stands in a document word for word puts all its votes on
 one diagonal; inserted or missing words shift later votes to diagonals
-nearby, which are merged. A span counts if it holds enough of the license's runs.
+nearby, which are merged. A span counts if its matches cover enough of the license's
+words, and no word in it names another license.
 All of it is DataFrame code; only matches are shuffled.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 #: Letters, digits and all characters beyond ASCII, after lower-casing.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RUN = 3
-#: A longer license text may differ in a fifth of its runs.
+#: Matches cover at least this share of a notice's words.
 LEAST_SHARE = 0.8
 WORDS_APART = 4
 
@@ -52,6 +53,14 @@ NOTICES = [
     ("all-rights-reserved", "all rights reserved"),
 ]
 
+#: Words that make a notice one of another license when they follow the word given.
+OTHER_LICENSES = {
+    "gpl": ("gnu", "lesser library affero".split()),
+    "apache-2": ("version", ["1"]),
+    "mpl-2": ("v", ["1"]),
+    "cc-by": ("attribution", "noncommercial non sharealike share noderivatives noderivs no".split()),
+}
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case for comparison with ASCII words.
@@ -66,15 +75,19 @@ def ascii_lower(text: Column) -> Column:
 
 def _templates(docs: DataFrame) -> DataFrame:
     """The runs of all license texts: a few hundred rows."""
-    rows = [("", 0, 0, "", False, 1)]
+    rows = [("", 0, 0, "", False, 1, False)]
     texts = [(label, text, True) for label, text in PHRASES.items()]
     texts += [(label, text, False) for label, text in NOTICES]
     for number, (label, text, phrase) in enumerate(texts, 1):
         words = re.findall(TERM, text)
         runs = [" ".join(words[i:i + RUN]) for i in range(len(words) - RUN + 1)]
-        rows += [(run, number, i, label, phrase, len(runs)) for i, run in enumerate(runs)]
+        rows += [(run, number, i, label, phrase, len(runs), False) for i, run in enumerate(runs)]
+        before, others = OTHER_LICENSES.get(label, ("", []))
+        rows += [(f"{words[i - 1]} {before} {other}", number, i - 1, label, phrase, len(runs), True)
+                 for i in range(1, len(words)) if words[i] == before for other in others]
     table = docs.sparkSession.createDataFrame(
-        rows, "known string, template int, place int, label string, phrase boolean, runs int")
+        rows, "known string, template int, place int, label string, phrase boolean, runs int, "
+        "other boolean")
     return table.withColumn("known_hash", F.xxhash64("known"))
 
 
@@ -83,7 +96,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` for
     the places of the short phrases; ``labels`` adds notices found in part;
-    ``score`` is the largest share of a license text that a document holds. Labels
+    ``score`` is the largest share of a license text's words that a document holds. Labels
     are distinct, sorted and joined by commas. A null text is empty. Repeated rows
     give repeated results.
     """
@@ -104,18 +117,22 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
                    (F.col("hash") == F.col("known_hash")) & (F.col("run") == F.col("known"))))
     license_text = ["doc_id", "version", "template", "label", "phrase", "runs"]
     votes = (found.groupBy(*license_text, (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.count("*").alias("votes"), F.collect_set("place").alias("places")))
+             .agg(F.count("*").alias("votes"), F.max("other").alias("other"),
+                  F.collect_set(F.when(~F.col("other"), F.col("place"))).alias("places")))
 
-    # Diagonals a few words apart belong to one span.
+    # Diagonals a few words apart belong to one span. Two runs in the wrong order are further apart.
     along = Window.partitionBy("doc_id", "version", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > WORDS_APART
     spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
              .withColumn("span", F.sum("apart").over(along)).groupBy(*license_text, "span")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"),
+             .agg(F.size(F.array_distinct(F.flatten(F.transform(
+                 F.flatten(F.collect_list("places")), lambda i: F.sequence(i, i + RUN - 1)))))
+                  .alias("held"), F.max("other").alias("other"),
                   F.sum("votes").alias("votes"), F.min("diagonal").alias("words"),
                   F.collect_list(F.when(F.size("places") == F.col("runs"), F.col("diagonal")))
                   .alias("starts")))
-    share = F.when(F.col("template") > 0, F.col("held") / F.col("runs")).otherwise(0.0)
+    share = F.when((F.col("template") > 0) & ~F.col("other"),
+                   F.col("held") / (F.col("runs") + RUN - 1)).otherwise(0.0)
     named = F.when(F.col("phrase") & (F.size("starts") > 0), F.col("label"))
     quoted = F.when((F.col("template") > 0) & ~F.col("phrase") & (share >= LEAST_SHARE),
                     F.col("label"))
