@@ -7,7 +7,7 @@ rows at a time, so a task's memory follows its longest text, not its batch.
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,13 @@ def byte_texts(column: pa.Array) -> Iterator[bytes | None]:
         yield from column.slice(start, ROWS_AT_ONCE).cast(pa.binary()).to_pylist()
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, for results larger than their rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def id_bucket(id_column: str, modulus: int) -> Column:
     """crc32 of an id's decimal text, modulo ``modulus``; a null id counts as empty text."""
     text = F.coalesce(F.col(id_column).cast("string"), F.lit(""))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.byte_pairs import decode_tokens, encode_texts
 from ledgerline.llm.common import id_bucket
+from ledgerline.llm.fill_in_middle import fill_in_middle, restore_texts
+from ledgerline.llm.frames import with_digests
 from ledgerline.llm.language import identify_language, language_profiles
 from ledgerline.llm.licenses import scan_licenses
 from ledgerline.llm.mixing import mix_sources
@@ -14,6 +17,7 @@ from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.pages import extract_text
 from ledgerline.llm.scoring import score_documents
 from ledgerline.llm.suffixes import remove_repeats
+from ledgerline.llm.vector_codes import compress_vectors
 from ledgerline.llm.vector_search import nearest
 from ledgerline.llm.winnowing import as_text, likeness, with_fingerprint, with_next
 from ledgerline.sources.tables import read_table
@@ -97,3 +101,27 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How probable each document is to models that six sevenths of the corpus trained."""
     return score_documents(read_table(spark, base_dir, "documents"), id_bucket("doc_id", 7) != 2)
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's subword ids and of the text decoded from them."""
+    coded = encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return decode_tokens(coded.drop("text")).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with what it loses."""
+    return compress_vectors(read_table(spark, base_dir, "embeddings")).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def middles_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document arranged for filling in its middle, and rebuilt as a check."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    checked = restore_texts(fill_in_middle(docs))
+    return with_digests(checked, {"output": "output_sha256", "restored": "restored_sha256"}).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        "output_sha256", "restored_sha256")
