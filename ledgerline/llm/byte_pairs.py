@@ -14,6 +14,7 @@ bytes are still to come, and a token moves it on and completes characters.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -30,25 +31,15 @@ from ledgerline.llm.common import byte_texts, small_batches, without
 from ledgerline.llm.scoring import PATTERN, VOCABULARY
 
 #: Pieces, states and pairs remembered by a worker; all can be worked out again.
-PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 1 << 18, 1 << 17, 1 << 19
+PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 1 << 18, 1 << 18, 1 << 18
 #: Texts are split this many characters at a time, at the next start of white space.
 CHARACTERS_AT_ONCE = 1 << 16
 TOKENS_AT_ONCE = 1 << 16
 REPLACEMENT = "�"
 
 
-class _State:
-    """Readings as ``(last token, open token's node, unwritten tokens)``, and moves by byte."""
-
-    __slots__ = ("readings", "moves")
-
-    def __init__(self, readings: tuple):
-        self.readings = readings
-        self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
-
-    def rest(self) -> tuple[int, ...]:
-        """The unwritten tokens if the piece ends here."""
-        return next(owed for _, node, owed in self.readings if node == 0)
+#: A state is its readings, each ``(last token, open token's node, unwritten tokens)``.
+START = ((None, 0, ()),)
 
 
 class Transducer:
@@ -73,7 +64,9 @@ class Transducer:
                     self.token_at.append(-1)
                     self.grows.append(False)
             self.token_at[node] = rank
-        self.states: dict[tuple, _State] = {}
+        # States have numbers; a move's key is the state's number and the byte.
+        self.numbers, self.readings = {START: 0}, [START]
+        self.moves: dict[int, tuple[tuple[int, ...], int]] = {}
         self.left_edge = cache(lambda token: self._edge(token, 0))
         self.right_edge = cache(lambda token: self._edge(token, -1))
         self.apart = lru_cache(PAIRS_KEPT)(self._apart)
@@ -88,14 +81,14 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+    def _edge(self, token: int, side: int) -> tuple[tuple[bytes, int], ...]:
         """What stands at one end of a token while it is merged, and the rank that ends it."""
         part, until = self.spellings[token], len(self.ranks)
         found = [(part, until)]
         while len(part) > 1:
             until, part = self.ranks[part], self._halves(part)[side]
             found.append((part, until))
-        return found
+        return tuple(found)
 
     def _apart(self, last: int | None, token: int) -> bool:
         """Whether merging leaves these two tokens side by side.
@@ -112,17 +105,10 @@ class Transducer:
                     return False
         return True
 
-    def _state(self, readings: tuple) -> _State:
-        if readings not in self.states:
-            if len(self.states) >= STATES_KEPT:
-                self.states.clear()
-            self.states[readings] = _State(readings)
-        return self.states[readings]
-
-    def _move(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
+    def _move(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
         """The tokens written on reading ``byte``, and the next state."""
         found = []
-        for last, node, owed in state.readings:
+        for last, node, owed in self.readings[state]:
             node = self.children.get(node << 8 | byte)
             if node is None:
                 continue
@@ -137,8 +123,16 @@ class Transducer:
             agreed += 1
         if agreed:
             found = [(last, node, owed[agreed:]) for last, node, owed in found]
-        move = state.moves[byte] = first[:agreed], self._state(tuple(found))
-        return move
+        if len(self.readings) >= STATES_KEPT:
+            self.numbers, self.readings, self.moves = {START: 0}, [START], {}
+            state = None
+        readings = tuple(found)
+        number = self.numbers.setdefault(readings, len(self.readings))
+        if number == len(self.readings):
+            self.readings.append(readings)
+        if state is not None:
+            self.moves[state << 8 | byte] = first[:agreed], number
+        return first[:agreed], number
 
     def _encode(self, piece: str) -> bytes:
         """The piece's token ids as 32-bit integers; a piece that is a token is that token."""
@@ -146,11 +140,13 @@ class Transducer:
         if data in self.ranks:
             return array("i", [self.ranks[data]]).tobytes()
         tokens = array("i")
-        state = self._state(((None, 0, ()),))
+        state = 0
         for byte in data:
-            written, state = state.moves.get(byte) or self._move(state, byte)
-            tokens.extend(written)
-        tokens.extend(state.rest())
+            written, state = self.moves.get(state << 8 | byte) or self._move(state, byte)
+            if written:
+                tokens.extend(written)
+        # The piece ends here, so the reading without an open token wins.
+        tokens.extend(next(owed for _, node, owed in self.readings[state] if node == 0))
         return tokens.tobytes()
 
 
@@ -226,6 +222,7 @@ def encode_texts(docs: DataFrame, text: str = "text", tokens: str = "tokens",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _transducer(path).encode
+        gc.disable()  # it would walk all moves again and again, and nothing here makes cycles
         for batch in small_batches(batches):
             found = [b"".join([b"".join(map(known, part)) for part in
                                pieces((data or b"").decode("utf-8", "replace"))])
@@ -234,6 +231,7 @@ def encode_texts(docs: DataFrame, text: str = "text", tokens: str = "tokens",
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], schema.names)
+        gc.enable()
 
     return docs.mapInArrow(encode, schema)
 
