@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,20 @@ def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column])
 
 
 def update_from(target: DataFrame, source: DataFrame, on: Sequence[str],
-                assignments: Mapping[str, str]) -> DataFrame:
+                assignments: Mapping[str, str], changed: str | None = None) -> DataFrame:
     """Set target columns from matching source rows (source keys are unique);
-    unmatched rows keep their values, including values the source has NULL."""
+    unmatched rows keep their values, including values the source has NULL.
+    ``changed`` names an added column that says whether a row got another value."""
     src = source.select(*on, *[F.col(s).alias(f"_src_{t}") for t, s in assignments.items()])
     src = src.withColumn("_matched", F.lit(True))
     joined = target.join(src, list(on), "left")
-    return joined.select(*[F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c))
-                           .alias(c) if c in assignments else F.col(c) for c in target.columns])
+    columns = [F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
+               if c in assignments else F.col(c) for c in target.columns]
+    if changed:
+        differs = reduce(lambda a, b: a | b,
+                         [~F.col(c).eqNullSafe(F.col(f"_src_{c}")) for c in assignments])
+        columns.append((F.col("_matched").isNotNull() & differs).alias(changed))
+    return joined.select(*columns)
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:

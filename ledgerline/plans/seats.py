@@ -41,6 +41,47 @@ def change_subject_assignments(spark: SparkSession, base_dir: str,
     return write_snapshot(history, f"{out_dir}/history")
 
 
+def subject_rosters_after_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                                  ) -> DataFrame:
+    """Each subject's enrolment after allocation and all change requests.
+
+    Allotted students start with a valid assignment, to which the requests are then
+    applied as to any history. Writes that history and the enrolled students by subject.
+    """
+    out_dir = out_dir or new_run_dir(spark, "subject_rosters")
+    subjects = read_table(spark, base_dir, "subjects")
+    allotted = allocate_seats(spark, base_dir, f"{out_dir}/allocation").where(
+        F.col("subject_id").isNotNull())
+    requests = read_table(spark, base_dir, "allotment_requests")
+    # An allotment comes before every request; no request has this number.
+    first = allotted.select(F.lit(-1).cast("long").alias("request_id"), "student_id",
+                            F.col("subject_id").alias("requested_subject_id"),
+                            F.lit("0001-01-01").cast("timestamp_ntz").alias("requested_at"))
+    history = write_snapshot(change_assignments(requests.select(first.columns).unionByName(first)),
+                             f"{out_dir}/history")
+    enrolled = history.where("is_valid").select("subject_id", "student_id")
+    write_snapshot(enrolled.orderBy("subject_id", "student_id"), f"{out_dir}/enrolled")
+
+    moves = (allotted.select("student_id", F.col("subject_id").alias("start"))
+             .join(enrolled.withColumnRenamed("subject_id", "end"), "student_id", "full"))
+    stayed = F.coalesce(F.col("start") == F.col("end"), F.lit(False)).cast("long")
+    # One row for the subject left or kept and one for the subject reached.
+    sides = F.array(*[F.struct(F.col(side).alias("subject_id"), F.lit(side == "start").alias("starts"))
+                      for side in ("start", "end")])
+    counts = (moves.select(stayed.alias("stayed"), F.explode(sides).alias("s"))
+              .groupBy("s.subject_id", "s.starts")
+              .agg(F.count("*").alias("students"), F.sum("stayed").alias("stayed")))
+    per = counts.groupBy("subject_id").agg(*[
+        F.sum(F.when(F.col("starts") == starts, value).otherwise(0)).alias(name)
+        for name, starts, value in [
+            ("allotted", True, F.col("students")), ("enrolled", False, F.col("students")),
+            ("moved_out", True, F.col("students") - F.col("stayed")),
+            ("moved_in", False, F.col("students") - F.col("stayed"))]])
+    names = ["allotted", "moved_out", "moved_in", "enrolled"]
+    return subjects.join(per, "subject_id", "left").na.fill(0, names).select(
+        "subject_id", *names, (F.col("remaining_seats") - F.col("enrolled")).alias("seats_left"))
+
+
 CHANGE_SUBJECT_ASSIGNMENTS_SQL = """
 WITH r AS (SELECT *, lag(requested_subject_id) OVER (PARTITION BY student_id
                                                      ORDER BY requested_at, request_id) AS prev

@@ -62,8 +62,6 @@ def duck(sf_dir):
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     if isinstance(v, dt.datetime):
@@ -72,15 +70,31 @@ def _norm(v):
 
 
 def _close(a, b) -> bool:
+    """Equal, to the last digit for decimals; floating-point values may round differently."""
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
-    return a == b
+    return a == b and isinstance(a, decimal.Decimal) == isinstance(b, decimal.Decimal)
 
 
 def _key(row):
     return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
 
 
+#: DuckDB's names for the types of Spark columns.
+TYPES = {"bigint": {"BIGINT", "HUGEINT"}, "int": {"INTEGER"}, "string": {"VARCHAR"}, "date": {"DATE"},
+         "double": {"DOUBLE"}, "boolean": {"BOOLEAN"}, "timestamp_ntz": {"TIMESTAMP"}}
+
+
+def assert_same_columns(df, found):
+    """Names and types agree with those of a DuckDB result."""
+    for (name, kind), (want, other, *_) in zip(df.dtypes, found.description, strict=True):
+        assert name == want
+        if kind.startswith("decimal"):
+            assert str(other).startswith("DECIMAL"), f"{name}: {kind}, {other}"
+        else:
+            assert str(other) in TYPES.get(kind, {str(other)}), f"{name}: {kind}, {other}"
+
+
 def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
     got = [tuple(_norm(v) for v in r) for r in spark_rows]
     want = [tuple(_norm(v) for v in r) for r in duck_rows]
@@ -93,4 +107,6 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
 
 
 def compare(df, con, sql, ordered: bool = False):
-    assert_same_rows(df.collect(), con.execute(sql).fetchall(), ordered)
+    found = con.execute(sql)
+    assert_same_columns(df, found)
+    assert_same_rows(df.collect(), found.fetchall(), ordered)
