@@ -55,37 +55,78 @@ BOILERPLATE_NAMES = set(
     "widget widgets alert".split())
 COMMENT_NAMES = set("comment comments commentlist disqus reactions replies reply respond".split())
 CONTENT_NAMES = set("article content entry main post story text body".split())
+#: First words of names that tell what a page has or lacks, not what an element is.
+STATES = set("no not has with without".split())
 HEADINGS = {"h1", "h2", "h3"}
+LEADING_TAGS = {"h1", *CONTENT_TAGS}
 
 NEXT_TO = 3
 SAME_PARENT = 3
 
 
 class _Element:
-    __slots__ = ("tag", "score", "article", "above", "before")
+    __slots__ = ("tag", "above", "before", "article", "bonus", "doubt", "leads", "named", "prose",
+                 "score")
 
     def __init__(self, tag: str, attributes: str, above: _Element | None):
         self.tag, self.above = tag, above
         #: For a skipped element: what to go back to when it is closed.
         self.before: tuple[int, list[str], int, bool] | None = None
-        self.score, self.article = (above.score, above.article) if above else (0, False)
-        names: set[str] = set()
-        if attributes and tag not in ("html", "body"):
-            for value in NAMES.findall(attributes):
-                names.update(w.lower() for w in NAME_WORDS.findall(value))
-            if HIDDEN.search(attributes):
-                self.score -= 80
+        self.article = above.article if above else False
+        #: What speaks for the article, and what speaks against it unless the element wraps it.
+        self.bonus = self.doubt = self.prose = self.score = 0
+        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
+        if attributes and tag not in ("html", "body") and HIDDEN.search(attributes):
+            self.bonus -= 80
+        self.named = bool(names & CONTENT_NAMES) and not names & COMMENT_NAMES
+        #: Whether the element is, or has in it, what only the article's surroundings have.
+        self.leads = tag in LEADING_TAGS and not names & COMMENT_NAMES
         if tag in CONTENT_TAGS:
-            self.score += 0 if self.article else 25
+            self.bonus += 0 if self.article else 25
             self.article = True
         elif tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES:
-            self.score -= 80
+            self.doubt += 80
         elif not self.article and (tag == "header" or "header" in names):
-            self.score -= 80
+            self.doubt += 80
         elif names & CONTENT_NAMES and not self.article:
-            self.score += 10
+            self.bonus += 10
         if names & COMMENT_NAMES:
-            self.score -= 80
+            self.doubt += 80
+
+
+def _names(attributes: str) -> set[str]:
+    """Words in class, id and role, but for names such as ``no-sidebar`` or ``has-banner``."""
+    found: set[str] = set()
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [w.lower() for w in NAME_WORDS.findall(name)]
+            if words and words[0] not in STATES:
+                found.update(words)
+    return found
+
+
+def _judge(elements: list[_Element], blocks: list[tuple[str, int, _Element | None]]) -> None:
+    """Set the elements' scores, which their blocks share.
+
+    Layouts name the element around everything after a part of it, say the sidebar. So a
+    name counts for nothing on an element with most of the page's prose, if the page's main
+    heading or article is in it too, or the page has neither.
+    """
+    total = 0
+    for text, linked, element in blocks:
+        prose = max(0, len(text) - linked)
+        total += prose
+        if element:
+            element.prose += prose
+    for element in reversed(elements):
+        if element.above:
+            element.above.prose += element.prose
+            element.above.leads |= element.leads
+    led = any(e.leads for e in elements)
+    for element in elements:
+        wraps = 2 * element.prose > total and (element.leads or element.named or not led)
+        above = element.above.score if element.above else 0
+        element.score = above + element.bonus - (0 if wraps else element.doubt)
 
 
 def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
@@ -94,7 +135,8 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
     A skipped element takes all its blocks away when its closing tag comes. One that ends
     with its parent loses only the text directly in it, and choices.
     """
-    blocks = []
+    blocks: list[tuple[str, int, _Element | None]] = []
+    elements: list[_Element] = []
     here: _Element | None = None
     parts: list[str] = []
     linked, in_link = 0, False
@@ -127,6 +169,7 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
             settle()
             here = _Element(tag, token["attributes"], here)
             here.before = before
+            elements.append(here)
             continue
         if tag in INLINE:
             if tag == "a":
@@ -157,7 +200,9 @@ def text_blocks(html: str) -> list[tuple[str, int, _Element | None]]:
                 here = here.above
             if tag not in EMPTY:
                 here = _Element(tag, token["attributes"], here)
+                elements.append(here)
     settle()
+    _judge(elements, blocks)
     return blocks
 
 
@@ -185,28 +230,39 @@ def minimum_cut(leans: list[int], edges: list[tuple[int, int, int]]) -> list[boo
         room[b][a] = room[b].get(a, 0) + weight
     left = leans[:]
     while True:
-        # Walk back from all open sinks at once; the first source met gives a path.
-        after = {i: i for i, lean in enumerate(left) if lean < 0}
-        queue, start = list(after), None
+        # Steps to the nearest open sink, walking back from all of them at once.
+        steps = {i: 0 for i, lean in enumerate(left) if lean < 0}
+        queue, reached = list(steps), False
         for node in queue:
-            if left[node] > 0:
-                start = node
-                break
+            reached = reached or left[node] > 0
             for other in room[node]:
-                if other not in after and room[other][node] > 0:
-                    after[other] = node
+                if other not in steps and room[other][node] > 0:
+                    steps[other] = steps[node] + 1
                     queue.append(other)
-        if start is None:
-            return [i not in after for i in range(len(leans))]
-        path = [start]
-        while after[path[-1]] != path[-1]:
-            path.append(after[path[-1]])
-        flow = min(left[start], -left[path[-1]], *(room[a][b] for a, b in zip(path, path[1:])))
-        left[start] -= flow
-        left[path[-1]] += flow
-        for a, b in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not reached:
+            return [i not in steps for i in range(len(leans))]
+        # Fill all shortest paths. A node gives up a way for good once it leads nowhere.
+        ways = {node: list(room[node]) for node in steps}
+        for start in queue:
+            path = [start]
+            while path and left[start] > 0:
+                node = path[-1]
+                if left[node] < 0:
+                    flow = min(left[start], -left[node], *(room[a][b] for a, b in zip(path, path[1:])))
+                    left[start] -= flow
+                    left[node] += flow
+                    for a, b in zip(path, path[1:]):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    path = [start]
+                elif not ways[node]:
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
+                elif room[node][ways[node][-1]] and steps.get(ways[node][-1]) == steps[node] - 1:
+                    path.append(ways[node][-1])
+                else:
+                    ways[node].pop()
 
 
 def main_text(html: str | None) -> str:
