@@ -96,8 +96,10 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     counts = (rows.mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    return counts.withColumn("place", place).where(F.col("place") < length).drop("n")
+    # A limit on the plain row number lets each task drop what can't be among the first.
+    row = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    return (counts.withColumn("place", row).where(F.col("place") <= length)
+            .withColumn("place", F.col("place") - 1).drop("n"))
 
 
 class _Profiles:
