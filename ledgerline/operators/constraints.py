@@ -50,6 +50,23 @@ def reference_counts(child: DataFrame, col: str, parent: DataFrame, parent_col:
             .agg(F.sum("n").alias("rows")))
 
 
+def orphan_rows(child: DataFrame, orphans: DataFrame, relations: Sequence[tuple[str, str, str]]
+                ) -> DataFrame:
+    """The child's rows that lack a parent, with the names of those parents in ``missing``.
+
+    ``orphans`` has the orphan values by ``child`` and ``parent``; ``relations`` lists the
+    column, child and parent of each reference to look at.
+    """
+    rows, lacks = child, []
+    for i, (column, name, parent) in enumerate(relations):
+        values = orphans.where((F.col("child") == name) & (F.col("parent") == parent)).select(
+            F.col("orphan_value").alias(f"_orphan{i}"))
+        rows = rows.join(values, F.col(column).cast("string") == F.col(f"_orphan{i}"), "left")
+        lacks.append(F.when(F.col(f"_orphan{i}").isNotNull(), parent))
+    return (rows.select(*child.columns, F.array_compact(F.array(*lacks)).alias("missing"))
+            .where(F.size("missing") > 0))
+
+
 def foreign_key_report(relations: DataFrame, counts: DataFrame) -> DataFrame:
     """Per relation (child, parent): non-NULL references, orphan rows and values."""
     orphan = F.col("orphan_value").isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import (column_rule_report, foreign_key_report,
-                                              offending_keys, primary_key_report,
+                                              offending_keys, orphan_rows, primary_key_report,
                                               reference_counts)
 from ledgerline.operators.ingest import latest_unambiguous, split_known
 from ledgerline.session import new_run_dir
@@ -45,7 +45,10 @@ FROM (SELECT count(*) AS n, {' OR '.join(f'{k} IS NULL' for k in ks)} AS nk
 
 def check_foreign_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
-    """Per declared reference: non-NULL references, orphan rows and values."""
+    """Per declared reference: non-NULL references, orphan rows and values.
+
+    Tables with orphan rows are read once more, to write these with the parents they lack.
+    """
     out_dir = out_dir or new_run_dir(spark, "check_foreign_keys")
     tables = {t: read_table(spark, base_dir, t) for c, _, p, _ in FOREIGN_KEYS for t in (c, p)}
     names = [(f"{c}.{cc}", f"{p}.{pc}") for c, cc, p, pc in FOREIGN_KEYS]
@@ -53,12 +56,13 @@ def check_foreign_keys(spark: SparkSession, base_dir: str, out_dir: str | None =
         reference_counts(tables[c], cc, tables[p], pc).select(
             F.lit(child).alias("child"), F.lit(parent).alias("parent"), "orphan_value", "rows")
         for (c, cc, p, pc), (child, parent) in zip(FOREIGN_KEYS, names)]), f"{out_dir}/counts")
-    for (c, cc, _, _), (child, parent) in zip(FOREIGN_KEYS, names):
-        missing = counts.where((F.col("child") == child) & (F.col("parent") == parent)
-                               & F.col("orphan_value").isNotNull())
-        rows = tables[c].join(missing, F.col(cc).cast("string") == F.col("orphan_value"),
-                              "left_semi")
-        write_snapshot(rows, f"{out_dir}/orphans/{child}")
+    orphans = counts.where(F.col("orphan_value").isNotNull())
+    broken = {tuple(r) for r in orphans.select("child", "parent").distinct().collect()}
+    for table in dict.fromkeys(c for c, *_ in FOREIGN_KEYS):
+        found = [(cc, child, parent) for (c, cc, _, _), (child, parent) in zip(FOREIGN_KEYS, names)
+                 if c == table and (child, parent) in broken]
+        if found:
+            write_snapshot(orphan_rows(tables[table], orphans, found), f"{out_dir}/orphans/{table}")
     return foreign_key_report(spark.createDataFrame(names, "child string, parent string"), counts)
 
 

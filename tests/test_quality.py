@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import (column_rule_report, offending_keys,
                                               primary_key_report)
@@ -39,3 +40,14 @@ def test_column_rules_count_characters_not_bytes(spark):
     got = {r.column_name: (r.null_rows, r.too_long_rows)
            for r in column_rule_report(df, [], {"s": 2}).collect()}
     assert got == {"s": (1, 1)}
+
+
+def test_orphan_rows_name_the_parents_they_lack(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "references")
+    report = {(r.child, r.parent): r.orphan_rows
+              for r in quality.check_foreign_keys(spark, odd_dir, out).collect()}
+    lines = spark.read.parquet(f"{out}/orphans/order_lines")
+    for column, parent in [("sales_order_id", "order_headers.sales_order_id"),
+                           ("product_id", "products.product_id")]:
+        found = lines.where(F.array_contains("missing", parent)).count()
+        assert found == report[f"order_lines.{column}", parent] > 0
