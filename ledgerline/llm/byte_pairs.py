@@ -31,7 +31,7 @@ from ledgerline.llm.common import byte_texts, small_batches, without
 from ledgerline.llm.scoring import PATTERN, VOCABULARY
 
 #: Pieces, states and pairs remembered by a worker; all can be worked out again.
-PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 1 << 18, 1 << 18, 1 << 18
+PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 1 << 18, 3 << 15, 1 << 17
 #: Texts are split this many characters at a time, at the next start of white space.
 CHARACTERS_AT_ONCE = 1 << 16
 TOKENS_AT_ONCE = 1 << 16
