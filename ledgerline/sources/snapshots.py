@@ -18,12 +18,3 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def append_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Add rows under their partition values without removing anything.
-
-    Used for logs whose readers take distinct rows: a batch written twice
-    (a replay after a failure) adds identical rows and changes no result.
-    """
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -31,36 +31,43 @@ class StoredTable:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         create_table(spark, f"{self.path}/log", LOG)
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+    def _log(self, until: int | None = None) -> DataFrame:
+        log = self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+        return log if until is None else log.where(F.col("version") <= until)
 
     def version(self) -> int:
         """How many changes the table has seen."""
         return self._log().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows, or those of some parts."""
+    def folders(self, parts: Collection[str] | None = None, until: int | None = None) -> list[str]:
+        """The folders that hold the table's rows, or those of some parts, after version ``until``."""
         replaced = F.max(F.when(F.col("replaces"), F.col("version"))).over(Window.partitionBy("part"))
-        rows = (self._log().withColumn("since", replaced)
+        rows = (self._log(until).withColumn("since", replaced)
                 .where((F.col("version") >= F.coalesce("since", F.lit(0))) & F.col("folder").isNotNull()))
         if parts is not None:
             rows = rows.where(F.col("part").isin(list(parts)))
         return [f"{self.path}/{r['folder']}" for r in rows.orderBy("version", "part").collect()]
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        folders = self.folders(parts)
+    def read(self, parts: Collection[str] | None = None, until: int | None = None) -> DataFrame:
+        """The table's rows, or those of some parts, now or as version ``until`` left them."""
+        folders = self.folders(parts, until)
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, rows: DataFrame, part: Column, added: Collection[str] = (),
-              emptied: Collection[str] = ()) -> None:
+              emptied: Collection[str] = (), version: int | None = None) -> None:
         """Replace the parts in which ``rows`` lie, as one change.
 
         Parts named in ``added`` keep their rows and get more; those in ``emptied`` lose
         all rows unless ``rows`` has new ones. Part names are short plain words or dates.
+        Callers who number their changes pass ``version``, higher each time; a change that
+        the table has seen already is left out.
         """
-        version = self.version() + 1
+        seen = self.version()
+        if version is not None and version <= seen:
+            return
+        version = version or seen + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.names, part.alias(PART)).write.partitionBy(PART).parquet(
             f"{self.path}/{folder}")

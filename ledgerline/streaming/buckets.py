@@ -1,12 +1,12 @@
 """Tables that micro-batches keep current, split by key into hash buckets.
 
-A batch writes a new version of each bucket that it touches and leaves the
-others alone; the table is the newest version of every bucket. Files are only
-added, so readers are never disturbed, and a batch replayed after a failure
-starts from the same earlier versions and adds the same rows again, which
-distinct reads absorb. Old versions can be expired when no reader needs them.
-The number of buckets is fixed for the life of a table: one bucket should fit
-one task.
+A batch reads and rewrites only the buckets that hold its keys; the table's log
+(see ``ledgerline.sources.stored``) names the folder of each bucket's rows, so neither
+old versions nor other buckets are listed or scanned. A batch is one change of the
+table, numbered like the batch: replayed after a failure, it is applied once.
+
+The number of buckets is chosen when the table is created and stored with it. One
+bucket should fit one task.
 """
 
 from __future__ import annotations
@@ -15,56 +15,45 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from ledgerline.sources.snapshots import append_partition
-
-BATCH, BUCKET = "batch_id", "bucket"
-BUCKETS = 16
-
-
-def create_buckets(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create the table without rows; an existing one is kept."""
-    empty = spark.createDataFrame([], _versioned(schema))
-    empty.write.mode("ignore").partitionBy(BATCH, BUCKET).parquet(path)
-
-
-def _versioned(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH, LongType()),
-                       StructField(BUCKET, IntegerType())])
-
-
-def read_buckets(spark: SparkSession, path: str, schema: StructType,
-                 before: int | None = None, only: list[int] | None = None) -> DataFrame:
-    """The table's rows, or those it had ``before`` a batch, or ``only`` some buckets.
-
-    The newest version of each bucket comes from the folder names; the other
-    versions are pruned from the scan.
-    """
-    stored = spark.read.schema(_versioned(schema)).parquet(path)
-    if before is not None:
-        stored = stored.where(F.col(BATCH) < before)
-    if only is not None:
-        stored = stored.where(F.col(BUCKET).isin(only))
-    newest = stored.groupBy(BUCKET).agg(F.max(BATCH)).collect()
-    chosen = F.lit(False)
-    for batch_id in {row[1] for row in newest}:
-        chosen |= (F.col(BATCH) == batch_id) & F.col(BUCKET).isin(
-            [row[0] for row in newest if row[1] == batch_id])
-    return stored.where(chosen).select(schema.names).distinct()
-
-
-def upsert_batch(new: DataFrame, batch_id: int, path: str, schema: StructType, key: str,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame],
-                 buckets: int = BUCKETS) -> None:
-    """Write new versions of the buckets that hold keys of ``new``.
-
-    ``merge`` gets the new rows and the stored rows of those buckets and returns
-    all rows that the buckets hold from now on.
-    """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    touched = [row[0] for row in new.select(bucket).distinct().collect()]
-    stored = read_buckets(new.sparkSession, path, schema, before=batch_id, only=touched)
-    rows = merge(new, stored).select(schema.names).withColumn(BUCKET, bucket)
-    append_partition(rows.repartition(buckets, BUCKET).withColumn(BATCH, F.lit(batch_id)),
-                     path, [BATCH, BUCKET])
+from pyspark.sql.types import StructType
+
+from ledgerline.sources.stored import StoredTable
+
+BYTES_PER_BUCKET = 512 << 20
+LEAST_BUCKETS = 8
+
+
+def buckets_for(source: DataFrame) -> int:
+    """Buckets for a table about as large as the files behind ``source``."""
+    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(LEAST_BUCKETS, -(-int(str(size)) // BYTES_PER_BUCKET))
+
+
+class BucketTable:
+    """The table at ``path``, created empty with ``buckets`` buckets if there is none."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int):
+        self.table = StoredTable(spark, path, schema)
+        layout = f"{self.table.path}/layout"
+        spark.range(buckets, buckets + 1, numPartitions=1).write.mode("ignore").parquet(layout)
+        self.buckets = spark.read.schema("id long").parquet(layout).first()[0]
+        self.bucket = F.pmod(F.hash(key), F.lit(self.buckets)).cast("string")
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def touched(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that the buckets of ``new``'s keys held before a batch."""
+        names = [row[0] for row in new.select(self.bucket).distinct().collect()]
+        return self.table.read(names, until=batch_id)
+
+    def upsert(self, new: DataFrame, batch_id: int,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Apply a batch to the buckets that hold keys of ``new``.
+
+        ``merge`` gets the new rows and the stored rows of those buckets and returns
+        all rows that the buckets hold from now on, at least one for each new key.
+        """
+        if self.table.version() <= batch_id:
+            rows = merge(new, self.touched(new, batch_id)).select(self.table.schema.names)
+            self.table.write(rows.repartition(self.bucket), self.bucket, version=batch_id + 1)

@@ -16,10 +16,10 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from ledgerline.operators.current import current_lines
 from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
-from ledgerline.sources import read_stream, table_path
+from ledgerline.sources import read_stream, read_table, table_path
 from ledgerline.sources.schemas import SCHEMAS
 from ledgerline.sources.snapshots import write_snapshot
-from ledgerline.streaming.buckets import create_buckets, read_buckets, upsert_batch
+from ledgerline.streaming.buckets import BucketTable, buckets_for
 
 
 def stream_source(base_dir: str, name: str) -> str:
@@ -28,17 +28,16 @@ def stream_source(base_dir: str, name: str) -> str:
 
 
 def upsert_stream(stream: DataFrame, target: str, schema: StructType, key: str,
-                  merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+                  merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int) -> DataFrame:
     """Merge ``stream`` to the end of its input into the table at
-    ``target``/table; returns that table."""
-    spark, path = stream.sparkSession, f"{target}/table"
-    create_buckets(spark, path, schema)
+    ``target``/table; returns that table. A new table gets ``buckets`` buckets."""
+    table = BucketTable(stream.sparkSession, f"{target}/table", schema, key, buckets)
     query = (stream.writeStream
-             .foreachBatch(lambda batch, i: upsert_batch(batch, i, path, schema, key, merge))
+             .foreachBatch(lambda batch, i: table.upsert(batch, i, merge))
              .option("checkpointLocation", f"{target}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_buckets(spark, path, schema)
+    return table.read()
 
 
 # ------------------------------------------------------------------ customers
@@ -72,7 +71,8 @@ def stream_customer_upsert(spark: SparkSession, base_dir: str, target: str | Non
     target = target or new_run_dir(spark, "customer_stream")
     stream = read_stream(spark, stream_source(base_dir, "customer_loads"), "customer_loads",
                          max_files_per_trigger)
-    rows = upsert_stream(stream, target, CUSTOMER_STATE, "customer_id", merge_customers)
+    rows = upsert_stream(stream, target, CUSTOMER_STATE, "customer_id", merge_customers,
+                         buckets_for(read_table(spark, base_dir, "customer_loads")))
     write_snapshot(rows.where("conflicting").drop("conflicting", "is_current"),
                    new_run_dir(spark, "customer_stream_quarantine"))
     return rows.where("is_current").select(
@@ -95,7 +95,8 @@ def stream_order_lines_upsert(spark: SparkSession, base_dir: str, target: str |
     stream = read_stream(spark, stream_source(base_dir, "order_lines"), "order_lines",
                          max_files_per_trigger)
     return upsert_stream(stream, target, SCHEMAS["order_lines"], "sales_order_detail_id",
-                         lambda new, stored: current_lines(new.unionByName(stored)))
+                         lambda new, stored: current_lines(new.unionByName(stored)),
+                         buckets_for(read_table(spark, base_dir, "order_lines")))
 
 
 STREAM_ORDER_LINES_UPSERT_SQL = with_current("SELECT * FROM current_lines", orders=False,

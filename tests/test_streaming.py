@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from ledgerline.streaming import daily_totals, upserts
-from ledgerline.streaming.buckets import create_buckets, read_buckets, upsert_batch
+from ledgerline.streaming.buckets import BucketTable
 from tests.conftest import compare, duck_for
 
 JOBS = [
@@ -59,16 +59,25 @@ def test_restart_with_more_input_gives_same_table(spark, odd_dir, tmp_path, tabl
 def test_replayed_batch_and_untouched_buckets(spark, tmp_path):
     schema = StructType.fromDDL("k long, v string")
     path = str(tmp_path / "table")
-    create_buckets(spark, path, schema)
 
     def apply(batch_id, rows):
-        upsert_batch(spark.createDataFrame(rows, schema), batch_id, path, schema, "k",
+        # Each batch finds the table anew; only the first decides its number of buckets.
+        table = BucketTable(spark, path, schema, "k", buckets=12 + batch_id)
+        table.upsert(spark.createDataFrame(rows, schema), batch_id,
                      lambda new, old: new.unionByName(old.join(new, "k", "left_anti")))
+        assert table.buckets == 12
+        return table
 
     apply(0, [(k, "a") for k in range(40)])
     for _ in range(2):
-        apply(1, [(3, "b"), (99, "b")])
+        table = apply(1, [(3, "b"), (99, "b")])
     want = {k: "a" for k in range(40)} | {3: "b", 99: "b"}
-    assert sorted(map(tuple, read_buckets(spark, path, schema).collect())) == sorted(want.items())
-    assert len(os.listdir(f"{path}/batch_id=1")) <= 2
-    assert read_buckets(spark, path, schema, before=1).where("v = 'b'").isEmpty()
+    assert sorted(map(tuple, table.read().collect())) == sorted(want.items())
+    # The batch rewrote at most two buckets, and reads list no others nor older versions.
+    first, second = sorted(os.listdir(f"{path}/data"))
+    assert len([f for f in os.listdir(f"{path}/data/{second}") if f.startswith("_part=")]) <= 2
+    asked = spark.createDataFrame([(3, "")], schema)
+    files = table.touched(asked, batch_id=2).inputFiles()
+    assert files and all(second in f for f in files)
+    files = table.touched(asked, batch_id=1).inputFiles()
+    assert files and all(first in f for f in files)
