@@ -5,7 +5,8 @@ along their widest dimension; every part has a centre and a radius, which bound
 inner product with a query from above. Queries descend only into parts that can
 still beat their current k-th score, and visit leaves from the highest bound on.
 The k-th scores pass from shard to shard within a task, and a first shard gives
-all tasks a start. Queries come in blocks of a fixed size against all candidates.
+all tasks a start. Queries come in blocks of a fixed size against all candidates;
+a block's results are stored before the next block starts.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored
+from ledgerline.session import new_run_dir
 
 SHARD_ROWS = 8192
 LEAF_ROWS = 128
 QUERIES_PER_BLOCK = 4096
 NONE = -(1 << 62)
+#: Sums of whole numbers up to this size are exact in floating point.
+EXACT = float(1 << 53)
 
 
 class BallTree:
@@ -66,7 +70,11 @@ class TopK:
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def offer(self, rows: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
-        scores = np.rint(self.queries[rows] @ vectors.T).astype(np.int64)
+        queries = self.queries[rows]
+        if self.norms[rows].max() * np.sqrt((vectors ** 2).sum(axis=1).max()) < EXACT:
+            scores = np.rint(queries @ vectors.T).astype(np.int64)
+        else:
+            scores = queries.astype(np.int64) @ vectors.T.astype(np.int64)
         scores[ids[None, :] == self.ids[rows][:, None]] = NONE
         every = np.concatenate([self.scores[rows], scores], axis=1)
         found = np.concatenate([self.found[rows], np.broadcast_to(ids, scores.shape)], axis=1)
@@ -78,11 +86,13 @@ class TopK:
     def search(self, vectors: np.ndarray, ids: np.ndarray) -> None:
         """Add one shard by branch and bound."""
         tree = BallTree(vectors)
+        # Bounds allow for rounding, which grows with the vectors.
+        reach = np.sqrt((tree.centre ** 2).sum(axis=1)) + tree.radius
         rows, nodes = np.arange(len(self.queries)), np.zeros(len(self.queries), np.int64)
         leaves: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         while len(rows):
             bound = (np.einsum("ij,ij->i", self.queries[rows], tree.centre[nodes])
-                     + self.norms[rows] * tree.radius[nodes]) * (1 + 1e-9) + 1
+                     + self.norms[rows] * (tree.radius[nodes] + 1e-9 * reach[nodes]) + 1)
             able = bound >= self.floor[rows]
             rows, nodes, bound = rows[able], nodes[able], bound[able]
             leaf = tree.child[nodes] < 0
@@ -147,7 +157,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, scale: float = 1024.0,
             .select(F.col(vec_id).cast("long").alias("id"), whole.alias("vector"),
                     F.coalesce(is_query, F.lit(False)).alias("asks"), F.size(vector).alias("length")))
     rows = stored(rows, "vectors")
-    found = []
+    schema, result = "query_id long, vec_id long, score long", "query_id long, rank int, vec_id long, score long"
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    path = new_run_dir(vectors.sparkSession, "nearest")
+    vectors.sparkSession.createDataFrame([], result).write.parquet(path)
     for length, count in rows.where("asks").groupBy("length").count().orderBy("length").collect():
         same = rows.where(F.col("length") == length)
         blocks = -(-count // QUERIES_PER_BLOCK)
@@ -158,21 +171,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, scale: float = 1024.0,
                 continue
             ids = np.array([r["id"] for r in asked])
             queries = np.array([r["vector"] for r in asked], np.float64)
-            schema = "query_id long, vec_id long, score long"
             floor = np.full(len(ids), NONE)
             first = same.select("id", "vector").limit(SHARD_ROWS).mapInArrow(
                 _search(queries, ids, k, floor), schema)
             starts = dict(first.groupBy("query_id").agg(
                 F.when(F.count("*") >= k, F.min("score")).otherwise(NONE)).collect())
             floor = np.array([starts.get(i, NONE) for i in ids.tolist()])
-            found.append(same.select("id", "vector").mapInArrow(
-                _search(queries, ids, k, floor), schema))
-    if not found:
-        found.append(rows.where("false").select(
-            F.col("id").alias("query_id"), F.col("id").alias("vec_id"), F.col("id").alias("score")))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            found = same.select("id", "vector").mapInArrow(_search(queries, ids, k, floor), schema)
+            (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+             .select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path))
+    return vectors.sparkSession.read.schema(result).parquet(path)
