@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import norm_key
+from ledgerline.operators.spread import in_small_tasks
 from ledgerline.plans.quality import (INGEST_ORDER_HEADERS_SQL, INGEST_ORDER_LINES_SQL,
                                       ingest_order_headers, ingest_order_lines)
 from ledgerline.plans.staff import STAFF_REPORTING_CHAIN_SQL, staff_reporting_chain
@@ -39,12 +40,14 @@ def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
         "sales_order_id", "product_id", (gross * paid).alias("net_sales"))
     net = F.sum("net_sales").cast("decimal(38,8)").alias("net_sales")
 
-    by_order = lines.join(categories, "product_id").groupBy("sales_order_id", "category").agg(net)
+    count = lines.count()
+    by_order = (in_small_tasks(lines.join(categories, "product_id"), count, "sales_order_id")
+                .groupBy("sales_order_id", "category").agg(net))
     by_order = (_and_over_all(by_order, "category", "all_categories")
                 .groupBy("sales_order_id", "all_categories", "category").agg(net))
     group = ["order_year", "all_categories", "category", "country"]
-    by_customer = (by_order.join(orders, "sales_order_id").groupBy("customer_id", *group)
-                   .agg(net, F.count("*").alias("order_count")))
+    by_customer = (in_small_tasks(by_order.join(orders, "sales_order_id"), count, "customer_id", *group)
+                   .groupBy("customer_id", *group).agg(net, F.count("*").alias("order_count")))
     every = _and_over_all(_and_over_all(by_customer, "order_year", "all_years"), "country", "all_countries")
     group = ["all_years", "order_year", "all_categories", "category", "all_countries", "country"]
     return (every.groupBy("customer_id", *group).agg(net, F.sum("order_count").alias("order_count"))

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import (column_rule_report, foreign_key_report,
                                               offending_keys, orphan_rows, primary_key_report,
                                               reference_counts)
-from ledgerline.operators.ingest import latest_unambiguous, split_known
+from ledgerline.operators.ingest import latest_versions, unknown_values, with_reason
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_table, write_snapshot
 from ledgerline.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
@@ -95,20 +95,33 @@ CHECK_COLUMN_RULES_SQL = " UNION ALL ".join(
        for c, n in CUSTOMER_FEED_MAX_LEN.items()])
 
 
+# Names the part of an ingested table that is not in quarantine.
+GOOD = "none"
+
+
+def _ingest(rows: DataFrame, key: str, order: list[Column], ambiguous: str,
+            parents: dict[str, tuple[str, DataFrame]], out_dir: str, name: str) -> DataFrame:
+    """Write the good rows of table ``name``, and apart from them, by reason, all others.
+
+    ``parents`` gives, by reason, a column and the table whose column of the same name has
+    its known values. Whole rows are shuffled only to find each key's latest version.
+    """
+    unknown = {reason: (col, write_snapshot(unknown_values(rows, col, parent, col), f"{out_dir}/{reason}"))
+               for reason, (col, parent) in parents.items()}
+    checked = with_reason(latest_versions(rows, key, order), ambiguous, unknown)
+    written = write_snapshot(checked.withColumn("reason", F.coalesce("reason", F.lit(GOOD))),
+                             f"{out_dir}/{name}", ["reason"])
+    return written.where(F.col("reason") == GOOD).select(*rows.columns)
+
+
 def ingest_order_headers(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     """Clean orders: one current revision per order; orders whose latest
     revision is ambiguous or whose customer is unknown are quarantined."""
-    out_dir = out_dir or new_run_dir(spark, "ingest_order_headers")
-    headers = read_table(spark, base_dir, "order_headers")
-    kept, ambiguous = latest_unambiguous(
-        headers, "sales_order_id", [F.col("revision_number").desc(), F.col("loaded_at").desc()])
-    known, unknown = split_known(kept, "customer_id",
-                                 read_table(spark, base_dir, "buyers"), "customer_id")
-    quarantine = (ambiguous.withColumn("reason", F.lit("ambiguous_revision"))
-                  .unionByName(unknown.withColumn("reason", F.lit("unknown_customer"))))
-    write_snapshot(quarantine, f"{out_dir}/quarantine")
-    return write_snapshot(known.select(*headers.columns), f"{out_dir}/orders")
+    return _ingest(read_table(spark, base_dir, "order_headers"), "sales_order_id",
+                   [F.col("revision_number").desc(), F.col("loaded_at").desc()], "ambiguous_revision",
+                   {"unknown_customer": ("customer_id", read_table(spark, base_dir, "buyers"))},
+                   out_dir or new_run_dir(spark, "ingest_order_headers"), "orders")
 
 
 INGEST_ORDER_HEADERS_SQL = """
@@ -123,20 +136,11 @@ def ingest_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Clean lines: latest correction per line; ties that differ, lines of
     unknown orders and lines of unknown products are quarantined."""
-    out_dir = out_dir or new_run_dir(spark, "ingest_order_lines")
-    lines = read_table(spark, base_dir, "order_lines")
-    kept, ambiguous = latest_unambiguous(lines, "sales_order_detail_id",
-                                         [F.col("modified_at").desc()])
-    with_order, no_order = split_known(kept, "sales_order_id",
-                                       read_table(spark, base_dir, "order_headers"),
-                                       "sales_order_id")
-    clean, no_product = split_known(with_order, "product_id",
-                                    read_table(spark, base_dir, "products"), "product_id")
-    quarantine = (ambiguous.withColumn("reason", F.lit("ambiguous_correction"))
-                  .unionByName(no_order.withColumn("reason", F.lit("unknown_order")))
-                  .unionByName(no_product.withColumn("reason", F.lit("unknown_product"))))
-    write_snapshot(quarantine, f"{out_dir}/quarantine")
-    return write_snapshot(clean.select(*lines.columns), f"{out_dir}/lines")
+    return _ingest(read_table(spark, base_dir, "order_lines"), "sales_order_detail_id",
+                   [F.col("modified_at").desc()], "ambiguous_correction",
+                   {"unknown_order": ("sales_order_id", read_table(spark, base_dir, "order_headers")),
+                    "unknown_product": ("product_id", read_table(spark, base_dir, "products"))},
+                   out_dir or new_run_dir(spark, "ingest_order_lines"), "lines")
 
 
 INGEST_ORDER_LINES_SQL = """
