@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import open_end
 from ledgerline.operators.ranking import global_row_number
+from ledgerline.operators.spread import in_small_tasks
 
 
 def changed(attrs: Sequence[str], left: str = "l", right: str = "r") -> Column:
@@ -46,14 +47,14 @@ def split_load(load: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 def valid_load_rows(loads: DataFrame, key: str, date_col: str) -> DataFrame:
     """All loads at once: one row per (key, load date) that has exactly one
     distinct row; conflicting keys of a load are dropped from that load."""
-    distinct = loads.dropDuplicates()
+    distinct = in_small_tasks(loads, loads.count(), key).dropDuplicates()
     counted = distinct.withColumn("_n", F.count("*").over(Window.partitionBy(key, date_col)))
     return counted.where(F.col("_n") == 1).drop("_n")
 
 
 def conflict_rows(loads: DataFrame, key: str, date_col: str) -> DataFrame:
     """Rows of keys that have several different rows in one load."""
-    distinct = loads.dropDuplicates()
+    distinct = in_small_tasks(loads, loads.count(), key).dropDuplicates()
     counted = distinct.withColumn("_n", F.count("*").over(Window.partitionBy(key, date_col)))
     return counted.where(F.col("_n") > 1).drop("_n")
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, Str
 
 from ledgerline.functions.dates import open_end
 from ledgerline.operators import dimensions as scd
+from ledgerline.operators.ingest import unknown_values
 from ledgerline.operators.ranking import global_row_number
 from ledgerline.operators.tables import update_from
 from ledgerline.plans.quality import (INGEST_ORDER_HEADERS_SQL, INGEST_ORDER_LINES_SQL,
@@ -101,7 +102,9 @@ def sales_fact_load(spark: SparkSession, base_dir: str, table_dir: str | None =
     orders = ingest_order_headers(spark, base_dir).select(
         "sales_order_id", KEY, "employee_id", F.to_date("order_date").alias("order_day"))
     lines = ingest_order_lines(spark, base_dir)
-    write_snapshot(lines.join(orders, "sales_order_id", "left_anti"), f"{run}/lines_left_out")
+    unclean = write_snapshot(unknown_values(lines, "sales_order_id", orders, "sales_order_id"),
+                             f"{run}/orders_left_out")
+    write_snapshot(lines.join(unclean, "sales_order_id", "left_semi"), f"{run}/lines_left_out")
 
     # Versions are matched to orders, of which there are fewer than lines.
     version = customers.read().select(F.col(KEY).alias("_key"), "customer_sk",
