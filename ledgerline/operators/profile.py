@@ -11,6 +11,7 @@ from ledgerline.operators.sequential import running_total
 BLANK = r"^[ \t\r\n]*$"
 #: Longer texts are told apart by a digest, so that they need not be shuffled.
 LONGEST_TEXT = 64
+VALUES_IN_TASK = 4_000_000
 
 
 def _told_apart(column: Column, kind: DataType) -> Column:
@@ -28,8 +29,12 @@ def column_profile(df: DataFrame) -> DataFrame:
     and rows with the most frequent value.
 
     One pass for all columns. Each task counts its values before they are shuffled, so
-    neither a frequent value nor a column with few values burdens a task.
+    neither a frequent value nor a column with few values burdens a task. A large table is
+    first dealt over more tasks, as each keeps all values that it has met.
     """
+    values = df.count() * len(df.columns)
+    if values > VALUES_IN_TASK:
+        df = df.repartition(-(-values // VALUES_IN_TASK), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     names = df.sparkSession.createDataFrame(
         [(f.name, isinstance(f.dataType, StringType)) for f in df.schema], "column_name string, is_text boolean")
     cells = [F.struct(F.lit(f.name).alias("column_name"),

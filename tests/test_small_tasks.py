@@ -9,7 +9,8 @@ from ledgerline.operators import profile, spread
 from tests.conftest import compare, duck_for
 
 JOBS = [("quality", "ingest_order_headers"), ("quality", "ingest_order_lines"),
-        ("overview", "sales_cube"), ("loads", "sales_fact_load")]
+        ("overview", "sales_cube"), ("loads", "sales_fact_load"),
+        ("screening", "profile_raw_tables")]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[j[1] for j in JOBS])
