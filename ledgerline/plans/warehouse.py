@@ -25,6 +25,7 @@ from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, Stru
 
 from ledgerline.operators import dimensions as scd
 from ledgerline.operators.current import current_orders
+from ledgerline.operators.spread import in_small_tasks
 from ledgerline.plans.sql_common import with_current
 from ledgerline.session import new_run_dir
 from ledgerline.sources import read_table, write_snapshot
@@ -159,6 +160,12 @@ def _valid_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return scd.valid_load_rows(loads, KEY, LOAD_DATE)
 
 
+def _numbered_versions(rows: DataFrame) -> DataFrame:
+    """Type 2 versions, few enough in each task to be repeated for every load and sorted."""
+    versions = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    return in_small_tasks(versions, versions.count(), KEY)
+
+
 def _after_each_load(versions: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Every version once for each load from the one that opened it, in column
     ``after_load``, with the end date and current flag it had then."""
@@ -208,7 +215,7 @@ def scd2_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "scd2_customer")
     rows = _valid_rows(spark, base_dir, out_dir)
     dates = load_dates(_loads(spark, base_dir))
-    versions = scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS)
+    versions = _numbered_versions(rows)
     return _write_snapshots(_after_each_load(versions, dates), dates, out_dir,
                             list(SCD2_SCHEMA.names))
 
@@ -243,7 +250,7 @@ def scd6_customer_load(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "scd6_customer")
     rows = _valid_rows(spark, base_dir, out_dir)
     dates = load_dates(_loads(spark, base_dir))
-    versions = _after_each_load(scd.scd2_from_loads(rows, KEY, LOAD_DATE, ATTRS), dates)
+    versions = _after_each_load(_numbered_versions(rows), dates)
     current = F.max(F.when(F.col("is_current"), F.col("address")))
     dim = versions.withColumn("current_address",
                               current.over(Window.partitionBy(KEY, "after_load")))
