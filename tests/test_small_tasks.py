@@ -13,7 +13,8 @@ from tests.conftest import compare, duck_for
 JOBS = [("quality", "ingest_order_headers"), ("quality", "ingest_order_lines"),
         ("overview", "sales_cube"), ("loads", "sales_fact_load"),
         ("screening", "profile_raw_tables"), ("history", "products_bought_together"),
-        ("warehouse", "scd2_customer_load"), ("screening", "unusual_order_lines")]
+        ("warehouse", "scd2_customer_load"), ("screening", "unusual_order_lines"),
+        ("forecast", "product_demand_forecast")]
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[j[1] for j in JOBS])
