@@ -1,11 +1,10 @@
 """Byte-level BPE as a finite-state transducer, and its inverse.
 
 Byte-pair merging splits a piece of text into the only tokens of which every two
-neighbours, merged on their own, stay apart. So a piece can be read byte by byte:
-each reading so far is a last token, the bytes of an open token after it, and the
-tokens not written yet. A state of the transducer holds all readings that can still
-win. Tokens on which they agree are written at once, which happens after few bytes.
-States and moves are worked out when a text first needs them and then kept.
+neighbours, merged on their own, stay apart. So a transducer can read a piece token by
+token: its state is the last token, and it moves on by any token that stays apart from
+that one. The longest is tried first. A place from which no reading reaches the end is
+remembered, so each is read from once. All new pieces of some texts are read together.
 
 Decoding is a state machine too: a state is the start of a character whose other
 bytes are still to come, and a token moves it on and completes characters.
@@ -14,11 +13,11 @@ bytes are still to come, and a token moves it on and completes characters.
 from __future__ import annotations
 
 import base64
-import gc
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,47 +29,51 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from ledgerline.llm.common import byte_texts, small_batches, without
 from ledgerline.llm.scoring import PATTERN, VOCABULARY
 
-#: Pieces, states and pairs remembered by a worker; all can be worked out again.
-PIECES_KEPT, STATES_KEPT, PAIRS_KEPT = 1 << 18, 3 << 15, 1 << 17
+#: Pieces and moves between states remembered by a worker; all can be worked out again.
+PIECES_KEPT, STATES_KEPT = 3 << 18, 1 << 22
+#: So many pieces of texts are held at once, and the new ones among them read together.
+PIECES_AT_ONCE = 1 << 17
+#: The last few, long pieces are read one by one.
+FEW_PIECES = 16
 #: Texts are split this many characters at a time, at the next start of white space.
 CHARACTERS_AT_ONCE = 1 << 16
 TOKENS_AT_ONCE = 1 << 16
 REPLACEMENT = "�"
 
 
-#: A state is its readings, each ``(last token, open token's node, unwritten tokens)``.
-START = ((None, 0, ()),)
+class Transducer(dict):
+    """Pieces of text, each with the tokens that byte-pair merging by ``ranks`` gives.
 
-
-class Transducer:
-    """Splits pieces of text into the tokens that byte-pair merging by ``ranks`` gives.
-
-    As in any trained vocabulary, a token of several bytes must be two others joined,
-    both of lower rank.
+    A piece's token ids are bytes of 32-bit integers. As in any trained vocabulary, a token
+    of several bytes must be two others joined, both of lower rank.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
         self.spellings = {rank: token for token, rank in ranks.items()}
         # The tokens' bytes as a tree: children by node and byte, node 0 is the root.
-        self.children: dict[int, int] = {}
-        self.token_at, self.grows = [-1], [True]
-        for token, rank in ranks.items():
-            node = 0
+        children: dict[int, int] = {}
+        token_at = [-1]
+        #: By token: its length, and the longest other token with which it begins, or -1.
+        self.sizes, self.shorter = np.zeros((2, max(ranks.values()) + 1), np.int64)
+        for token, rank in sorted(ranks.items()):
+            node, shorter = 0, -1
             for byte in token:
-                self.grows[node] = True
-                node = self.children.setdefault(node << 8 | byte, len(self.token_at))
-                if node == len(self.token_at):
-                    self.token_at.append(-1)
-                    self.grows.append(False)
-            self.token_at[node] = rank
-        # States have numbers; a move's key is the state's number and the byte.
-        self.numbers, self.readings = {START: 0}, [START]
-        self.moves: dict[int, tuple[tuple[int, ...], int]] = {}
+                shorter = max(shorter, token_at[node], key=lambda t: self.sizes[t] if t >= 0 else 0)
+                node = children.setdefault(node << 8 | byte, len(token_at))
+                if node == len(token_at):
+                    token_at.append(-1)
+            token_at[node] = rank
+            self.sizes[rank], self.shorter[rank] = len(token), shorter
+        self.token_at, self.branches = np.array(token_at), np.array(sorted(children))
+        self.nodes = np.array([children[b] for b in self.branches.tolist()])
         self.left_edge = cache(lambda token: self._edge(token, 0))
         self.right_edge = cache(lambda token: self._edge(token, -1))
-        self.apart = lru_cache(PAIRS_KEPT)(self._apart)
-        self.encode = lru_cache(PIECES_KEPT)(self._encode)
+        #: Tested pairs of tokens, each at a place that follows from it, with the answer as last bit.
+        self.tested = np.full(STATES_KEPT, -1)
+        self.apart = lru_cache(STATES_KEPT >> 6)(self._stay_apart)
+        self.encode = self.__getitem__
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two parts that merging joins last: each time the first pair of lowest rank."""
@@ -90,14 +93,12 @@ class Transducer:
             found.append((part, until))
         return tuple(found)
 
-    def _apart(self, last: int | None, token: int) -> bool:
+    def _stay_apart(self, last: int, token: int) -> bool:
         """Whether merging leaves these two tokens side by side.
 
         It doesn't if parts at their border join before each joins its own token.
         Of two pairs of equal rank the left one joins first.
         """
-        if last is None:
-            return True
         for left, left_until in self.right_edge(last):
             for right, right_until in self.left_edge(token):
                 rank = self.ranks.get(left + right)
@@ -105,49 +106,90 @@ class Transducer:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
-        """The tokens written on reading ``byte``, and the next state."""
-        found = []
-        for last, node, owed in self.readings[state]:
-            node = self.children.get(node << 8 | byte)
-            if node is None:
-                continue
-            if self.grows[node]:
-                found.append((last, node, owed))
+    def _apart(self, last: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The answers of :meth:`_stay_apart` for many pairs; new pairs are tested once."""
+        pairs = last << 31 | token
+        places = pairs % 0x7FFFFFED % len(self.tested)
+        known = self.tested[places]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            different, first, which = np.unique(pairs[new], return_index=True, return_inverse=True)
+            answers = [pair << 1 | self._stay_apart(pair >> 31, pair & 0x7FFFFFFF)
+                       for pair in different.tolist()]
+            self.tested[places[new[first]]] = answers
+            known[new] = np.array(answers)[which]
+        return known & 1 == 1
+
+    def _longest(self, data: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each place, of which a piece has ``left`` bytes more."""
+        found = np.full(len(data), -1)
+        at, node, depth = np.flatnonzero(left > 0), 0, 0
+        while len(at):
+            branch = node << 8 | data[at + depth]
+            place = np.minimum(np.searchsorted(self.branches, branch), len(self.branches) - 1)
+            real = self.branches[place] == branch
+            at, node, depth = at[real], self.nodes[place[real]], depth + 1
             token = self.token_at[node]
-            if token >= 0 and self.apart(last, token):
-                found.append((token, 0, (*owed, token)))
-        agreed, first = 0, found[0][2]
-        while agreed < len(first) and all(owed[agreed:agreed + 1] == first[agreed:agreed + 1]
-                                          for _, _, owed in found):
-            agreed += 1
-        if agreed:
-            found = [(last, node, owed[agreed:]) for last, node, owed in found]
-        if len(self.readings) >= STATES_KEPT:
-            self.numbers, self.readings, self.moves = {START: 0}, [START], {}
-            state = None
-        readings = tuple(found)
-        number = self.numbers.setdefault(readings, len(self.readings))
-        if number == len(self.readings):
-            self.readings.append(readings)
-        if state is not None:
-            self.moves[state << 8 | byte] = first[:agreed], number
-        return first[:agreed], number
-
-    def _encode(self, piece: str) -> bytes:
-        """The piece's token ids as 32-bit integers; a piece that is a token is that token."""
-        data = piece.encode()
-        if data in self.ranks:
-            return array("i", [self.ranks[data]]).tobytes()
-        tokens = array("i")
-        state = 0
-        for byte in data:
-            written, state = self.moves.get(state << 8 | byte) or self._move(state, byte)
-            if written:
-                tokens.extend(written)
-        # The piece ends here, so the reading without an open token wins.
-        tokens.extend(next(owed for _, node, owed in self.readings[state] if node == 0))
-        return tokens.tobytes()
+            found[at[token >= 0]] = token[token >= 0]
+            more = left[at] > depth
+            at, node = at[more], node[more]
+        return found
+
+    def read(self, pieces: Iterable[str]) -> None:
+        """Work out the tokens of all pieces that are not known yet."""
+        if len(self) >= PIECES_KEPT:
+            self.clear()
+        new = list(set(pieces).difference(self))
+        spelled = [piece.encode() for piece in new]
+        # A place more for each piece, as its end is not the start of the next.
+        data = np.frombuffer(b"\0".join([*spelled, b""]), np.uint8).astype(np.int64)
+        stops = np.cumsum([len(x) + 1 for x in spelled], dtype=np.int64) - 1
+        starts = np.r_[0, stops[:-1] + 1][:len(new)]
+        longest = self._longest(data, np.repeat(stops, stops - starts + 1) - np.arange(len(data)))
+        # The token that ends at each place, and places from which no reading goes on.
+        last, dead = np.full(len(data), -1), np.zeros(len(data), bool)
+        at, stop = starts[stops > starts], stops[stops > starts]
+        token = longest[at]
+        while len(at) > FEW_PIECES:
+            end, before = at + self.sizes[token], last[at]
+            moves = (token >= 0) & ~dead.take(end, mode="clip")
+            tests = np.flatnonzero(moves & (before >= 0))
+            moves[tests] = self._apart(before[tests], token[tests])
+            last[end[moves]] = token[moves]
+            # Others try a shorter token, or go back by one token if there is none.
+            back = token < 0
+            dead[at[back]] = True
+            token = np.where(back, before, token)
+            at = np.where(moves, end, np.where(back, at - self.sizes[before], at))
+            token = np.where(moves, longest[at], self.shorter[token])
+            going = at < stop
+            at, stop, token = at[going], stop[going], token[going]
+        views = [memoryview(x) for x in (longest, last, dead)]
+        for place in zip(at.tolist(), stop.tolist(), token.tolist()):
+            self._read_on(*place, *views)
+        read = (last >= 0) & ~dead
+        ends = np.cumsum(read)[stops] * 4
+        tokens = last[read].astype(np.int32).tobytes()
+        self.update(zip(new, map(tokens.__getitem__, map(slice, [0, *ends.tolist()], ends.tolist()))))
+
+    def _read_on(self, at: int, stop: int, token: int, longest: memoryview, last: memoryview,
+                 dead: memoryview) -> None:
+        """Read one piece to its end, by the same moves; for few, long ones this is faster."""
+        sizes, shorter, apart = memoryview(self.sizes), memoryview(self.shorter), self.apart
+        while at < stop:
+            before = last[at]
+            if token < 0:
+                dead[at] = True
+                at, token = at - sizes[before], shorter[before]
+            elif dead[at + sizes[token]] or before >= 0 and not apart(before, token):
+                token = shorter[token]
+            else:
+                at += sizes[token]
+                last[at], token = token, longest[at]
+
+    def __missing__(self, piece: str) -> bytes:
+        self.read([piece])
+        return self[piece]
 
 
 @cache
@@ -221,17 +263,25 @@ def encode_texts(docs: DataFrame, text: str = "text", tokens: str = "tokens",
     schema = StructType(docs.schema.fields[:]).add(tokens, ArrayType(IntegerType(), False))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _transducer(path).encode
-        gc.disable()  # it would walk all moves again and again, and nothing here makes cycles
+        coder = _transducer(path)
         for batch in small_batches(batches):
-            found = [b"".join([b"".join(map(known, part)) for part in
-                               pieces((data or b"").decode("utf-8", "replace"))])
-                     for data in byte_texts(batch.column(at))]
+            found, waiting, count = [b""] * batch.num_rows, [], 0
+            texts = enumerate(byte_texts(batch.column(at)))
+            parts = ((i, part) for i, data in texts
+                     for part in pieces((data or b"").decode("utf-8", "replace")))
+            for i, part in chain(parts, [(None, [])]):
+                waiting.append((i, part))
+                count += len(part)
+                if count >= PIECES_AT_ONCE or i is None:
+                    coder.read(chain.from_iterable(part for _, part in waiting))
+                    for row, own in groupby(waiting, itemgetter(0)):
+                        if row is not None:
+                            found[row] += b"".join([b"".join(map(coder.encode, part)) for _, part in own])
+                    waiting, count = [], 0
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], schema.names)
-        gc.enable()
 
     return docs.mapInArrow(encode, schema)
 
@@ -268,6 +318,21 @@ class _Held(dict):
         self.held, self.spellings, self.states = held, spellings, states
         states[held] = self
 
+    def _read_on(self, at: int, stop: int, token: int, longest: memoryview, last: memoryview,
+                 dead: memoryview) -> None:
+        """Read one piece to its end, by the same moves; for few, long ones this is faster."""
+        sizes, shorter, apart = memoryview(self.sizes), memoryview(self.shorter), self.apart
+        while at < stop:
+            before = last[at]
+            if token < 0:
+                dead[at] = True
+                at, token = at - sizes[before], shorter[before]
+            elif dead[at + sizes[token]] or before >= 0 and not apart(before, token):
+                token = shorter[token]
+            else:
+                at += sizes[token]
+                last[at], token = token, longest[at]
+
     def __missing__(self, token: int) -> tuple[str, _Held]:
         done, held = [], self.held
         for byte in self.spellings[token]:

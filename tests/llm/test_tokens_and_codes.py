@@ -48,6 +48,18 @@ def test_tokens_equal_plain_merging(make_docs, odd_docs, no_docs, monkeypatch):
     assert byte_pairs.decode_tokens(byte_pairs.encode_texts(no_docs)).count() == 0
 
 
+def test_new_pieces_are_read_together(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "FEW_PIECES", 1)
+    plain, draw = _tokenizer(), random.Random(5)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    coder = byte_pairs.Transducer(byte_pairs.load_ranks(path))
+    # Made-up words, most of them in no language; the first is one character of three bytes.
+    words = ["語", *("".join(draw.choices("aehinorstéß", k=draw.randrange(1, 30))) for _ in range(5000))]
+    coder.read(words)
+    assert set(coder) == set(words)
+    assert all(memoryview(coder[w]).cast("i").tolist() == plain.encode_ordinary(w) for w in words)
+
+
 def test_any_tokens_decode_like_their_joined_bytes():
     plain, draw = _tokenizer(), random.Random(4)
     start = byte_pairs._decoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
