@@ -1,249 +1,160 @@
-"""A small causal self-attention model of subwords, in numpy.
+"""Causal self-attention over subwords, trained by counting.
 
-One attention layer over subword and position vectors predicts the next subword in two
-steps: its class, on top of how often classes follow each other, then the subword within
-the class, on top of how often it occurs. Frequent subwords are classes of their own.
-Every subword has its own input vector and its own output probability.
+Each of the last subwords votes for the next one: its value is how often each class of
+subwords follows its own class. Attention shares the votes out by how near a subword
+stands and how telling its class is. A class's subwords are then told apart by how often
+they occur, and follow subwords like the last one. Frequent subwords are classes of their own.
+
+All that is trained is a sum over texts, so parts of a corpus can be observed apart, and
+the sums of all parts train the model on the whole.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator
 
 import numpy as np
 
 CONTEXT = 32
-#: A later window repeats this many tokens as context and scores the rest.
-OVERLAP = 8
-WIDTH = 16
-OWN_CLASSES = 120
+OWN_CLASSES = 1000
 LARGEST_CLASS = 1024
-#: First step for the vectors of single subwords, for each time that one occurs.
-OWN_RATE = 0.1
-WINDOWS_AT_ONCE = 128
-ROWS_AT_ONCE = 4096
+#: Subwords are dealt into so many groups, of which each counts what follows it.
+GROUPS = 16
+#: Votes of the class shares at large, and of a subword's share in its class, in each count.
+PRIOR = 2.0
+#: Before training, the last subword's weight is 1 and that of each other one this.
+FAR = 0.02
+#: Shares are summed as whole numbers of this part, so the order of the parts doesn't matter.
+PART = 1 << 10
+TOKENS_AT_ONCE = 1 << 13
 
 
 class SubwordClasses:
-    """Classes of subword ids by their order of frequency.
-
-    A sample's counts are enough for the order; ``weigh`` takes those of the corpus.
-    """
+    """Classes of subword ids by their order of frequency."""
 
     def __init__(self, counts: np.ndarray):
         self.order = np.argsort(-counts, kind="stable")
         self.rank = np.empty(len(counts), np.int64)
         self.rank[self.order] = np.arange(len(counts))
-        borders = [*range(min(OWN_CLASSES, len(counts)) + 1)]
+        #: So many of the most frequent subwords are classes of their own.
+        self.own = min(OWN_CLASSES, len(counts) // 2)
+        borders = [*range(self.own + 1)]
         while borders[-1] < len(counts):
-            borders.append(min(len(counts), borders[-1] + min(LARGEST_CLASS, borders[-1] // 4)))
+            borders.append(min(len(counts), borders[-1] + min(LARGEST_CLASS, borders[-1] // 4 + 1)))
         self.borders = np.array(borders)
         self.count = len(borders) - 1
         #: Class of each rank; the rank after the last is the start of a text.
         self.of_rank = np.repeat(np.arange(self.count + 1), np.r_[np.diff(borders), 1])
         self.of = self.of_rank[self.rank]
+        self.weigh(counts)
 
     def weigh(self, counts: np.ndarray) -> None:
-        """Set the log share that each rank has of its class."""
+        """Set the share that each rank has of its class."""
         seen = counts[self.order] + 1.0
         of = self.of_rank[:-1]
-        self.share = np.log(seen / np.bincount(of, seen)[of]).astype(np.float32)
-
-
-def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence, first position and number of repeated positions of every window."""
-    step = CONTEXT - OVERLAP
-    count = np.maximum(1, -(-(lengths - OVERLAP) // step))
-    which = np.repeat(np.arange(len(lengths)), count)
-    turn = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-    return which, turn * step, np.where(turn > 0, OVERLAP, 0)
-
-
-def _move(vectors: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
-    """Step against the slopes; a row's steps become shorter as its slopes add up."""
-    vectors[rows, -1] += (slopes * slopes).sum(axis=1)
-    vectors[rows, :-1] -= np.float32(OWN_RATE) * slopes / np.sqrt(1 + vectors[rows, -1:])
+        self.share = seen / np.bincount(of, seen)[of]
 
 
 class AttentionModel:
     """Trained on sequences of subword ids; scores sequences of any length."""
 
-    def __init__(self, subwords: SubwordClasses, pairs: np.ndarray, seed: int = 0):
+    def __init__(self, subwords: SubwordClasses, pairs: np.ndarray):
         """``pairs`` counts how often each class follows each other, or the start (last row)."""
         self.subwords, classes = subwords, subwords.count
-        draw = np.random.default_rng(seed)
-        self.start = len(subwords.rank)  # stands before the first token
-        #: By rank: what a subword's input vector adds to that of its class, and its output.
-        #: A last value adds up the squares of the slopes.
-        self.inputs = np.zeros((self.start + 1, WIDTH + 1), np.float32)
-        self.outputs = np.zeros((self.start, WIDTH + 1), np.float32)
-        shapes = {"token": (classes + 1, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH),
-                  "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, classes)}
-        self.weights = {name: (draw.standard_normal(shape) * 0.15).astype(np.float32)
-                        for name, shape in shapes.items()}
-        #: Log frequency of each class after each other; attention corrects it by context.
-        pairs = pairs + 0.5 * (pairs.sum(axis=0) + 1) / (pairs.sum() + classes) * classes
-        self.after = np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.mask = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
-
-    def _attend(self, inputs: np.ndarray) -> tuple:
-        w = self.weights
-        x = w["token"][self.subwords.of_rank[inputs]] + self.inputs[inputs, :WIDTH] + w["place"]
-        query, key, value = (x @ w[n] for n in ("query", "key", "value"))
-        share = np.matmul(query, key.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
-        np.exp(np.minimum(share, 30, out=share), out=share)
-        share *= self.mask
-        share /= share.sum(axis=2, keepdims=True)
-        return x, query, key, value, share, x + np.matmul(share, value)
-
-    def train(self, sequences: list[np.ndarray], steps: int = 1000, batch: int = 32,
-              rate: float = 0.01, seed: int = 0) -> None:
-        """Adam on random windows of the sequences; does nothing without any."""
-        if not sequences:
-            return
-        lengths = np.array([len(s) for s in sequences])
-        which, first, _ = _windows(lengths)
-        stream = np.concatenate([np.r_[self.start, self.subwords.rank[s]] for s in sequences])
-        begin = np.cumsum(lengths + 1) - lengths - 1
-        draw = np.random.default_rng(seed)
-        moments = {n: [np.zeros_like(v), np.zeros_like(v)] for n, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            pick = draw.integers(0, len(which), batch)
-            at = first[pick][:, None] + np.arange(CONTEXT)
-            real = at < lengths[which[pick]][:, None]
-            at = np.where(real, at, 0) + begin[which[pick]][:, None]
-            slopes = self._slopes(stream[at], stream[at + 1], real)
-            for name, slope in slopes.items():
-                mean, square = moments[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                self.weights[name] -= np.float32(rate * min(1, 2 * (1 - step / (steps + 1)))) * (
-                    mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
-        self.weights = {n: v.astype(np.float32) for n, v in self.weights.items()}
-
-    def _by_class(self, ranks: np.ndarray):
-        """Positions of the ranks of each shared class, and where the class begins and ends."""
-        at = np.flatnonzero(ranks >= OWN_CLASSES)
-        of = self.subwords.of_rank[ranks[at]]
-        order = np.argsort(of, kind="stable")
-        present, first = np.unique(of[order], return_index=True)
-        for c, rows in zip(present, np.split(at[order], first[1:])):
-            for a in range(0, len(rows), ROWS_AT_ONCE):
-                yield rows[a:a + ROWS_AT_ONCE], *self.subwords.borders[c:c + 2]
-
-    def _within(self, hidden: np.ndarray, low: int, high: int) -> np.ndarray:
-        """Log probability of each subword of a class, given the class."""
-        out = hidden @ self.outputs[low:high, :WIDTH].T + self.subwords.share[low:high]
-        out -= out.max(axis=1, keepdims=True)
-        out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
-        return out
-
-    def _learn_within(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Move the outputs of single subwords; returns the gradient of their summed log loss."""
-        slope = np.zeros_like(hidden)
-        for rows, low, high in self._by_class(targets):
-            out = np.exp(self._within(hidden[rows], low, high))
-            out[np.arange(len(rows)), targets[rows] - low] -= 1
-            slope[rows] = out @ self.outputs[low:high, :WIDTH]
-            _move(self.outputs, np.arange(low, high), out.T @ hidden[rows])
-        return slope
-
-    def _slopes(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict:
-        """Gradient of the mean log loss over the real positions.
-
-        Vectors of single subwords, of which a batch has few, are moved here.
+        common = (pairs.sum(axis=0) + 1) / (pairs.sum() + classes)
+        #: Share of each class among those that follow each other.
+        self.values = ((pairs + PRIOR * common) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
+                       ).astype(np.float32).ravel()
+        self.near = np.full(CONTEXT, FAR, np.float32)
+        self.near[0] = 1
+        self.telling = np.ones(classes + 1, np.float32)
+        self.learn(np.zeros(self.size(subwords), np.int64))
+
+    @staticmethod
+    def size(subwords: SubwordClasses) -> int:
+        """How many numbers :meth:`observe` gives."""
+        return 2 * (CONTEXT + subwords.count + 1) + GROUPS * len(subwords.rank)
+
+    def _votes(self, of: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """Some places at a time: the classes before them, attention weights and weighted votes.
+
+        Weights and votes have a row for each distance. ``CONTEXT`` - 1 more classes stand
+        before those of the first place.
         """
-        w = self.weights
-        x, query, key, value, share, hidden = self._attend(inputs)
-        of = self.subwords.of_rank
-        out = hidden[real] @ w["out"] + self.after[of[inputs[real]]]
-        out = np.exp(out - out.max(axis=1, keepdims=True))
-        out /= out.sum(axis=1, keepdims=True)
-        out[np.arange(len(out)), of[targets[real]]] -= 1
-        out /= len(out)
-        d_hidden = np.zeros_like(hidden)
-        d_hidden[real] = out @ w["out"].T + self._learn_within(hidden[real], targets[real]) / len(out)
-        d_share = np.matmul(d_hidden, value.transpose(0, 2, 1))
-        d_share = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
-        d_share *= np.float32(WIDTH ** -0.5)
-        parts = {"query": np.matmul(d_share, key),
-                 "key": np.matmul(d_share.transpose(0, 2, 1), query),
-                 "value": np.matmul(share.transpose(0, 2, 1), d_hidden)}
-        d_x = d_hidden + sum(d @ w[n].T for n, d in parts.items())
-        flat = x.reshape(-1, WIDTH)
-        d_token = np.zeros_like(w["token"])
-        np.add.at(d_token, of[inputs.ravel()], d_x.reshape(-1, WIDTH))
-        rare = (inputs >= OWN_CLASSES) & (inputs < self.start)
-        ranks, which = np.unique(inputs[rare], return_inverse=True)
-        slopes = np.zeros((len(ranks), WIDTH), np.float32)
-        np.add.at(slopes, which, d_x[rare] * np.float32(len(out)))
-        _move(self.inputs, ranks, slopes)
-        return {"out": hidden[real].T @ out, "token": d_token,
-                "place": d_x.sum(axis=0),
-                **{n: flat.T @ d.reshape(-1, WIDTH) for n, d in parts.items()}}
-
-    @cached_property
-    def _parts(self) -> tuple[np.ndarray, np.ndarray]:
-        """What each subword and each place adds to vectors, queries, keys and values.
-
-        A last value of one makes each mixed row end in the sum of its shares.
+        begins = (np.cumsum(lengths) - lengths)[lengths > 0]
+        keys = np.r_[np.zeros(CONTEXT, np.int64), of[:-1]][:len(of) + CONTEXT - 1]
+        keys[begins + CONTEXT - 1] = self.subwords.count
+        place = np.arange(len(of)) - np.repeat(begins, lengths[lengths > 0])
+        distances = np.arange(CONTEXT)[:, None]
+        for a in range(0, len(of), TOKENS_AT_ONCE):
+            next_ones = of[a:a + TOKENS_AT_ONCE]
+            count = len(next_ones)
+            before = keys[a:a + count + CONTEXT - 1]
+            telling, rows = self.telling.take(before), before * self.subwords.count
+            weights, votes = np.empty((2, CONTEXT, count), np.float32)
+            for d in range(CONTEXT):
+                own = slice(CONTEXT - 1 - d, CONTEXT - 1 - d + count)
+                np.multiply(telling[own], self.near[d], out=weights[d])
+                self.values.take(rows[own] + next_ones, out=votes[d], mode="clip")
+            early = np.flatnonzero(place[a:a + count] < CONTEXT - 1)
+            weights[:, early] *= distances <= place[a + early]
+            votes *= weights
+            yield before, weights, votes
+
+    def observe(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What sequences that stand one after another teach; add up the results of all parts.
+
+        For each distance and each class: the share that it had in the votes for what came
+        next, and its share of attention. For each group of subwords: what followed.
         """
-        w = self.weights
-        turn = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"] * WIDTH ** -0.5,
-                               w["key"], w["value"]], axis=1).astype(np.float32)
-        token = (w["token"][self.subwords.of_rank] + self.inputs[:, :WIDTH]) @ turn
-        return (np.pad(token, ((0, 0), (0, 1))),
-                np.pad(w["place"] @ turn, ((0, 0), (0, 1)), constant_values=1))
+        of, ranks = self.subwords.of[ids], self.subwords.rank[ids]
+        by_distance = np.zeros((2, CONTEXT))
+        by_class = np.zeros((2, self.subwords.count + 1))
+        for before, weights, votes in self._votes(of, lengths):
+            for i, shares in enumerate((votes, weights)):
+                shares /= shares.sum(axis=0)
+                by_distance[i] += shares.sum(axis=1)
+                at = np.zeros(len(before), np.float32)
+                for d in range(CONTEXT):
+                    at[CONTEXT - 1 - d:][:shares.shape[1]] += shares[d]
+                by_class[i] += np.bincount(before, at, by_class.shape[1])
+        first = np.zeros(len(ids), bool)
+        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+        rare = np.flatnonzero((ranks >= self.subwords.own) & ~first)
+        size = len(self.subwords.rank)
+        follow = np.bincount(ranks[rare - 1] % GROUPS * size + ranks[rare], minlength=GROUPS * size)
+        shares = np.concatenate([by_distance.ravel(), by_class.ravel()])
+        return np.concatenate([np.rint(shares * PART).astype(np.int64), follow])
+
+    def learn(self, observed: np.ndarray) -> None:
+        """Train on the sums of what :meth:`observe` gave; weights grow where votes were right."""
+        classes, of = self.subwords.count, self.subwords.of_rank[:-1]
+        by_distance, by_class, follow = np.split(
+            observed, np.cumsum([2 * CONTEXT, 2 * (classes + 1)]))
+        for weights, sums in ((self.near, by_distance), (self.telling, by_class)):
+            right, given = sums.reshape(2, -1) + float(PART)
+            weights *= right / given
+        follow = follow.reshape(GROUPS, -1)
+        starts = self.subwords.borders[:-1]
+        total = np.add.reduceat(follow, starts, axis=1)[:, of]
+        #: By group of the last subword and rank: log10 of the share within the class.
+        self.within = np.log10((follow + PRIOR * self.subwords.share) / (total + PRIOR)
+                               ).astype(np.float32).ravel()
+
+    def train(self, sequences: list[np.ndarray]) -> None:
+        """Train on whole sequences."""
+        if sequences:
+            self.learn(self.observe(np.concatenate(sequences), np.array([len(s) for s in sequences])))
 
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log10 probability of each subword of sequences that stand one after another.
-
-        Windows overlap, and each token is scored once, with at least ``OVERLAP``
-        tokens before it where the sequence has them.
-        """
-        w, of = self.weights, self.subwords.of_rank
-        token, place = self._parts
-        stream = self.subwords.rank[ids]
-        vectors = np.zeros((len(stream), WIDTH), np.float32)
-        limit = np.float32(60 / np.abs(w["out"]).sum(axis=0).max())
-        after, likely = self.after.ravel(), np.exp(self.after)
-        classes = likely.shape[1]
-        ends = np.cumsum(lengths)
-        begins = ends - lengths
-        inputs = np.r_[self.start, stream[:-1]] if len(stream) else stream
-        inputs[begins[lengths > 0]] = self.start
-        which, first, repeated = _windows(lengths)
-        left = lengths[which] - first
-        steps = np.arange(CONTEXT)
-        scores = np.zeros(len(stream), np.float32)
-        # Kept from turn to turn, as fresh memory of this size costs more than the sums.
-        room = np.empty((2, WINDOWS_AT_ONCE * CONTEXT, classes), np.float32)
-        for a in range(0, len(which), WINDOWS_AT_ONCE):
-            b = a + WINDOWS_AT_ONCE
-            at = (first[a:b] + begins[which[a:b]])[:, None] + steps
-            scored = np.flatnonzero((steps < left[a:b, None]) & (steps >= repeated[a:b, None]))
-            # Places after a sequence's end hold other text; the mask hides them.
-            seen = inputs.take(at, mode="clip")
-            parts = token.take(seen, axis=0)
-            parts += place
-            x, query, key, value = np.split(parts, [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=2)
-            share = np.matmul(query, key.transpose(0, 2, 1))
-            np.exp(np.minimum(share, 30, out=share), out=share)
-            share *= self.mask
-            mixed = np.matmul(share, value).reshape(-1, WIDTH + 1).take(scored, axis=0)
-            hidden = mixed[:, :WIDTH] / mixed[:, WIDTH:]
-            hidden += x.reshape(-1, WIDTH).take(scored, axis=0)
-            at, before = at.take(scored), of.take(seen.take(scored))
-            target = of.take(stream.take(at))
-            out, weight = room[:, :len(at)]
-            vectors[at] = hidden
-            np.matmul(np.clip(hidden, -limit, limit, out=hidden), w["out"], out=out)
-            own = (out.ravel().take(np.arange(len(at)) * classes + target)
-                   + after.take(before * classes + target))
-            np.exp(out, out=out)
-            likely.take(before, axis=0, out=weight, mode="clip")
-            scores[at] = own - np.log(np.einsum("ij,ij->i", out, weight))
-        for rows, low, high in self._by_class(stream):
-            scores[rows] += self._within(vectors[rows], low, high)[
-                np.arange(len(rows)), stream[rows] - low]
-        return scores / np.float32(np.log(10))
+        """Log10 probability of each subword of sequences that stand one after another."""
+        ranks = self.subwords.rank[ids]
+        scores = [np.log10(votes.sum(axis=0) / weights.sum(axis=0))
+                  for _, weights, votes in self._votes(self.subwords.of[ids], lengths)]
+        scores = np.concatenate([np.zeros(0, np.float32), *scores])
+        # The start of a text is in the group of the rank after the last.
+        last = np.r_[len(self.subwords.rank), ranks[:-1]]
+        last[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(self.subwords.rank)
+        rare = np.flatnonzero(ranks >= self.subwords.own)
+        scores[rare] += self.within[last[rare] % GROUPS * len(self.subwords.rank) + ranks[rare]]
+        return scores

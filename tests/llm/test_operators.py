@@ -376,7 +376,7 @@ def test_words_split_together_as_alone():
 def test_class_pairs_cover_every_training_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.VOCABULARY)
     draw = random.Random(6)
-    # Made-up texts, one longer than any that the attention weights are fitted on.
+    # Made-up texts, one of them long.
     texts = [" ".join(draw.choices(["the", "unbelievable", "größe", "x1"], k=k)) for k in (0, 9, 9000)]
     spelled = [scoring.subwords(scoring._words(t.encode()), path)[0] for t in texts]
     size = scoring._encoding(path).n_vocab + 1
@@ -397,17 +397,58 @@ def test_class_pairs_cover_every_training_text():
 
 
 def test_long_texts_are_sampled_in_part(make_docs):
-    # Made-up texts, all longer than a part; the last has no white space.
-    docs = make_docs([(i, " ".join(f"w{j}" for j in range(9000))) for i in range(4)]
-                     + [(4, "語" * 30_000)]).withColumn("learn", F.lit(True))
-    parts = scoring._sample(docs, 5)
-    assert len(parts) == 5
-    assert all(0 < len(b" ".join(p).decode()) <= scoring.SAMPLE_CHARACTERS for p in parts)
-    whole = [p for p in parts if len(p) > 1]
-    assert len({p[0] for p in whole}) > 1
-    for words in whole:
-        first = int(words[0][1:])
-        assert words == [b"w%d" % j for j in range(first, first + len(words))]
+    """Every part of a long text trains the model."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.VOCABULARY)
+    # Made-up long texts; the last has no white space.
+    texts = [" ".join(f"w{j}" for j in range(9000))] * 4 + ["語" * 30_000]
+    docs = make_docs(list(enumerate(texts)))
+    got = {r.subword: r.n for r in docs.select("text").mapInArrow(
+        scoring._frequencies(path), "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect()}
+    want = Counter(i for t in texts for i in scoring.subwords(scoring._words(t.encode()), path)[0].tolist())
+    assert got == want
+    classes = attention.SubwordClasses(np.array([want[i] for i in range(scoring._encoding(path).n_vocab + 1)]))
+    table = pa.table({"text": texts, "learn": [True] * 5, "bundle": [0] * 5})
+    observed = np.zeros(attention.AttentionModel.size(classes), np.int64)
+    for r in scoring._count(path, 2, classes)(table).to_pylist():
+        keys = np.frombuffer(r["keys"], np.int64)
+        if r["bundle"] < 0:
+            observed[keys[keys < 0]] = np.frombuffer(r["counts"], np.int64)[keys < 0]
+    # Each subword of each text shares out one vote over the distances.
+    votes = observed[:attention.CONTEXT].sum() / attention.PART
+    assert math.isclose(votes, want.total(), rel_tol=1e-4)
+
+
+def test_words_numbered_together_as_alone():
+    # Made-up texts: blank ones, white space at both ends, controls, letters that stay as they are.
+    texts = ["", None, " \t\n", " A b\x0bA ", "É\x1cé\x00x\r\n", "one\x85\u00a0two"]
+    words, every, lengths = scoring._numbered(pa.array(texts))
+    want = [scoring._words((t or "").encode()) for t in texts]
+    assert [words[i] for i in every] == [w for text in want for w in text]
+    assert lengths.tolist() == [len(text) for text in want]
+    assert len(set(words)) == len(words)
+
+
+def test_attention_equals_plain_sums(monkeypatch):
+    monkeypatch.setattr(attention, "TOKENS_AT_ONCE", 50)
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(0, 60, n) for n in (1, 70, 0, 3, 150)]
+    classes = attention.SubwordClasses(np.bincount(np.concatenate(texts), minlength=60))
+    pairs = draw.integers(0, 9, (classes.count + 1, classes.count))
+    model = attention.AttentionModel(classes, pairs)
+    model.train(texts)
+    values = model.values.reshape(-1, classes.count)
+    want = []
+    for text in texts:
+        before = [classes.count, *classes.of[text].tolist()]
+        ranks = [60, *classes.rank[text].tolist()]
+        for i, (of, rank) in enumerate(zip(before[1:], ranks[1:])):
+            last = before[max(0, i + 1 - attention.CONTEXT):i + 1][::-1]
+            weights = [model.near[d] * model.telling[c] for d, c in enumerate(last)]
+            share = sum(w * values[c, of] for w, c in zip(weights, last)) / sum(weights)
+            within = model.within.reshape(attention.GROUPS, -1)[ranks[i] % attention.GROUPS, rank]
+            want.append(math.log10(share) + within)
+    got = model.log10_probabilities(np.concatenate(texts), np.array([len(t) for t in texts]))
+    assert np.allclose(got, want, atol=1e-4)
 
 
 def test_context_tells_rare_subwords_of_a_class_apart():
