@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -37,7 +38,10 @@ PIECES_AT_ONCE = 1 << 17
 FEW_PIECES = 16
 #: Texts are split this many characters at a time, at the next start of white space.
 CHARACTERS_AT_ONCE = 1 << 16
-TOKENS_AT_ONCE = 1 << 16
+TOKENS_AT_ONCE = 1 << 10
+#: The split pattern for ASCII texts, which the plain expressions match faster.
+ASCII_PIECES = re.compile(r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+"
+                          r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 REPLACEMENT = "�"
 
 
@@ -217,15 +221,19 @@ def _late_characters(kind: str) -> frozenset[str]:
 
 
 @cache
-def _patterns() -> tuple[regex.Pattern, frozenset[str], regex.Pattern]:
-    """The split pattern, characters that it takes for another kind, and a slower one for these."""
+def _patterns() -> tuple[regex.Pattern, re.Pattern, frozenset[str], regex.Pattern]:
+    """The split pattern, characters that it takes for another kind, and a slower one for these.
+
+    The second pattern finds characters from the first of these on, which few texts have.
+    """
     exact, late = PATTERN, frozenset()
     for kind in (r"\p{L}", r"\p{N}"):
         found = _late_characters(kind)
         if found:
             exact = exact.replace(kind, f"[{kind}--[{''.join(sorted(found))}]]")
             late |= found
-    return regex.compile(PATTERN), late, regex.compile(exact, regex.V1)
+    high = re.compile(f"[{min(late, default=chr(0x10FFFF))}-\U0010FFFF]")
+    return regex.compile(PATTERN), high, late, regex.compile(exact, regex.V1)
 
 
 def pieces(text: str) -> Iterator[list[str]]:
@@ -233,14 +241,17 @@ def pieces(text: str) -> Iterator[list[str]]:
 
     A match never runs from another character into white space, so parts end there.
     """
-    usual, late, exact = _patterns()
+    usual, high, late, exact = _patterns()
     space = regex.compile(r"(?<=\S)\s")
     start = 0
     while start < len(text):
         cut = space.search(text, start + CHARACTERS_AT_ONCE)
         stop = cut.start() if cut else len(text)
         part = text[start:stop]
-        yield (usual if part.isascii() or late.isdisjoint(part) else exact).findall(part)
+        if part.isascii():
+            yield ASCII_PIECES.findall(part)
+        else:
+            yield (usual if not high.search(part) or late.isdisjoint(part) else exact).findall(part)
         start = stop
 
 
@@ -318,20 +329,11 @@ class _Held(dict):
         self.held, self.spellings, self.states = held, spellings, states
         states[held] = self
 
-    def _read_on(self, at: int, stop: int, token: int, longest: memoryview, last: memoryview,
-                 dead: memoryview) -> None:
-        """Read one piece to its end, by the same moves; for few, long ones this is faster."""
-        sizes, shorter, apart = memoryview(self.sizes), memoryview(self.shorter), self.apart
-        while at < stop:
-            before = last[at]
-            if token < 0:
-                dead[at] = True
-                at, token = at - sizes[before], shorter[before]
-            elif dead[at + sizes[token]] or before >= 0 and not apart(before, token):
-                token = shorter[token]
-            else:
-                at += sizes[token]
-                last[at], token = token, longest[at]
+    @cached_property
+    def whole(self) -> dict[int, str]:
+        """Tokens of whole characters only, which lead from the start back to it."""
+        texts = {token: spelling.decode("utf-8", "ignore") for token, spelling in self.spellings.items()}
+        return {token: text for token, text in texts.items() if text.encode() == self.spellings[token]}
 
     def __missing__(self, token: int) -> tuple[str, _Held]:
         done, held = [], self.held
@@ -356,6 +358,12 @@ def characters(blocks: Iterable[Iterable[int]], state: _Held) -> Iterator[str]:
     Bytes that are not UTF-8 become replacement characters, one for each broken start.
     """
     for block in blocks:
+        if not state.held:
+            try:
+                yield "".join(map(state.whole.__getitem__, block))
+                continue
+            except KeyError:
+                pass
         done = []
         for token in block:
             completed, state = state[token]

@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import regex
 import tiktoken
 
 from ledgerline.llm import byte_pairs, fill_in_middle, frames, queries, vector_codes
@@ -48,6 +49,16 @@ def test_tokens_equal_plain_merging(make_docs, odd_docs, no_docs, monkeypatch):
     assert byte_pairs.decode_tokens(byte_pairs.encode_texts(no_docs)).count() == 0
 
 
+def test_ascii_texts_split_by_the_same_pattern():
+    draw = random.Random(8)
+    # Made-up texts: all ASCII characters, and many contractions and runs of white space.
+    texts = ["".join(map(chr, draw.choices(range(128), k=40))) for _ in range(3000)]
+    texts += ["".join(draw.choices(["'", "s", "re", "ll", "T", " ", "  ", "\n", "\x1c", "7", "."], k=30))
+              for _ in range(3000)]
+    kinds = regex.compile(PATTERN)
+    assert all([p for part in byte_pairs.pieces(t) for p in part] == kinds.findall(t) for t in texts)
+
+
 def test_new_pieces_are_read_together(monkeypatch):
     monkeypatch.setattr(byte_pairs, "FEW_PIECES", 1)
     plain, draw = _tokenizer(), random.Random(5)
