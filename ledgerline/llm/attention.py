@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 CONTEXT = 32
 OWN_CLASSES = 1000
@@ -26,7 +27,7 @@ PRIOR = 2.0
 FAR = 0.02
 #: Shares are summed as whole numbers of this part, so the order of the parts doesn't matter.
 PART = 1 << 10
-TOKENS_AT_ONCE = 1 << 13
+PLACES_AT_ONCE = 1 << 12
 
 
 class SubwordClasses:
@@ -62,44 +63,48 @@ class AttentionModel:
         """``pairs`` counts how often each class follows each other, or the start (last row)."""
         self.subwords, classes = subwords, subwords.count
         common = (pairs.sum(axis=0) + 1) / (pairs.sum() + classes)
-        #: Share of each class among those that follow each other.
-        self.values = ((pairs + PRIOR * common) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
-                       ).astype(np.float32).ravel()
+        #: By class and the class before it: its share among those that follow that one. The last
+        #: two before are the start of a text and nothing, which stands before the start.
+        self.values = np.zeros((classes, classes + 2), np.float32)
+        self.values[:, :-1] = ((pairs + PRIOR * common) / (pairs.sum(axis=1, keepdims=True) + PRIOR)).T
+        #: Attention weights by distance, the farthest first, and by class.
         self.near = np.full(CONTEXT, FAR, np.float32)
-        self.near[0] = 1
-        self.telling = np.ones(classes + 1, np.float32)
+        self.near[-1] = 1
+        self.telling = np.ones(classes + 2, np.float32)
+        self.telling[-1] = 0
         self.learn(np.zeros(self.size(subwords), np.int64))
 
     @staticmethod
     def size(subwords: SubwordClasses) -> int:
         """How many numbers :meth:`observe` gives."""
-        return 2 * (CONTEXT + subwords.count + 1) + GROUPS * len(subwords.rank)
+        return 2 * (CONTEXT + subwords.count + 2) + GROUPS * len(subwords.rank)
 
     def _votes(self, of: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Some places at a time: the classes before them, attention weights and weighted votes.
+        """Some places at a time: which are real, the classes before them, votes and two sums.
 
-        Weights and votes have a row for each distance. ``CONTEXT`` - 1 more classes stand
-        before those of the first place.
+        ``CONTEXT`` - 1 places that are not real stand before each text, so that no text sees
+        another, and as many more classes before those of the first place. Votes have a row for
+        each place and are not weighted by distance yet; the sums are those of the weighted
+        votes and of the weights.
         """
-        begins = (np.cumsum(lengths) - lengths)[lengths > 0]
-        keys = np.r_[np.zeros(CONTEXT, np.int64), of[:-1]][:len(of) + CONTEXT - 1]
-        keys[begins + CONTEXT - 1] = self.subwords.count
-        place = np.arange(len(of)) - np.repeat(begins, lengths[lengths > 0])
-        distances = np.arange(CONTEXT)[:, None]
-        for a in range(0, len(of), TOKENS_AT_ONCE):
-            next_ones = of[a:a + TOKENS_AT_ONCE]
-            count = len(next_ones)
-            before = keys[a:a + count + CONTEXT - 1]
-            telling, rows = self.telling.take(before), before * self.subwords.count
-            weights, votes = np.empty((2, CONTEXT, count), np.float32)
-            for d in range(CONTEXT):
-                own = slice(CONTEXT - 1 - d, CONTEXT - 1 - d + count)
-                np.multiply(telling[own], self.near[d], out=weights[d])
-                self.values.take(rows[own] + next_ones, out=votes[d], mode="clip")
-            early = np.flatnonzero(place[a:a + count] < CONTEXT - 1)
-            weights[:, early] *= distances <= place[a + early]
-            votes *= weights
-            yield before, weights, votes
+        room, classes = CONTEXT - 1, self.subwords.count
+        real = np.arange(len(of)) + np.repeat(np.arange(1, len(lengths) + 1) * room, lengths)
+        size = len(of) + len(lengths) * room
+        is_real, targets = np.zeros(size, bool), np.zeros(size, np.int64)
+        is_real[real], targets[real] = True, of * (classes + 2)
+        keys = np.full(size + room + 1, classes + 1)
+        keys[real + room + 1] = of
+        keys[(real + room)[np.diff(real, prepend=-1) > 1]] = classes
+        # A text's last subword has nothing after it to vote for.
+        ends = real[np.diff(real, append=size + room) > 1] + room + 1
+        keys[ends] = classes + 1
+        values = (self.values * self.telling).ravel()
+        for a in range(0, size, PLACES_AT_ONCE):
+            some = slice(a, min(size, a + PLACES_AT_ONCE))
+            before = keys[a:some.stop + room]
+            votes = values.take(sliding_window_view(before, CONTEXT) + targets[some, None], mode="clip")
+            weights = np.convolve(self.telling[before], self.near[::-1], "valid")
+            yield is_real[some], before, votes, votes @ self.near, weights
 
     def observe(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What sequences that stand one after another teach; add up the results of all parts.
@@ -109,15 +114,19 @@ class AttentionModel:
         """
         of, ranks = self.subwords.of[ids], self.subwords.rank[ids]
         by_distance = np.zeros((2, CONTEXT))
-        by_class = np.zeros((2, self.subwords.count + 1))
-        for before, weights, votes in self._votes(of, lengths):
-            for i, shares in enumerate((votes, weights)):
-                shares /= shares.sum(axis=0)
-                by_distance[i] += shares.sum(axis=1)
-                at = np.zeros(len(before), np.float32)
-                for d in range(CONTEXT):
-                    at[CONTEXT - 1 - d:][:shares.shape[1]] += shares[d]
-                by_class[i] += np.bincount(before, at, by_class.shape[1])
+        by_class = np.zeros((2, self.subwords.count + 2))
+        for real, before, votes, total, weights in self._votes(of, lengths):
+            telling = self.telling[before]
+            part = np.divide(1, total, out=np.zeros_like(total), where=real)
+            given = np.divide(1, weights, out=np.zeros_like(weights), where=real)
+            by_distance += self.near * np.stack([part @ votes, np.correlate(telling, given, "valid")])
+            # A class votes for the next ``CONTEXT`` places: a diagonal of the votes.
+            padded = np.zeros((len(votes) + 2 * CONTEXT, CONTEXT), np.float32)
+            np.multiply(votes, part[:, None], out=padded[CONTEXT - 1:-CONTEXT - 1])
+            row, one = padded.strides
+            diagonals = as_strided(padded[:, -1:], (len(before), CONTEXT), (row, row - one))
+            by_class[0] += np.bincount(before, diagonals @ self.near[::-1], by_class.shape[1])
+            by_class[1] += np.bincount(before, telling * np.convolve(given, self.near), by_class.shape[1])
         first = np.zeros(len(ids), bool)
         first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
         rare = np.flatnonzero((ranks >= self.subwords.own) & ~first)
@@ -130,7 +139,7 @@ class AttentionModel:
         """Train on the sums of what :meth:`observe` gave; weights grow where votes were right."""
         classes, of = self.subwords.count, self.subwords.of_rank[:-1]
         by_distance, by_class, follow = np.split(
-            observed, np.cumsum([2 * CONTEXT, 2 * (classes + 1)]))
+            observed, np.cumsum([2 * CONTEXT, 2 * (classes + 2)]))
         for weights, sums in ((self.near, by_distance), (self.telling, by_class)):
             right, given = sums.reshape(2, -1) + float(PART)
             weights *= right / given
@@ -149,8 +158,8 @@ class AttentionModel:
     def log10_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log10 probability of each subword of sequences that stand one after another."""
         ranks = self.subwords.rank[ids]
-        scores = [np.log10(votes.sum(axis=0) / weights.sum(axis=0))
-                  for _, weights, votes in self._votes(self.subwords.of[ids], lengths)]
+        scores = [np.log10(total[real] / weights[real])
+                  for real, _, _, total, weights in self._votes(self.subwords.of[ids], lengths)]
         scores = np.concatenate([np.zeros(0, np.float32), *scores])
         # The start of a text is in the group of the rank after the last.
         last = np.r_[len(self.subwords.rank), ranks[:-1]]

@@ -33,6 +33,8 @@ from ledgerline.llm.attention import AttentionModel, SubwordClasses
 from ledgerline.llm.common import stored
 
 BUNDLE_BYTES = 4 << 20
+#: So much text at once is counted by its different words: the more, the fewer are split again.
+COUNTED_BYTES = 16 << 20
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Longer words are cut before they are split into subwords.
@@ -121,7 +123,7 @@ def _frequencies(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(_encoding(path).n_vocab + 1, np.int64)
         for texts in (batch.column(0) for batch in batches):
-            bundle = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // BUNDLE_BYTES
+            bundle = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // COUNTED_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(bundle)) + 1), len(texts)]
             for a, b in zip(cuts, cuts[1:]):
                 words, every, _ = _numbered(texts[a:b])

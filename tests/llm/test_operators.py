@@ -429,26 +429,32 @@ def test_words_numbered_together_as_alone():
 
 
 def test_attention_equals_plain_sums(monkeypatch):
-    monkeypatch.setattr(attention, "TOKENS_AT_ONCE", 50)
+    monkeypatch.setattr(attention, "PLACES_AT_ONCE", 50)
     draw = np.random.default_rng(3)
     texts = [draw.integers(0, 60, n) for n in (1, 70, 0, 3, 150)]
     classes = attention.SubwordClasses(np.bincount(np.concatenate(texts), minlength=60))
     pairs = draw.integers(0, 9, (classes.count + 1, classes.count))
     model = attention.AttentionModel(classes, pairs)
     model.train(texts)
-    values = model.values.reshape(-1, classes.count)
-    want = []
+    want, observed = [], np.zeros((2, attention.CONTEXT + classes.count + 2))
     for text in texts:
         before = [classes.count, *classes.of[text].tolist()]
         ranks = [60, *classes.rank[text].tolist()]
         for i, (of, rank) in enumerate(zip(before[1:], ranks[1:])):
             last = before[max(0, i + 1 - attention.CONTEXT):i + 1][::-1]
-            weights = [model.near[d] * model.telling[c] for d, c in enumerate(last)]
-            share = sum(w * values[c, of] for w, c in zip(weights, last)) / sum(weights)
+            weights = [model.near[-1 - d] * model.telling[c] for d, c in enumerate(last)]
+            votes = [w * model.values[of, c] for w, c in zip(weights, last)]
+            share = sum(votes) / sum(weights)
+            for d, (c, vote, weight) in enumerate(zip(last, votes, weights)):
+                for place in (attention.CONTEXT - 1 - d, attention.CONTEXT + c):
+                    observed[:, place] += vote / sum(votes), weight / sum(weights)
             within = model.within.reshape(attention.GROUPS, -1)[ranks[i] % attention.GROUPS, rank]
             want.append(math.log10(share) + within)
-    got = model.log10_probabilities(np.concatenate(texts), np.array([len(t) for t in texts]))
-    assert np.allclose(got, want, atol=1e-4)
+    joined = np.concatenate(texts), np.array([len(t) for t in texts])
+    assert np.allclose(model.log10_probabilities(*joined), want, atol=1e-4)
+    got = model.observe(*joined)[:observed.size] / attention.PART
+    by_distance, by_class = np.split(observed, [attention.CONTEXT], axis=1)
+    assert np.allclose(got, [*by_distance.ravel(), *by_class.ravel()], atol=0.01)
 
 
 def test_context_tells_rare_subwords_of_a_class_apart():
