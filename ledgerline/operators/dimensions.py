@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import open_end
 from ledgerline.operators.ranking import global_row_number
 from ledgerline.operators.spread import in_small_tasks
+from ledgerline.session import work_root
 
 
 def changed(attrs: Sequence[str], left: str = "l", right: str = "r") -> Column:
@@ -125,8 +126,12 @@ def versions_from_loads(rows: DataFrame, key: str, date_col: str, attrs: Sequenc
 def scd2_from_loads(rows: DataFrame, key: str, date_col: str, attrs: Sequence[str],
                     sk: str = "customer_sk") -> DataFrame:
     """All versions at once; surrogate keys ordered by (start date, key),
-    which is exactly what applying the loads one by one assigns."""
-    versions = versions_from_loads(rows, key, date_col, attrs)
+    which is exactly what applying the loads one by one assigns.
+
+    Numbering reads its input twice, first for a sample, so the versions are checkpointed:
+    they are far fewer than the load rows that they are worked out from."""
+    work_root(rows.sparkSession)
+    versions = versions_from_loads(rows, key, date_col, attrs).checkpoint()
     return global_row_number(versions, [F.col("start_date"), F.col(key)], sk).select(
         sk, key, *attrs, *SCD2_META)
 

@@ -71,9 +71,9 @@ class StoredTable:
         folder = f"data/{version:08d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.names, part.alias(PART)).write.partitionBy(PART).parquet(
             f"{self.path}/{folder}")
-        written = self.spark.read.schema(StructType(self.schema.fields[:]).add(PART, "string")).parquet(
-            f"{self.path}/{folder}")
-        names = {r[0] for r in written.select(PART).distinct().collect()}
+        # The files' folders name the parts, so the rows need not be read again.
+        files = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").inputFiles()
+        names = {file.split("/")[-2].removeprefix(f"{PART}=") for file in files}
         entries = [(version, name, f"{folder}/{PART}={name}", name not in added) for name in names]
         entries += [(version, name, None, True) for name in set(emptied) - names]
         if entries:

@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import dimensions
+from ledgerline.operators.ranking import global_row_number
 from ledgerline.plans import loads, warehouse
 from ledgerline.sources import read_table
 from ledgerline.sources.stored import StoredTable
@@ -52,6 +54,18 @@ def test_monthly_loads_build_the_dimension_of_all_loads(spark, odd_dir, tmp_path
         map(str, want.drop("customer_sk").collect()))
 
 
+def test_customer_versions_are_worked_out_once(spark, odd_dir, monkeypatch):
+    numbered = []
+
+    def number(df, *rest):
+        numbered.append(df._jdf.queryExecution().executedPlan().toString())
+        return global_row_number(df, *rest)
+
+    monkeypatch.setattr(dimensions, "global_row_number", number)
+    warehouse.scd2_customer_load(spark, odd_dir)
+    assert numbered and not any("Window" in plan for plan in numbered)
+
+
 def test_sales_facts_rewrite_only_months_with_changes(spark, odd_dir, tmp_path):
     store = str(tmp_path / "warehouse")
     first = loads.sales_fact_load(spark, odd_dir, store)
