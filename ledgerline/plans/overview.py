sales_cube: add up the subtotals where each customer's rows lie

Symptom: The cube shuffled seven times as much as it read, mostly rows that had been multiplied for the subtotals.
Evidence: On 0.09 GB, 314 of 651 MB shuffled were 8.2 million subtotal rows, sent by customer and group so that customers could be counted.
Fix: Rows are first summed by customer, year, category and country, then sent by customer alone, and multiplied only there. A customer with very many orders has few rows by then. Nothing more is broadcast.
Effect: at 1 GB of input CPU 1009 -> 1045 s, shuffle 6.74 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5267 -> 4635 s, shuffle 41.42 -> 24.59 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 8.48 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1153 -> 967 s, shuffle 5.53 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import norm_key
@@ -25,9 +25,9 @@ def _and_over_all(df: DataFrame, column: str, flag: str) -> DataFrame:
 def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales, orders and customers by year, category and country, with every subtotal.
 
-    Lines are first summed by order and category, then by customer, before years and
-    countries are added up. An order or customer is one row of its group by then, so
-    distinct counts are plain counts, and few rows are multiplied for the subtotals.
+    Lines are summed by order and category, then by customer. Rows are multiplied for the
+    subtotals only when all rows of a customer lie in one task, so the many rows of the
+    subtotals are not shuffled. By then a customer has few rows, however many orders it has.
     """
     orders = ingest_order_headers(spark, base_dir).select(
         "sales_order_id", "customer_id", F.year("order_date").alias("order_year"),
@@ -43,14 +43,20 @@ def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lines.count()
     by_order = (in_small_tasks(lines.join(categories, "product_id"), count, "sales_order_id")
                 .groupBy("sales_order_id", "category").agg(net))
-    by_order = (_and_over_all(by_order, "category", "all_categories")
-                .groupBy("sales_order_id", "all_categories", "category").agg(net))
-    group = ["order_year", "all_categories", "category", "country"]
+    # One row of each order stands for it where categories are added up.
+    place = F.row_number().over(Window.partitionBy("sales_order_id").orderBy("category"))
+    by_order = by_order.withColumn("first", (place == 1).cast("long"))
+    group = ["order_year", "category", "country"]
     by_customer = (in_small_tasks(by_order.join(orders, "sales_order_id"), count, "customer_id", *group)
-                   .groupBy("customer_id", *group).agg(net, F.count("*").alias("order_count")))
-    every = _and_over_all(_and_over_all(by_customer, "order_year", "all_years"), "country", "all_countries")
+                   .groupBy("customer_id", *group)
+                   .agg(net, F.count("*").alias("order_count"), F.sum("first").alias("first")))
+    # Each row becomes eight, so tasks get fewer.
+    every = in_small_tasks(by_customer, 2 * count, "customer_id")
+    for column, flag in zip(group, ["all_years", "all_categories", "all_countries"]):
+        every = _and_over_all(every, column, flag)
+    orders_in_row = F.when(F.col("all_categories"), F.col("first")).otherwise(F.col("order_count"))
     group = ["all_years", "order_year", "all_categories", "category", "all_countries", "country"]
-    return (every.groupBy("customer_id", *group).agg(net, F.sum("order_count").alias("order_count"))
+    return (every.groupBy("customer_id", *group).agg(net, F.sum(orders_in_row).alias("order_count"))
             .groupBy(*group).agg(net, F.sum("order_count").alias("order_count"),
                                  F.count("*").alias("customer_count")))
 

@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from ledgerline.session import build_session
+from ledgerline.sources.schemas import SCHEMAS
 
 TABLES = ["buyers", "makers", "products", "staff", "order_headers", "order_lines",
           "order_requests", "customer_loads", "students", "subjects", "seat_choices",
@@ -110,3 +111,28 @@ def compare(df, con, sql, ordered: bool = False):
     found = con.execute(sql)
     assert_same_columns(df, found)
     assert_same_rows(df.collect(), found.fetchall(), ordered)
+
+
+def write_shop(spark, folder, **tables) -> str:
+    """Tables made up for a test: a list of rows for each name, columns left out are NULL."""
+    for name, rows in tables.items():
+        columns = SCHEMAS[name].names
+        (spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], SCHEMAS[name])
+         .write.parquet(f"{folder}/{name}.parquet"))
+    return str(folder)
+
+
+def shop_rows(baskets) -> dict[str, list[dict]]:
+    """Tables with these orders: (customer, year, country, products); each order line comes twice."""
+    day, one = dt.datetime(2020, 1, 1), decimal.Decimal(1)
+    headers = [{"sales_order_id": i, "revision_number": 1, "order_date": day.replace(year=year),
+                "customer_id": customer, "ship_to_country_region": country, "loaded_at": day}
+               for i, (customer, year, country, _) in enumerate(baskets)]
+    bought = [(i, p) for i, (*_, products) in enumerate(baskets) for p in products]
+    lines = [{"sales_order_id": i, "sales_order_detail_id": k, "product_id": p, "order_qty": k % 5 or None,
+              "unit_price": one * p, "unit_price_discount": one / 4, "modified_at": day}
+             for k, (i, p) in enumerate(bought)]
+    return {"order_headers": headers, "order_lines": lines * 2,
+            "buyers": [{"customer_id": c} for c in {b[0] for b in baskets}],
+            "products": [{"product_id": p, "category": f" c{p % 3}" if p % 3 else None}
+                         for p in {p for _, p in bought}]}

@@ -7,9 +7,10 @@ from statistics import median
 
 import pytest
 
+from ledgerline.operators import spread
 from ledgerline.operators.profile import column_profile, exact_medians
 from ledgerline.plans import overview, screening
-from tests.conftest import compare, duck_for
+from tests.conftest import compare, duck_for, shop_rows, write_shop
 
 REPORTS = [(overview, "sales_cube"), (overview, "team_sales"), (screening, "profile_raw_tables"),
            (screening, "unusual_order_lines")]
@@ -20,6 +21,22 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, module, name):
     compare(getattr(module, name)(spark, odd_dir), duck_for(odd_dir), getattr(module, f"{name.upper()}_SQL"))
 
 
+def test_subtotals_are_added_up_where_the_customer_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_IN_TASK", 4)
+    baskets = [(1, 2019, "NL", [1, 2, 3, 4]), (1, 2019, "nl ", [3, 3, 6]), (1, 2020, None, [1]),
+               (2, 2019, "NL", [2, 5]), (2, 2020, "BE", [3]), (3, 2020, None, [3, 4])]
+    shop = write_shop(spark, tmp_path, **shop_rows(baskets))
+    cube = overview.sales_cube(spark, shop)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Generate")[0].count("Exchange hashpartitioning") == 1
+    compare(cube, duck_for(shop), overview.SALES_CUBE_SQL)
+
+
+def test_cube_of_no_orders_is_empty(spark, tmp_path):
+    shop = write_shop(spark, tmp_path, **{name: [] for name in shop_rows([])})
+    assert overview.sales_cube(spark, shop).isEmpty()
+
+
 def test_profile_tells_values_apart(spark):
     long = "x" * 100
     rows = [(0.0, " \n", 1), (-0.0, "", 1), (float("nan"), long, 1), (float("nan"), long + "y", None),
