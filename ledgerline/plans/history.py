products_bought_together: deal orders over tasks by the pairs they make

Symptom: The step that pairs products spilled to disk when executors had little memory.
Evidence: On 0.08 GB with a 1.5 GB heap for six tasks, pairing spilled 31 MB to disk (415 MB in memory) with up to 210 MB held by one task. Its tasks were sized by the lines they read, not by the pairs they make.
Fix: Pairs are counted first, and orders are dealt over as many tasks as that number asks for. Frequent products are kept as a stored list, so lines need no shuffle by product while the list is small.
Effect: at 1 GB of input CPU 894 -> 922 s, shuffle 3.15 -> 3.13 GB, spill 0.11 -> 0.00 GB, read 1.11 -> 1.18 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 973 -> 304 MB; at 6 GB of input CPU 3959 -> 3836 s, shuffle 19.75 -> 19.31 GB, spill 1.39 -> 0.00 GB, read 6.93 -> 7.35 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1174 -> 570 MB; with hot keys, at 1 GB of input CPU 1201 -> 1325 s, shuffle 3.87 -> 3.94 GB, spill 1.07 -> 1.02 GB, read 1.08 -> 1.14 GB, longest task 348 -> 374 s, peak JVM execution memory of a task 3255 -> 3193 MB.

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import register_sql_functions
+from ledgerline.operators.spread import in_small_tasks
 from ledgerline.plans.quality import (INGEST_ORDER_HEADERS_SQL, INGEST_ORDER_LINES_SQL,
                                       ingest_order_headers, ingest_order_lines)
-from ledgerline.sources import read_table
+from ledgerline.session import new_run_dir
+from ledgerline.sources import read_table, write_snapshot
 
 CANCELLED = 6
 
@@ -122,14 +124,19 @@ def products_bought_together(spark: SparkSession, base_dir: str, least: int = 5)
 
     A product in too few orders can't be in a frequent pair, so it is dropped before
     products are paired. Pairs form within orders; a product found everywhere only adds a row
-    to each of its orders.
+    to each of its orders. Orders are dealt over as many tasks as their pairs ask for.
+    Frequent products are looked up in a stored list; while that is small, lines stay in place.
     """
-    bought = (ingest_order_lines(spark, base_dir)
-              .select("sales_order_id", "product_id").distinct())
-    orders = bought.agg(F.count_distinct("sales_order_id").alias("n")).scalar()
-    counts = bought.groupBy("product_id").agg(F.count("*").alias("orders")).where(
-        F.col("orders") >= least)
-    basket = bought.join(counts.select("product_id"), "product_id", "left_semi")
+    lines = ingest_order_lines(spark, base_dir).select("sales_order_id", "product_id")
+    bought = in_small_tasks(lines, lines.count(), "sales_order_id").distinct()
+    n = F.col("products")
+    orders, possible = (bought.groupBy("sales_order_id").agg(F.count("*").alias("products"))
+                     .agg(F.count("*"), F.sum(n * (n - 1) / 2).cast("long")).first())
+    counts = write_snapshot(
+        bought.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= least),
+        f"{new_run_dir(spark, 'products_bought_together')}/frequent_products")
+    frequent = lines.join(counts.select("product_id"), "product_id", "left_semi")
+    basket = in_small_tasks(frequent, possible or 0, "sales_order_id").distinct()
     a = basket.withColumnRenamed("product_id", "product_a")
     b = basket.withColumnRenamed("product_id", "product_b")
     pairs = (a.join(b, "sales_order_id").where(F.col("product_a") < F.col("product_b"))
@@ -140,7 +147,7 @@ def products_bought_together(spark: SparkSession, base_dir: str, least: int = 5)
                                          F.col("orders").alias(f"orders_{side}")), f"product_{side}")
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
-                        (F.col("orders_together") * orders.cast("double") / chance).alias("lift"))
+                        (F.col("orders_together") * F.lit(float(orders)) / chance).alias("lift"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
+from ledgerline.operators import spread
 from ledgerline.plans import history, seats
 from ledgerline.sources import read_table
-from tests.conftest import compare, duck_for
+from tests.conftest import compare, duck_for, shop_rows, write_shop
 
 
 @pytest.mark.parametrize("name", ["monthly_sales_as_reported", "customer_cohort_retention",
@@ -20,6 +22,23 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
             getattr(history, f"{name.upper()}_SQL"))
 
 
+def test_tasks_follow_the_number_of_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_IN_TASK", 30)
+    baskets = [(1, 2020, None, [*range(i, 12), 11]) for i in (0, 0, 0, 0, 0, 1, 11)]
+    shop = write_shop(spark, tmp_path, **shop_rows(baskets))
+    found = history.products_bought_together(spark, shop)
+    pairs = 5 * 66 + 55
+    dealt = re.findall(r"hashpartitioning\(sales_order_id#\d+L?, (\d+)\)",
+                       found._jdf.queryExecution().executedPlan().toString())
+    assert dealt and {int(n) for n in dealt} == {-(-pairs // 30)}
+    compare(found, duck_for(shop), history.PRODUCTS_BOUGHT_TOGETHER_SQL)
+
+
+def test_no_orders_have_no_pairs(spark, tmp_path):
+    shop = write_shop(spark, tmp_path, **{name: [] for name in shop_rows([])})
+    assert history.products_bought_together(spark, shop).isEmpty()
+
+
 def test_date_formats_are_callable_by_name_on_any_table(spark, odd_dir):
     history.late_shipments(spark, odd_dir)
     got = spark.sql("SELECT format_us_date(d), format_compact_date(d), format_us_date(NULL) "
